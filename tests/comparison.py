@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what a DuckDB statement returns."""
+"""Ways to compare results: as bags of rows, as files, and with a DuckDB statement."""
 
 from collections import Counter
 from math import isclose
@@ -27,8 +27,12 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
+def files_under(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_matches_sql(rows: DataFrame, statement: str, folder: str) -> None:
-    """Names, types and rows must be equal in any order; only doubles may differ in the last digits."""
+    """Names, types and rows must be equal, in any order of rows; doubles need only be close."""
     actual, expected = rows.toArrow(), duckdb_over(folder).sql(statement).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

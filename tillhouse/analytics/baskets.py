@@ -22,18 +22,20 @@ def bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     `lift` says how many times more often they do so than two unrelated products would.
     """
     items, basket_count = _basket_items(sales)
-    pairs = materialize(frequent_pairs(items, min_baskets).toDF("product_a", "product_b", "baskets"))
+    pairs = materialize(frequent_pairs(items, min_baskets))
+    pairs = pairs.toDF("product_a", "product_b", "baskets")
     holding = items.groupBy("item").count()
     counted = lookup(pairs, holding.toDF("product_a", "with_a"), "product_a", "inner")
     counted = lookup(counted, holding.toDF("product_b", "with_b"), "product_b", "inner", pairs)
-    lift = F.col("baskets") * float(basket_count) / (F.col("with_a").cast("double") * F.col("with_b"))
+    by_chance = F.col("with_a").cast("double") * F.col("with_b")
+    lift = F.col("baskets") * float(basket_count) / by_chance
     return counted.select(*pairs.columns, lift.alias("lift"))
 
 
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 10, min_share: Fraction = Fraction(1, 5000)
 ) -> DataFrame:
-    """All sets of products, of any size, in `min_baskets` baskets and `min_share` of all of them."""
+    """All sets of products that at least `min_baskets` baskets, and `min_share` of all, hold."""
     items, basket_count = _basket_items(sales)
     return frequent_sets(items, max(min_baskets, ceil(basket_count * min_share))).select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("product_ids"),

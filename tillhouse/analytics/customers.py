@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_since, month_number, month_of
-from tillhouse.functions.money import exact_amount, ratio, to_cents
+from tillhouse.functions.money import exact_amount, ratio, to_cents, with_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_quantiles, top_per_group
 from tillhouse.plans.dimensions import all_customers
@@ -67,11 +67,7 @@ def recency_frequency_value(sales: DataFrame, as_of: date | None = None) -> Data
     The score rises by one for every full fifth of the customers that is strictly worse, which is
     the number of exact quintiles that the value exceeds. So twelve numbers score everyone.
     """
-    habits = materialize(
-        buying_habits(sales, as_of)
-        .withColumn("amount", to_cents(F.col("exact_amount")))
-        .drop("exact_amount")
-    )
+    habits = materialize(with_amount(buying_habits(sales, as_of)).drop("exact_amount"))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("purchase_days"),
@@ -90,21 +86,24 @@ def recency_frequency_value(sales: DataFrame, as_of: date | None = None) -> Data
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Of the customers who first bought in a month, the share that is active in each later one."""
+    """Of the customers who first bought in a month, the share that is active in each later one.
+
+    A customer is reduced to their set of months, which is small however many lines they have.
+    """
     active = sales.groupBy("customer_id").agg(F.collect_set(month_of("sold_at")).alias("months"))
+    cohort_month = F.array_min("months").alias("cohort_month")
     months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
+    # Everyone is active in the cohort's own month, so no month has more.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        active.select(cohort_month, F.explode("months").alias("month"))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", cohort_size)
         .withColumn("retention", ratio(F.col("active_customers"), F.col("cohort_size")))
     )
 
 
 def _monthly_spend(sales: DataFrame) -> DataFrame:
-    return (
-        sales.groupBy("customer_id", month_of("sold_at").alias("month_start"))
-        .agg(exact_amount())
-        .withColumn("amount", to_cents(F.col("exact_amount")))
-    )
+    month_start = month_of("sold_at").alias("month_start")
+    return with_amount(sales.groupBy("customer_id", month_start).agg(exact_amount()))

@@ -31,9 +31,10 @@ def customer_sketches(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per category by month, year and all time, from the sketches alone."""
+    """Distinct buyers per category by month, year and all time, estimated from sketches alone."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customer_count")
-    return rollup_levels(sketches, {"year": "year", "month": "month"}, estimate, per=["category_id"])
+    periods = {"year": "year", "month": "month"}
+    return rollup_levels(sketches, periods, estimate, per=["category_id"])
 
 
 def line_value_quantiles(sales: DataFrame, products: DataFrame, error: float = 0.0005) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, month_of
+from tillhouse.functions.dates import day_of, is_midnight, month_of
 from tillhouse.functions.money import exact_amount, to_cents
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join, running_sums
 from tillhouse.sources.scratch import materialize
 
@@ -14,12 +15,23 @@ _PURCHASE_ORDER = ["bought_at", "purchase_id", "supplier_id"]
 def gross_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each product's margin, costing every line at the latest purchase price known at its time.
 
-    Lines sold before any priced purchase are counted as uncosted and add nothing to the sums.
+    Lines sold before any priced purchase are counted as uncosted and add nothing to the sums. The
+    lines of a day share one cost and are costed as one row, unless a purchase falls within the day.
     """
-    sold = sales.groupBy("product_id", "sold_at").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), exact_amount()
-    )
     prices = purchases.select("product_id", *_PURCHASE_ORDER, "unit_cost").dropna()
+    split_days = materialize(
+        prices.where(~is_midnight("bought_at"))
+        .select("product_id", day_of("bought_at").alias("day"), F.lit(True).alias("is_split"))
+        .distinct()
+    )
+    lines = sales.select("product_id", "sold_at", "quantity", "unit_price")
+    midnight = F.col("day").cast("timestamp_ntz")
+    moment = F.when(F.col("is_split"), F.col("sold_at")).otherwise(midnight)
+    sold = (
+        lookup(lines.withColumn("day", day_of("sold_at")), split_days, ["product_id", "day"])
+        .groupBy("product_id", moment.alias("sold_at"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), exact_amount())
+    )
     costed = F.isnotnull("purchase")
 
     def total(value: Column, where: Column = costed) -> Column:
@@ -95,10 +107,11 @@ def fifo_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         return level - F.coalesce(F.lag(level).over(by_month), F.lit(0))
 
     from_lot = F.least(F.col("sold_so_far") - F.col("lot.units_before"), F.col("lot.quantity"))
+    used_cost = F.col("lot.cost_before") + from_lot * F.col("lot.unit_cost")
     return placed.select(
         "product_id",
         "month_start",
         "sold_units",
         change(F.col("lot.units_before") + from_lot).alias("costed_units"),
-        to_cents(change(F.col("lot.cost_before") + from_lot * F.col("lot.unit_cost"))).alias("cost"),
+        to_cents(change(used_cost)).alias("cost"),
     )

@@ -126,7 +126,8 @@ def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of the buyers per category and month, and estimate every period from them."""
-    sketches = estimates.customer_sketches(*read_extracts(spark, folder, "retail_sales", "products"))
+    tables = read_extracts(spark, folder, "retail_sales", "products")
+    sketches = estimates.customer_sketches(*tables)
     stored = scratch_target(spark, "sketches").store("customer_sketches", sketches)
     return estimates.distinct_customers(stored)
 

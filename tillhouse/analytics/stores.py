@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, date_parts
-from tillhouse.functions.money import exact_amount, ratio, to_cents
+from tillhouse.functions.money import exact_amount, ratio, to_cents, with_amount
 from tillhouse.operators.chains import chain_tops, network_sums
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_sums
@@ -39,10 +39,11 @@ def moving_visits(
     """
     eve = calendar.first_day - timedelta(days=max(TRAILING_DAYS))
     day = F.col("sale_date")
+    openings = stores.select("store_id", F.lit(eve).alias("sale_date"), F.lit(0).alias("visits"))
     busy_days = (
         store_day_visits(sales, employees.join(stores, "store_id", "left_semi"))
         .where((day > eve) & (day <= calendar.last_day))
-        .unionByName(stores.select("store_id", F.lit(eve).alias("sale_date"), F.lit(0).alias("visits")))
+        .unionByName(openings)
     )
     next_day = F.lead(day).over(Window.partitionBy("store_id").orderBy(day))
     all_days = (
@@ -92,8 +93,8 @@ def seller_ranks(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """
     store_year = ["store_id", "year"]
     per_seller = totals_by(sales, "employee_id", F.year("sold_at").alias("year"))
-    amount = to_cents(F.col("exact_amount")).alias("amount")
-    yearly = materialize(with_store(per_seller, employees).select(*store_year, "employee_id", amount))
+    placed = with_store(with_amount(per_seller), employees)
+    yearly = materialize(placed.select(*store_year, "employee_id", "amount"))
     ties = yearly.groupBy(*store_year, "amount").agg(
         F.count("*").alias("sellers"), F.sum("amount").alias("revenue")
     )
@@ -108,7 +109,7 @@ def seller_ranks(sales: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def head_office_roots(stores: DataFrame) -> DataFrame:
-    """The top of each store's chain of head offices, and whether it is complete, broken or a loop."""
+    """The top of each store's chain of head offices, which is complete, broken or a loop."""
     tops = chain_tops(stores.select("store_id", "head_office_id").toDF("node", "parent"))
     state = F.when(F.col("dangles"), "broken").when(~F.col("dangles"), "complete").otherwise("loop")
     return tops.select(
@@ -120,7 +121,7 @@ def head_office_roots(stores: DataFrame) -> DataFrame:
 
 
 def head_office_rollup(stores: DataFrame, employees: DataFrame, sales: DataFrame) -> DataFrame:
-    """The stores, lines and revenue of each store together with all that report to it at any depth."""
+    """The stores, lines and revenue of each store and of all that report to it at any depth."""
     per_seller = sales.groupBy("employee_id").agg(F.count("*").alias("visits"), exact_amount())
     per_store = (
         with_store(per_seller, employees)

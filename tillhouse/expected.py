@@ -3,14 +3,16 @@
 Each lies in the `sql` folder of its query's package, and expects the operational tables as views.
 """
 
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 _PACKAGES = ("plans", "quality", "analytics", "streaming", "learning")
 
 
-def statement_names() -> list[str]:
-    return sorted(_statement_files())
+def has_expected_sql(name: str) -> bool:
+    return name in _statement_files()
 
 
 def expected_sql(name: str) -> str:
@@ -19,7 +21,8 @@ def expected_sql(name: str) -> str:
     return template.substitute({part: expected_sql(part) for part in template.get_identifiers()})
 
 
-def _statement_files() -> dict:
+@cache
+def _statement_files() -> dict[str, Traversable]:
     return {
         file.name.removesuffix(".sql"): file
         for package in _PACKAGES

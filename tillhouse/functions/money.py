@@ -1,6 +1,6 @@
 """Exact decimal arithmetic: values are summed with four decimals and rounded once."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CENTS = "decimal(18,2)"
@@ -36,6 +36,11 @@ def to_cents(value: Column) -> Column:
     return checked_cast(value, CENTS)
 
 
+def with_amount(rows: DataFrame) -> DataFrame:
+    """Add `amount`: the rows' `exact_amount` in whole cents."""
+    return rows.withColumn("amount", to_cents(F.col("exact_amount")))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole` as a double, null if `whole` is zero or null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

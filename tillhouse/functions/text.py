@@ -23,8 +23,8 @@ def parse_date(raw: Column, day_first: bool = False) -> Column:
     """Read month/day/year, or day/month/year, with or without leading zeros."""
     text = F.trim(raw)
     iso = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
-    day = F.when(text.rlike(_SLASHED_DATE), iso.try_cast("date"))
-    return F.when(F.year(day) >= FIRST_YEAR, day)
+    late_enough = F.substring(text, -4, 4) >= str(FIRST_YEAR)
+    return F.when(text.rlike(_SLASHED_DATE) & late_enough, iso.try_cast("date"))
 
 
 def parse_quantity(raw: Column) -> Column:

@@ -39,15 +39,16 @@ def recommend(sales: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
         .agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
     )
     ranked = running_sums(buyers, _LIST, [F.desc("buyers"), "product_id"], ["products"])
-    ranking = materialize(ranked.select(*_LIST, F.col("products_so_far").alias("rank"), "product_id"))
+    rank = F.col("products_so_far").alias("rank")
+    ranking = materialize(ranked.select(*_LIST, rank, "product_id"))
 
     # Whoever owns n products finds `count` others among the first n + `count` of a list.
     reach = F.col("owned") + count
-    start = F.col("start")
+    end = F.least(reach, F.col("start") + _RANKS_PER_TASK - 1)
     slots = (
         tastes.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(_RANKS_PER_TASK))))
         .repartition("customer_id", "start")
-        .withColumn("rank", F.explode(F.sequence(start, F.least(reach, start + _RANKS_PER_TASK - 1))))
+        .withColumn("rank", F.explode(F.sequence("start", end)))
         .select("customer_id", F.inline(lists), "rank")
     )
     offers = (

@@ -40,7 +40,7 @@ def repeat_purchase(sales: DataFrame, cutoff: date, months: int = 3) -> DataFram
 
 
 def _cases(sales: DataFrame, cutoff: date, months: int, months_back: list[int]) -> DataFrame:
-    """Per customer and cutoff: the history before it, and whether they bought in the period after."""
+    """Per customer and cutoff: the history before it, and whether they bought in the period."""
     back = F.col("months_back")
     age = F.datediff(F.add_months(F.lit(cutoff), -back), "day")
     in_period = (age <= 0) & (F.col("day") < F.add_months(F.lit(cutoff), months - back))

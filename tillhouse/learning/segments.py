@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +40,11 @@ def customer_segments(
         for name, (mean, spread) in zip(FEATURES, scales, strict=True)
     ]
     points = features.withColumn("features", array_to_vector(F.array(*standardized)))
-    attempts = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01) for seed in range(starts)]
-    models = run_side_by_side(sales.sparkSession, lambda attempt: attempt.fit(points), attempts)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row").fit(points)
+
+    models = run_side_by_side(sales.sparkSession, fit, range(starts))
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
 
     spend = [center[FEATURES.index("log_spend")] for center in model.clusterCenters()]

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_of
 from tillhouse.model.operational import SALE_KEY
-from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import number_rows, previous_values
 from tillhouse.plans.facts import with_store
-from tillhouse.quality.sale_lines import late_lines, median_prices
+from tillhouse.quality.sale_lines import ENTRY_ORDER, median_prices
 from tillhouse.sources.scratch import materialize
 
 SIGNALS = ("returns", "odd_prices", "late_entries")
@@ -15,6 +16,7 @@ SIGNALS = ("returns", "odd_prices", "late_entries")
 _ODD_PRICE_FACTOR = 1.5
 # Deviations are clipped here when their usual spread is measured, so offenders cannot widen it.
 _CLIP = 3
+_NO_CATEGORY = -1
 
 
 def audit_ranking(sales: DataFrame, employees: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,24 +51,27 @@ def audit_ranking(sales: DataFrame, employees: DataFrame, products: DataFrame) -
 
 
 def _signal_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per seller and category, the lines and those among them that show each signal."""
+    """Per seller and category, the lines and those among them that show each signal.
+
+    An entry is late if it is dated before the seller's previous one. Comparing it with the latest
+    day so far would let a single date in the future turn all that follows into late entries.
+    """
     price, median = F.col("unit_price"), F.col("median_price")
     odd = (price > median * _ODD_PRICE_FACTOR) | (price * _ODD_PRICE_FACTOR < median)
-    lines = sales.select(*SALE_KEY, "quantity", "unit_price")
-    flagged = union_all(
-        lookup(lines, median_prices(sales), "product_id", "inner").select(
-            *SALE_KEY,
-            F.lit(True).alias("line_count"),
-            (F.col("quantity") < 0).alias("returns"),
-            odd.alias("odd_prices"),
-        ),
-        late_lines(sales).select(*SALE_KEY, F.lit(True).alias("late_entries")),
-    )
     categories = products.select("product_id", "category_id")
+    known = materialize(median_prices(sales).join(categories, "product_id", "left"))
+    flagged = lookup(sales, known, "product_id", "inner").select(
+        *SALE_KEY,
+        F.coalesce("category_id", F.lit(_NO_CATEGORY)).alias("category_id"),
+        day_of("sold_at").alias("sold_on"),
+        (F.col("quantity") < 0).alias("returns"),
+        odd.alias("odd_prices"),
+    )
     return (
-        lookup(flagged, categories, "product_id", skewed_like=sales)
-        .groupBy("employee_id", F.coalesce("category_id", F.lit(-1)).alias("category_id"))
-        .agg(*[F.count_if(name).alias(name) for name in ("line_count", *SIGNALS)])
+        previous_values(flagged, ["employee_id"], ENTRY_ORDER, "previous")
+        .withColumn("late_entries", F.col("sold_on") < F.col("previous.sold_on"))
+        .groupBy("employee_id", "category_id")
+        .agg(F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in SIGNALS])
     )
 
 

@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def chain_tops(links: DataFrame) -> DataFrame:
-    """Per `node`, the `top` of its chain, the `depth` to it, and whether the top's parent `dangles`.
+    """Per `node`: its chain's `top`, the `depth` to it, and whether the top's parent `dangles`.
 
     All three are null if the chain never ends.
     """

@@ -35,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame, skewed_like: DataFrame) -> DataFrame:
-    """Keep each node's edge to its least neighbour, and hand that neighbour its other lower ones."""
+    """Keep each node's edge to its least neighbour, which takes over its other lower ones."""
     handed_over = F.col("low") != F.col("least")
     return (
         lookup(edges, _least_neighbours(edges), "high", "inner", skewed_like)

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MERGE_TASKS = 256
+_MERGE_TASKS = 128
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:
@@ -18,11 +18,12 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     reported = ceil(1 / error)
     sketch = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(8 * reported))
     group = (F.spark_partition_id() % _MERGE_TASKS).alias("group")
+    telling = F.filter("top", lambda entry: entry["count"] > F.col("rows") * error / 2)
     summary = (
         rows.select(value.alias("value"), group)
         .groupBy("group")
         .agg(sketch.alias("top"), F.count("*").alias("rows"))
-        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("total_rows"))
+        .agg(F.flatten(F.collect_list(telling)).alias("top"), F.sum("rows").alias("total_rows"))
     )
     return (
         summary.select("total_rows", F.inline("top"))

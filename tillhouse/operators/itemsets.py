@@ -32,8 +32,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int, narrow: int = NARROW_BASK
     else:
         wide_items = materialize(lookup(items, wide, "basket", "inner"))
         held_count = min(min_baskets - 1, _MOST_HELD_BACK)
-        held = top_per_group(wide_items, ["item"], [F.desc("width"), "basket"], held_count)
-        held = materialize(held.select("basket", "item"))
+        widest_first = [F.desc("width"), F.desc("basket")]
+        held = materialize(top_per_group(wide_items, ["item"], widest_first, held_count))
         proposed = union_all(
             _pairs_in_place(lookup(items, wide, "basket", "left_anti")),
             _pairs_by_tile(wide_items.join(held, ["basket", "item"], "left_anti"), narrow),
@@ -129,14 +129,21 @@ def _pairs_by_tile(wide_items: DataFrame, side: int) -> DataFrame:
 
 
 def _found_in_held_baskets(pairs: DataFrame, held: DataFrame, wide_items: DataFrame) -> DataFrame:
-    """One row for each basket that has both items of a pair, but in which one was held back."""
-    per_item = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
+    """One row for each basket that has both items of a pair, but from which one was held back.
+
+    An item is held back from all of its baskets above some width. So only the item for which that
+    width is lower needs its held baskets searched, for the other item.
+    """
+    narrowest = F.min(F.struct("width", "basket"))
+    per_item = held.groupBy("item").agg(
+        F.struct(narrowest, F.collect_list("basket").alias("baskets"), "item")
+    )
     probes = pairs.select(*_PAIR)
     for item in _PAIR:
         probes = lookup(probes, per_item.toDF(item, f"{item}_held"), item, skewed_like=pairs)
-    baskets = F.array_union(*[F.coalesce(f"{item}_held", F.array()) for item in _PAIR])
-    probes = probes.select(*_PAIR, F.explode(baskets).alias("basket"))
-    for item in _PAIR:
-        members = wide_items.select("basket", F.col("item").alias(item))
-        probes = lookup(probes, members, ["basket", item], "left_semi")
-    return probes.select(*_PAIR, F.lit(1).alias("baskets"))
+    searched = F.least("item_a_held", "item_b_held")
+    other = F.when(searched["item"] == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
+    basket = F.explode(searched["baskets"]).alias("basket")
+    probes = probes.select(*_PAIR, basket, other.alias("item"))
+    found = lookup(probes, wide_items.drop("width"), ["basket", "item"], "left_semi")
+    return found.select(*_PAIR, F.lit(1).alias("baskets"))

@@ -35,7 +35,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
     hot = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, key_hash))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -49,10 +50,15 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with; too high rather than too low after a filter or a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:

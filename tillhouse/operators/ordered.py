@@ -11,7 +11,7 @@ Rows that tie in the whole order stay in one range, so the order should tell row
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -60,6 +60,16 @@ def running_max(
     return scanned.select(*rows.columns, greatest.alias(into))
 
 
+def previous_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str
+) -> DataFrame:
+    """Add the `order` columns of the group's previous row as a struct, as `lag` would."""
+    marked = rows.withColumn("position", F.struct(*order))
+    scanned = _scan_ranges(marked, keys, order, ["position"], F.max)
+    previous = F.greatest("_position_before", "_position_earlier")
+    return scanned.select(*rows.columns, previous.alias(into))
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, Fraction]
 ) -> DataFrame:
@@ -125,36 +135,40 @@ def _scan_ranges(
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
-    """Aggregate each column c over four parts of a row's group.
+    """Aggregate each column c over the parts of a row's group, as `_c_PART`.
 
-    They are its own range up to the row (`_c_so_far`) and in full (`_c_in_range`), the earlier
-    ranges (`_c_earlier`) and the later ones (`_c_later`). Spark drops those that go unused.
+    In its own range they are the rows `before` it, those `so_far` and all `in_range`; beyond it,
+    the `earlier` and the `later` ranges. Spark drops the parts that the caller does not use.
     """
     # Range bounds are drawn anew on every evaluation, so the cut must be stored to be used twice.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    piece = Window.partitionBy("_range", *keys)
-    up_to_row = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    group = Window.partitionBy(*keys).orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.desc("_range"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-
-    def over(**frames: Window) -> list[Column]:
+    piece, group = Window.partitionBy("_range", *keys), Window.partitionBy(*keys)
+    first = Window.unboundedPreceding
+
+    def over(**frames: WindowSpec) -> list[Column]:
         return [
             aggregate(column).over(frame).alias(f"_{column}_{part}")
             for column in columns
             for part, frame in frames.items()
         ]
 
+    within = over(
+        before=piece.orderBy(*order).rowsBetween(first, -1),
+        so_far=piece.orderBy(*order).rowsBetween(first, 0),
+        in_range=piece,
+    )
+    beyond = over(
+        earlier=group.orderBy("_range").rowsBetween(first, -1),
+        later=group.orderBy(F.desc("_range")).rowsBetween(first, -1),
+    )
     piece_key = F.struct("_range", *keys).alias("_piece")
-    range_count = F.count("*").over(Window.partitionBy(*keys)).alias("_ranges")
     carried = (
         ranged.groupBy("_range", *keys)
         .agg(*[aggregate(column).alias(column) for column in columns])
-        .select(piece_key, range_count, *over(earlier=earlier, later=later))
+        .select(piece_key, F.count("*").over(group).alias("_ranges"), *beyond)
         .where(F.col("_ranges") > 1)
     )
-    local = ranged.select(*rows.columns, piece_key, *over(so_far=up_to_row, in_range=piece))
+    local = ranged.select(*rows.columns, piece_key, *within)
     return local.join(F.broadcast(carried), "_piece", "left")

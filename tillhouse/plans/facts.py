@@ -14,6 +14,7 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, is_mid
 from tillhouse.functions.money import EXACT, checked_sum, exact_amount, line_value, to_cents
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import latest_rows, lookup, union_all
+from tillhouse.operators.rollup import aggregate_by_each
 
 _COLUMN_TYPES = {field.name: field.data_type.simpleString() for field in FACT.fields}
 _COLUMN_TYPES |= {"exact_amount": EXACT, "moment": "timestamp_ntz"}
@@ -120,14 +121,26 @@ def fact_sales_untagged(
 
 
 def _undated_grains(sales: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
-    return union_all(
-        product_grain(sales, products),
-        customer_grain(sales),
-        employee_store_grain(sales, employees),
+    """The product, customer and employee_store grains together, from one pass over the lines."""
+    keys = {"product": "product_id", "customer": "customer_id", "employee_store": "employee_id"}
+
+    def listed(grain: str, table: DataFrame, *others: str) -> DataFrame:
+        key = keys[grain]
+        return table.select(F.lit(grain).alias("grain"), F.col(key).alias("key"), key, *others)
+
+    known = union_all(listed("product", products), listed("employee_store", employees, "store_id"))
+    is_customer = F.col("grain") == "customer"
+    totals = (
+        aggregate_by_each(sales, keys, checked_sum("quantity").alias("quantity"), exact_amount())
+        .join(known, ["grain", "key"], "left")
+        .withColumn("customer_id", F.when(is_customer, F.col("key")))
+        .withColumn("quantity", F.when(~is_customer, F.col("quantity")))
+        .dropna(how="all", subset=list(keys.values()))
     )
+    return _as_grain(F.col("grain"), totals)
 
 
-def _as_grain(grain: str, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def _as_grain(grain: str | Column, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Bring rows into the common layout: tag them, derive amount and date key, pad with nulls."""
     values = {name: F.col(name) for name in rows.columns} | {"grain": F.lit(grain)}
     if "exact_amount" in values:

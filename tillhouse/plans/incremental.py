@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, month_of
-from tillhouse.functions.money import checked_sum, to_cents
+from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.money import checked_sum, with_amount
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import latest_rows
-from tillhouse.operators.merge import DEFAULT_BUCKETS, hash_bucket, merge_into
+from tillhouse.operators.merge import MergedTable
 from tillhouse.plans.facts import all_grains
 from tillhouse.sources.target import Snapshot, Target
 
 CUSTOMERS = "customers"
+_FACT_IDS = ["grain", "product_id", "store_id", "customer_id", "employee_id"]
 
 
 def start_fact(
@@ -22,18 +23,15 @@ def start_fact(
     employees: DataFrame,
     target: Target,
     calendar: Calendar = DEFAULT_CALENDAR,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> Snapshot:
     """Publish a fact that batches can be merged into, in place of whatever the target held.
 
-    Next to its usual columns it stores the unrounded amounts and the exact times. Day counts are
-    sliced by month and the other grains into `buckets` by key.
+    Next to its usual columns it stores the unrounded amounts and the exact times.
     """
     draft = target.draft(from_scratch=True)
-    rows = all_grains(sales, products, employees, calendar)
-    merge_into(draft, FACT.name, rows, _fold_fact, _fact_slice(buckets))
+    _mergeable_fact().merge(draft, all_grains(sales, products, employees, calendar))
     bounds = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
-    draft.notes.update(calendar=bounds, buckets=buckets, merged_batches=[])
+    draft.notes.update(calendar=bounds, merged_batches=[])
     return draft.publish()
 
 
@@ -52,15 +50,14 @@ def merge_sales(
     if batch_id in draft.notes["merged_batches"]:
         return target.published(draft.version)
     calendar = Calendar(*map(date.fromisoformat, draft.notes["calendar"]))
-    changes = all_grains(batch, products, employees, calendar)
-    merge_into(draft, FACT.name, changes, _fold_fact, _fact_slice(draft.notes["buckets"]))
+    _mergeable_fact().merge(draft, all_grains(batch, products, employees, calendar))
     draft.notes["merged_batches"].append(batch_id)
     return draft.publish()
 
 
 def merged_fact(snapshot: Snapshot) -> DataFrame:
-    """A mergeable fact without the columns that serve only the merge."""
-    return snapshot[FACT.name].select(*FACT.columns)
+    """The current rows of a mergeable fact, without the columns that serve only the merge."""
+    return _mergeable_fact().read(snapshot).select(*FACT.columns)
 
 
 def upsert_customers(customers: DataFrame, target: Target) -> Snapshot:
@@ -85,20 +82,15 @@ def upsert_customers(customers: DataFrame, target: Target) -> Snapshot:
     return draft.publish()
 
 
-def _fact_slice(buckets: int) -> Column:
-    bucket = hash_bucket(buckets, "product_id", "customer_id", "employee_id")
-    month = F.when(F.col("grain") == "store_day", month_of("moment").cast("string"))
-    return F.concat_ws("-", "grain", F.coalesce(month, bucket.cast("string")))
+def _mergeable_fact() -> MergedTable:
+    counted_day = F.when(F.col("grain") == "store_day", F.col("moment")).alias("counted_day")
+    return MergedTable(FACT.name, [*_FACT_IDS, counted_day], _fold_fact)
 
 
 def _fold_fact(rows: DataFrame) -> DataFrame:
     """Add up the totals that have the same key, and keep each customer's latest lines."""
     is_line = F.col("grain") == "last_purchase"
-    keys = [c for c in rows.columns if c not in ("quantity", "amount", "exact_amount")]
-    totals = (
-        rows.where(~is_line)
-        .groupBy(*keys)
-        .agg(checked_sum("quantity").alias("quantity"), F.sum("exact_amount").alias("exact_amount"))
-        .withColumn("amount", to_cents(F.col("exact_amount")))
-    )
-    return totals.unionByName(latest_rows(rows.where(is_line), ["customer_id"], "moment"))
+    sums = [checked_sum(column).alias(column) for column in ("quantity", "exact_amount")]
+    totals = rows.where(~is_line).groupBy(*_FACT_IDS, "date_key", "moment").agg(*sums)
+    latest = latest_rows(rows.where(is_line), ["customer_id"], "moment")
+    return with_amount(totals).unionByName(latest)

@@ -140,7 +140,7 @@ def publish_reports(warehouse: Target, output: Target, as_of: date | None = None
 
 
 def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per `report` its rows, summed amount and summed quantity, for comparing one run with another."""
+    """Per `report` its rows, summed amount and summed quantity, to compare runs by."""
 
     def total(rows: DataFrame, *names: str) -> Column:
         present = [name for name in names if name in rows.columns]

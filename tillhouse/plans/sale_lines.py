@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import product_type
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, days_since
@@ -53,7 +52,7 @@ def assign_sale_ids(sales: DataFrame, start: int = 1, step: int = 1) -> DataFram
 
 
 def last_purchase_lines(sales: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The lines of each customer's latest sale, with their exact value and the days until `as_of`."""
+    """The lines of each customer's latest sale, with exact value and the days until `as_of`."""
     return latest_rows(sales, ["customer_id"], "sold_at").select(
         "customer_id",
         "product_id",

@@ -20,9 +20,10 @@ def screen_feed(
     """Each `line_no` once and unchanged, with `reason`: the first column that fails, or null.
 
     An id fails if it is not in its table, and a date, quantity or price if it cannot be parsed.
+    A line that is delivered again is an exact copy.
     """
     parents = {"customer_id": customers, "product_id": products, "employee_id": employees}
-    lines = feed.dropDuplicates(["line_no"])
+    lines = feed.distinct()
     for key, parent in parents.items():
         known = parent.select(key, F.lit(True).alias(f"known_{key}"))
         lines = lookup(lines, known, key, skewed_like=feed)

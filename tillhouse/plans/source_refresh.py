@@ -1,17 +1,16 @@
 """Keeping a typed copy of the operational tables, replaced in full from their extracts."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import key_text
 from tillhouse.model.operational import OPERATIONAL_TABLES
-from tillhouse.model.spec import ForeignKey, TableSpec, parents_first
-from tillhouse.operators.constraints import null_cells, shared_values
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.model.spec import TableSpec, parents_first
+from tillhouse.operators.foreign_keys import foreign_keys_among, orphan_rows
+from tillhouse.operators.joins import union_all
 from tillhouse.session import run_side_by_side
-from tillhouse.sources.inline import inline_table
 from tillhouse.sources.target import Snapshot, Target
 
 ORPHAN_ROWS = "orphan_rows"
@@ -45,33 +44,15 @@ def refresh_source(extracts: Mapping[str, DataFrame], target: Target) -> Snapsho
 
     # The stored copies are checked, so that an extract changing under the job cannot slip by.
     stored = {spec.name: draft[spec.name] for spec in given}
-    if problems := _count_problems(target.spark, stored):
+    found = run_side_by_side(target.spark, lambda s: _count_problems(s, stored[s.name]), given)
+    if problems := dict(ChainMap(*found)):
         draft.discard()
         raise RefusedExtracts(problems)
-    draft.replace(ORPHAN_ROWS, orphan_rows(target.spark, stored))
+    if foreign_keys_among(given):
+        draft.replace(ORPHAN_ROWS, orphan_rows(given, stored))
     return draft.publish()
 
 
-def orphan_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows whose parent is missing, for the foreign keys between the given tables."""
-
-    def orphans(spec: TableSpec, key: ForeignKey) -> DataFrame:
-        columns = dict.fromkeys([*spec.key, *key.columns])
-        children = tables[spec.name].select(*columns).dropna(subset=key.columns)
-        parents = tables[key.parent].select(*key.columns)
-        return lookup(children, parents, key.columns, "left_anti").select(
-            F.lit(f"{spec.name}.{key.columns[0]}").alias("reference_name"),
-            key_text(*spec.key).alias("row_key"),
-            key_text(*key.columns).alias("missing_key"),
-        )
-
-    specs = [OPERATIONAL_TABLES[name] for name in tables]
-    return union_all(
-        inline_table(spark, "reference_name string, row_key string, missing_key string"),
-        *[orphans(s, key) for s in specs for key in s.foreign_keys if key.parent in tables],
-    )
-
-
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` and the number of `null_cells` of each table."""
 
@@ -86,13 +67,12 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*[profile(name, rows) for name, rows in tables.items()])
 
 
-def _count_problems(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    faults = [inline_table(spark, "problem string")]
-    for name, rows in tables.items():
-        spec = OPERATIONAL_TABLES[name]
-        required = [field.name for field in spec.fields if field.required]
-        lacking = F.concat(F.lit(f"{name}: null in "), "column_name")
-        repeated = F.lit(f"{name}: repeated key")
-        faults.append(null_cells(rows, spec.key[0], required).select(lacking.alias("problem")))
-        faults.append(shared_values(rows, spec.key).select(repeated.alias("problem")))
-    return dict(union_all(*faults).groupBy("problem").count().collect())
+def _count_problems(spec: TableSpec, rows: DataFrame) -> dict[str, int]:
+    """The repeated keys and the nulls per required column of a table, in one pass."""
+    required = [field.name for field in spec.fields if field.required]
+    per_key = rows.groupBy(*spec.key).agg(
+        (F.count("*") > 1).cast("int").alias("repeated key"),
+        *[F.count_if(F.isnull(column)).alias(f"null in {column}") for column in required],
+    )
+    totals = per_key.agg(*[F.sum(c).alias(c) for c in per_key.columns[len(spec.key) :]]).first()
+    return {f"{spec.name}: {fault}": count for fault, count in totals.asDict().items() if count}

@@ -128,14 +128,13 @@ def load_warehouse_strictly(
 
 def count_violations(warehouse: Mapping[str, DataFrame]) -> dict[str, int]:
     """The rows that break each rule. Rules outside `RULE_NAMES` are listed only when broken."""
-    checked = union_all(
-        *[
-            _with_reasons(warehouse[spec.name], spec, warehouse).select(
-                F.lit(spec.name).alias("table"), REASONS
-            )
-            for spec in [*DIMENSIONS.values(), NARROW_FACT]
-        ]
-    )
+    parents = {n: warehouse[n].select(*spec.key).distinct() for n, spec in DIMENSIONS.items()}
+
+    def reasons_in(spec: TableSpec) -> DataFrame:
+        rows = _with_reasons(warehouse[spec.name], spec, parents)
+        return rows.select(F.lit(spec.name).alias("table"), REASONS)
+
+    checked = union_all(*map(reasons_in, [*DIMENSIONS.values(), NARROW_FACT]))
     combinations = checked.where(F.size(REASONS) > 0).groupBy("table", REASONS).count()
     violations = Counter(dict.fromkeys(RULE_NAMES.values(), 0))
     for table, reasons, rows in combinations.collect():
@@ -185,11 +184,16 @@ def _write_tables(
     apply_rules: bool,
     on_written: Callable[[str], None] | None = None,
 ) -> None:
+    missing = [spec for spec in WAREHOUSE_TABLES.values() if spec.name not in draft.written]
+    names = [spec.name for spec in missing]
+    if apply_rules:
+        # Checking reads the rows several times, which must not mean building them again.
+        stored = run_side_by_side(draft.spark, materialize, [built[name] for name in names])
+        built = dict(zip(names, stored, strict=True))
+
     def write(spec: TableSpec) -> None:
         rows, partition_by = built[spec.name], "grain" if spec is FACT else None
         if apply_rules:
-            # Checking may read the rows twice, which must not mean summing the sales twice.
-            rows = materialize(rows) if spec is FACT else rows
             checked = _with_reasons(rows, spec, draft)
             draft.replace_with_quarantine(spec.name, checked, REASONS, partition_by)
         else:
@@ -198,7 +202,6 @@ def _write_tables(
             on_written(spec.name)
 
     # Only checking makes a table wait for its parents.
-    missing = [spec for spec in WAREHOUSE_TABLES.values() if spec.name not in draft.written]
     for wave in parents_first(missing) if apply_rules else [missing]:
         run_side_by_side(draft.spark, write, wave)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import key_text
 from tillhouse.model.operational import OPERATIONAL_TABLES, SALE_FEED
 from tillhouse.model.warehouse import DIMENSIONS, NARROW_FACT
-from tillhouse.operators import constraints
+from tillhouse.operators import constraints, foreign_keys
 from tillhouse.operators.joins import lookup, union_all
 
 
@@ -58,19 +58,9 @@ def missing_required_values(
 
 
 def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The values without a parent row, for every declared foreign key between the given tables."""
-    return union_all(
-        *[
-            constraints.missing_parents(tables[spec.name], tables[key.parent], key.columns).select(
-                F.lit(f"{spec.name}.{key.columns[0]}").alias("reference_name"),
-                key_text(*key.columns).alias("missing_key"),
-                "child_rows",
-            )
-            for spec in OPERATIONAL_TABLES.values()
-            for key in spec.foreign_keys
-            if spec.name in tables and key.parent in tables
-        ]
-    )
+    """The values without a parent row, for every foreign key among the operational `tables`."""
+    present = [spec for spec in OPERATIONAL_TABLES.values() if spec.name in tables]
+    return foreign_keys.missing_keys(present, tables)
 
 
 def restricted_deletes(
@@ -82,7 +72,7 @@ def restricted_deletes(
     """
     return union_all(
         *[
-            constraints.still_needed(removed[key.parent], rows, key.columns).select(
+            foreign_keys.still_needed(removed[key.parent], rows, key.columns).select(
                 F.lit(key.parent).alias("parent_table"),
                 F.col(key.columns[0]).alias("parent_id"),
                 F.lit(child).alias("child_table"),

@@ -29,23 +29,21 @@ def reconcile_fact(
     What these do not explain is the `residual`. It must be zero for units and lines, and at most
     half a cent per fact row for amounts.
     """
-    in_fact = fact.groupBy("grain").agg(
+    summed = fact.where(F.col("grain") != "last_purchase")
+    in_fact = summed.groupBy("grain").agg(
         _by_measure(F.sum("amount"), F.sum("quantity"), F.sum("quantity")).alias("totals")
     )
     figures = union_all(
-        _source_totals(sales, products, "product_id", ["product"]),
+        _source_totals(sales, products, "product_id", ["product", "customer"]),
         _source_totals(sales, employees, "employee_id", ["employee_store", "store_day"]),
-        sales.agg(
-            F.lit("customer").alias("grain"),
-            F.lit("amount").alias("measure"),
-            F.sum(line_value()).alias("source_total"),
-        ),
         in_fact.select("grain", F.explode("totals").alias("measure", "fact_total")),
     )
+    # The customer grain only borrows the total of all lines; it leaves none out.
+    dropped = F.when(F.col("grain") != "customer", F.col("dropped_total"))
     wanted = inline_table(fact.sparkSession, "grain string, measure string", RECONCILED)
     residual = F.col("fact_total") + F.col("dropped_total") - F.col("source_total")
     return (
-        wanted.join(figures, ["grain", "measure"], "left")
+        wanted.join(figures.withColumn("dropped_total", dropped), ["grain", "measure"], "left")
         .groupBy("grain", "measure")
         .agg(*[F.coalesce(F.sum(total), F.lit(0)).cast(EXACT).alias(total) for total in _TOTALS])
         .withColumn("residual", residual.cast(EXACT))

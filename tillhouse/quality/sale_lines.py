@@ -13,6 +13,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join, exact_quantiles, running_max
 from tillhouse.sources.scratch import materialize
 
+# Within one sale_id the days ascend, so lines that share an id cannot make each other late.
+ENTRY_ORDER = ("sale_id", "sold_on", "customer_id", "product_id")
 _CONTENT = ("customer_id", "product_id", "employee_id", "sold_at", "quantity", "unit_price")
 
 
@@ -34,10 +36,8 @@ def without_repeats(sales: DataFrame) -> DataFrame:
 def late_lines(sales: DataFrame) -> DataFrame:
     """The lines entered after their seller had already entered a later day, with `days_late`."""
     lines = sales.select(*SALE_KEY, day_of("sold_at").alias("sold_on"))
-    # Within one sale_id the days ascend, so lines that share an id cannot make each other late.
-    entry_order = ["sale_id", "sold_on", "customer_id", "product_id"]
     return (
-        running_max(lines, ["employee_id"], entry_order, "sold_on", "latest_day_seen")
+        running_max(lines, ["employee_id"], ENTRY_ORDER, "sold_on", "latest_day_seen")
         .withColumn("days_late", F.datediff("latest_day_seen", "sold_on"))
         .where(F.col("days_late") > 0)
     )
@@ -82,8 +82,7 @@ def swapped_dates(feed: DataFrame) -> DataFrame:
 
 def median_prices(sales: DataFrame) -> DataFrame:
     """Each product's exact `median_price` over its lines; the lower one if there are two."""
-    halfway = {"median_price": Fraction(1, 2)}
-    return materialize(exact_quantiles(sales, ["product_id"], "unit_price", halfway))
+    return exact_quantiles(sales, ["product_id"], "unit_price", {"median_price": Fraction(1, 2)})
 
 
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
@@ -91,14 +90,14 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median_price")
     lines = sales.select(*SALE_KEY, "unit_price")
     return (
-        lookup(lines, median_prices(sales), "product_id", "inner")
+        lookup(lines, materialize(median_prices(sales)), "product_id", "inner")
         .where((price > median * factor) | (price * factor < median))
         .select(*lines.columns, median)
     )
 
 
 def match_returns(sales: DataFrame) -> DataFrame:
-    """Each return with the sale it most likely undoes: the buyer's latest of that product so far."""
+    """Each return with the sale it most likely undoes: the buyer's last of that product."""
     keys = ["customer_id", "product_id"]
     returns = sales.where(F.col("quantity") < 0).select(*SALE_KEY, "sold_at")
     bought = sales.where(F.col("quantity") > 0).select(*SALE_KEY, "sold_at", "unit_price")

@@ -1,6 +1,8 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -42,6 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes the rows for all later uses. Unlike a checkpoint, the table is
     read column by column and has a true size, from which later joins are planned.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, as a long-lived job needs."""
+    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _stored(rows, folder / folder.fresh_name("tillhouse-"))
+    finally:
+        folder.remove_fresh()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -47,9 +47,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"no table {name} is published in {self._folder.path}")
-        table = self._tables[name]
+        table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
             return inline_table(self.spark, schema)
@@ -68,7 +66,12 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's Parquet files, for readers other than Spark."""
-        return [self._folder / folder for folder in self._tables[name]["folders"]]
+        return [self._folder / folder for folder in self._table(name)["folders"]]
+
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise KeyError(f"no table {name} is published in {self._folder.path}")
+        return self._tables[name]
 
 
 class Draft(Snapshot):

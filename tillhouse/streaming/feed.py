@@ -12,6 +12,7 @@ from tillhouse.plans.sales_feed import (
     rejected_lines,
     screen_feed,
 )
+from tillhouse.sources.scratch import briefly_materialized
 from tillhouse.sources.target import Draft, Snapshot, Target
 from tillhouse.streaming.sink import publish_batches
 
@@ -27,12 +28,10 @@ def ingest_feed(
     """Append each `line_no` of a feed stream once, to `sales` or to `sales_quarantine`."""
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        screened = _unseen(screen_feed(batch, customers, products, employees), batch, draft).persist()
-        try:
+        unseen = _unseen(screen_feed(batch, customers, products, employees), batch, draft)
+        with briefly_materialized(unseen) as screened:
             draft.append(SALES, accepted_lines(screened).hint("rebalance"))
             draft.append(QUARANTINE, rejected_lines(screened).hint("rebalance"))
-        finally:
-            screened.unpersist()
 
     return publish_batches(feed, target, append, every)
 

@@ -42,6 +42,6 @@ def stream_customer_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _caught_up(view: views.LiveView, spark: SparkSession, folder: str) -> DataFrame:
-    target = scratch_target(spark, view.table)
+    target = scratch_target(spark, view.table.name)
     view.start(Extracts(spark, folder).stream("retail_sales"), target).awaitTermination()
     return view.read(target)

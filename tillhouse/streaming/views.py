@@ -1,23 +1,24 @@
 """Summaries of the sales stream, each kept in a stored table.
 
-A view condenses a batch on its own and folds it into what is stored. The folds do not depend on
-order or grouping, so neither do the results on arrival order, batch sizes or restarts.
+A view condenses a batch on its own and folds it into the stored rows of the same keys. The folds
+do not depend on order or grouping, so neither do the results on arrival order, batch sizes or
+restarts.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import checked_sum, exact_amount, line_value, to_cents
+from tillhouse.functions.dates import day_of
+from tillhouse.functions.money import checked_sum, exact_amount, line_value, to_cents, with_amount
 from tillhouse.model.operational import SALE_KEY
 from tillhouse.operators.intervals import unite_intervals
 from tillhouse.operators.joins import latest_rows
-from tillhouse.operators.merge import DEFAULT_BUCKETS, SLICE, hash_bucket, merge_into
+from tillhouse.operators.merge import MergedTable
 from tillhouse.plans import facts
 from tillhouse.sources.target import Draft, Target
 from tillhouse.streaming.sink import publish_batches
@@ -25,57 +26,55 @@ from tillhouse.streaming.sink import publish_batches
 
 @dataclass(frozen=True)
 class LiveView:
-    """A table, how sale lines are condensed and folded into it, and how it is sliced."""
+    """A stored table, and how a batch of sale lines is condensed into changes to it."""
 
-    table: str
+    table: MergedTable
     condense: Callable[[DataFrame], DataFrame]
-    fold: Callable[[DataFrame], DataFrame]
-    slice_by: Column
 
     def start(self, sales: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
         """Keep the table up to date from a stream of sale lines, resuming where it last stopped."""
 
         def merge(batch: DataFrame, draft: Draft) -> None:
-            merge_into(draft, self.table, self.condense(batch), self.fold, self.slice_by)
+            self.table.merge(draft, self.condense(batch))
 
         return publish_batches(sales, target, merge, every)
 
     def read(self, target: Target) -> DataFrame:
-        """The table as last published, without the columns that serve only the merge."""
-        return target.published()[self.table].drop(SLICE, "exact_amount")
+        """The table as last published, without the unrounded amount that serves only the merge."""
+        return self.table.read(target.published()).drop("exact_amount")
 
 
 def store_day_visits(employees: DataFrame) -> LiveView:
-    """Lines per store and day. A late line rewrites only its own month."""
+    """Lines per store and day. A late line corrects its own day, however long ago."""
+    key = ["store_id", "sale_date"]
 
     def fold(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("store_id", "sale_date").agg(F.sum("visits").alias("visits"))
+        return counts.groupBy(*key).agg(F.sum("visits").alias("visits"))
 
     def condense(sales: DataFrame) -> DataFrame:
         return facts.store_day_visits(sales, employees)
 
-    return LiveView("store_day_visits", condense, fold, month_of("sale_date"))
+    return LiveView(MergedTable("store_day_visits", key, fold), condense)
 
 
-def product_totals(products: DataFrame, buckets: int = DEFAULT_BUCKETS) -> LiveView:
-    """Units and revenue per known product."""
+def product_totals(products: DataFrame) -> LiveView:
+    """Units and revenue per known product. A product that sells takes its current category."""
+
+    def with_category(totals: DataFrame) -> DataFrame:
+        known = totals.join(products.select("product_id", "category_id"), "product_id")
+        return with_amount(known.select("product_id", "category_id", "quantity", "exact_amount"))
 
     def fold(totals: DataFrame) -> DataFrame:
-        return _with_amount(
-            totals.groupBy("product_id", "category_id").agg(
-                checked_sum("quantity").alias("quantity"),
-                F.sum("exact_amount").alias("exact_amount"),
-            )
-        )
+        sums = [checked_sum(column).alias(column) for column in ("quantity", "exact_amount")]
+        return with_category(totals.groupBy("product_id").agg(*sums))
 
     def condense(sales: DataFrame) -> DataFrame:
-        known = products.select("product_id", "category_id")
-        return _with_amount(known.join(facts.totals_by(sales, "product_id"), "product_id"))
+        return with_category(facts.totals_by(sales, "product_id"))
 
-    return LiveView("product_totals", condense, fold, hash_bucket(buckets, "product_id"))
+    return LiveView(MergedTable("product_totals", ["product_id"], fold), condense)
 
 
-def last_purchases(buckets: int = DEFAULT_BUCKETS) -> LiveView:
+def last_purchases() -> LiveView:
     """The lines at each customer's latest time of sale, ties from different batches included."""
 
     def fold(lines: DataFrame) -> DataFrame:
@@ -84,10 +83,10 @@ def last_purchases(buckets: int = DEFAULT_BUCKETS) -> LiveView:
     def condense(sales: DataFrame) -> DataFrame:
         return fold(sales).select(*SALE_KEY, "sold_at", to_cents(line_value()).alias("amount"))
 
-    return LiveView("last_purchases", condense, fold, hash_bucket(buckets, "customer_id"))
+    return LiveView(MergedTable("last_purchases", ["customer_id"], fold), condense)
 
 
-def customer_spells(gap_days: int = 30, buckets: int = DEFAULT_BUCKETS) -> LiveView:
+def customer_spells(gap_days: int = 30) -> LiveView:
     """Each customer's spells of activity, split by more than `gap_days` without a purchase.
 
     Lines within one block of `gap_days` days always share a spell. They are summed first, which
@@ -97,7 +96,7 @@ def customer_spells(gap_days: int = 30, buckets: int = DEFAULT_BUCKETS) -> LiveV
 
     def fold(spells: DataFrame) -> DataFrame:
         gap = timedelta(days=gap_days)
-        return _with_amount(unite_intervals(spells, "customer_id", *bounds, gap, sums))
+        return with_amount(unite_intervals(spells, "customer_id", *bounds, gap, sums))
 
     def condense(sales: DataFrame) -> DataFrame:
         block = F.floor(F.unix_date(day_of("sold_at")) / gap_days)
@@ -110,8 +109,4 @@ def customer_spells(gap_days: int = 30, buckets: int = DEFAULT_BUCKETS) -> LiveV
             )
         )
 
-    return LiveView("customer_spells", condense, fold, hash_bucket(buckets, "customer_id"))
-
-
-def _with_amount(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("amount", to_cents(F.col("exact_amount")))
+    return LiveView(MergedTable("customer_spells", ["customer_id"], fold), condense)
