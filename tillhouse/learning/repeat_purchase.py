@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,10 @@ def repeat_purchase(sales: DataFrame, cutoff: date, months: int = 3) -> DataFram
     repeaters, known = past.agg(F.count_if("bought_again"), F.count("*")).first()
     if 0 < repeaters < known:
         labelled = past.withColumn("label", F.col("bought_again").cast("double"))
-        present = LogisticRegression(regParam=0.001, tol=1e-5).fit(labelled).transform(present)
-        probability = vector_to_array("probability")[1]
+        # With so few features, this solver needs a handful of passes where L-BFGS needs dozens.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
+        present = regression.fit(labelled).transform(present)
+        probability = F.col("prediction")
     else:
         probability = F.lit((repeaters + 1) / (known + 2))
     # Digits beyond these vary with the order in which tasks finish.

@@ -168,7 +168,7 @@ OPERATIONAL_TABLES = by_name(
             text("detail", 255),
             text("gender", 1),
             text("size_label", 255, required=False),
-            Field("size_number", T.IntegerType(), required=False, fits="decimal(3,0)"),
+            Field("size_number", T.IntegerType(), required=False, width=3),
             decimal("list_price", 10, 2, required=False),
         ),
         key=("item_id", "product_id"),

@@ -13,7 +13,11 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `width` limits text in characters; `fits` is a narrower type for a number."""
+    """A column.
+
+    `width` limits a text's characters or a whole number's digits. `fits` instead names a narrower
+    type that the values must fit.
+    """
 
     name: str
     data_type: T.DataType
@@ -56,7 +60,7 @@ def text(name: str, width: int | None = None, required: bool = True) -> Field:
 
 
 def whole(name: str, digits: int | None = None, required: bool = True) -> Field:
-    return Field(name, T.LongType(), required, fits=f"decimal({digits},0)" if digits else None)
+    return Field(name, T.LongType(), required, width=digits)
 
 
 def decimal(name: str, precision: int, scale: int, required: bool = True) -> Field:

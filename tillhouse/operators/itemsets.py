@@ -47,17 +47,19 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of `members`, as sorted arrays, that at least `min_baskets` `baskets` hold.
 
     Sets grow by one member per pass. A basket is kept as a frequent set, the `prefix`, with the
-    `tail` of greater items that may still extend it; equal ones are merged and weighted. A tail
+    `tail` of later items that may still extend it; equal ones are merged and weighted. A tail
     holds frequent items only, of which there are at most rows / `min_baskets` however large the
     basket. Unlike FP-growth, no task ever holds all the baskets of one item.
     """
     counted = items.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(counted.where(F.col("baskets") >= min_baskets))
     found = [singles.select(F.array("item").alias("members"), "baskets")]
+    # With the rarest items first, a staple comes last and so is the prefix of almost nothing.
+    rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
     tails = (
-        lookup(items, singles, "item", "left_semi")
+        lookup(items, singles, "item", "inner")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
+        .agg(rarest_first.alias("tail"))
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
     )
     while True:
@@ -70,7 +72,7 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         )
         if level.isEmpty():
             return union_all(*found)
-        members = F.array_append("prefix", F.col("item"))
+        members = F.sort_array(F.array_append("prefix", F.col("item")))
         found.append(level.select(members.alias("members"), "baskets"))
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
         tails = lookup(tails.where(F.size("tail") > 1), extensions, "prefix", "inner").select(

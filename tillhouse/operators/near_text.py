@@ -3,7 +3,8 @@
 Two texts are one replacement apart if deleting the same position from both leaves the same rest,
 and one insertion apart if deleting a position from one leaves the other. So an equi-join on
 (position, rest) finds every match and nothing else. Unlike blocking on prefixes or n-grams, it
-has no crowded keys: distinct texts that share a key differ in one given character only.
+has no crowded keys: distinct texts that share a key differ in one given character only. A text
+of n characters has about n keys of that length, which suits names rather than documents.
 """
 
 from pyspark.sql import Column, DataFrame

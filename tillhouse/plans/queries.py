@@ -8,18 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import CLOSING_DAY, DEFAULT_CALENDAR
-from tillhouse.model.operational import OPERATIONAL_TABLES
 from tillhouse.model.spec import TableSpec
 from tillhouse.model.warehouse import FACT, GRAIN_COLUMNS
 from tillhouse.plans import dimensions, facts, incremental, reports, sale_lines, sales_feed
 from tillhouse.plans.source_refresh import refresh_source, table_profile
 from tillhouse.plans.transfer import transfer
-from tillhouse.plans.warehouse_load import load_summary, load_warehouse, load_warehouse_strictly
+from tillhouse.plans.warehouse_load import (
+    SOURCE_TABLES,
+    load_summary,
+    load_warehouse,
+    load_warehouse_strictly,
+    rejection_reasons,
+)
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.inline import inline_table
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_target
 
+EXTRACTED_TABLES = (*SOURCE_TABLES, "purchases")
 FACT_SOURCES = ("retail_sales", "products", "employees")
 FEED_SOURCES = ("sale_feed", "customers", "products", "employees")
 
@@ -146,6 +152,12 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_summary(load_warehouse(Extracts(spark, folder), scratch_target(spark, "warehouse")))
 
 
+def warehouse_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full load, and return the rows and revenue that each rule kept out of it."""
+    load = load_warehouse(Extracts(spark, folder), scratch_target(spark, "warehouse"))
+    return rejection_reasons(load)
+
+
 def warehouse_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load all or nothing, and return how many rows break each rule."""
     verdict = load_warehouse_strictly(Extracts(spark, folder), scratch_target(spark, "warehouse"))
@@ -154,11 +166,12 @@ def warehouse_load_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Set up the operational tables, refresh them in full, and count their rows and nulls."""
-    extracts, target = Extracts(spark, folder), scratch_target(spark, "operational")
+    """Fill the operational tables, refresh them once more, and count their rows and nulls."""
+    extracts = Extracts(spark, folder).pick(*EXTRACTED_TABLES)
+    target = scratch_target(spark, "operational")
     refresh_source(extracts, target)
     stored = refresh_source(extracts, target)
-    return table_profile({name: stored[name] for name in OPERATIONAL_TABLES if name in extracts})
+    return table_profile({name: stored[name] for name in extracts})
 
 
 def source_sales_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,40 +1,12 @@
-WITH product AS (
-    SELECT *, category_id IN (SELECT category_id FROM categories) AS ok FROM (${dim_product})
-), store AS (
-    SELECT *, length(rtrim(address, ' ')) <= 255 AND count(*) OVER (PARTITION BY tax_id) = 1 AS ok
-    FROM (${dim_store})
-), buyer AS (
-    SELECT *, length(customer_id) <= 11
-              AND coalesce(length(rtrim(customer_name, ' ')) <= 100, false) AS ok
-    FROM (${dim_customer})
-), employee AS (
-    SELECT *, length(rtrim(employee_name, ' ')) <= 100
-              AND count(*) OVER (PARTITION BY tax_id) = 1 AS ok
-    FROM employees
-), checked AS (
-    SELECT grain AS section, amount,
-           (product_id IS NULL OR product_id IN (SELECT product_id FROM product WHERE ok))
-           AND (store_id IS NULL OR store_id IN (SELECT store_id FROM store WHERE ok))
-           AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM buyer WHERE ok))
-           AND (employee_id IS NULL OR employee_id IN (SELECT employee_id FROM employee WHERE ok))
-           AS loaded
-    FROM (${fact_sales})
-    UNION ALL SELECT 'dim_date', NULL, true FROM range(731)
-    UNION ALL SELECT 'dim_type', NULL, true FROM range(3)
-    UNION ALL SELECT 'dim_category', NULL, true FROM categories
-    UNION ALL SELECT 'dim_product', NULL, ok FROM product
-    UNION ALL SELECT 'dim_store', NULL, ok FROM store
-    UNION ALL SELECT 'dim_customer', NULL, ok FROM buyer
-    UNION ALL SELECT 'dim_employee', NULL, ok FROM employee
-    UNION ALL
-    SELECT unnest(['dim_category', 'dim_product', 'dim_store', 'dim_customer', 'dim_employee',
-                   'product', 'customer', 'employee_store', 'store_day', 'last_purchase']),
-           NULL, NULL
-)
 SELECT section,
-       count(*) FILTER (loaded) AS loaded_rows,
-       count(*) FILTER (NOT loaded) AS rejected_rows,
-       (sum(amount) FILTER (loaded))::DECIMAL(18, 2) AS loaded_amount,
-       (sum(amount) FILTER (NOT loaded))::DECIMAL(18, 2) AS rejected_amount
-FROM checked
+       count(*) FILTER (len(reasons) = 0) AS loaded_rows,
+       count(*) FILTER (len(reasons) > 0) AS rejected_rows,
+       (sum(amount) FILTER (len(reasons) = 0))::DECIMAL(18, 2) AS loaded_amount,
+       (sum(amount) FILTER (len(reasons) > 0))::DECIMAL(18, 2) AS rejected_amount
+FROM (
+    SELECT unnest(['dim_date', 'dim_type', 'dim_category', 'dim_product', 'dim_store',
+                   'dim_customer', 'dim_employee',
+                   'product', 'customer', 'employee_store', 'store_day', 'last_purchase']) AS section
+)
+LEFT JOIN (${checked_warehouse}) USING (section)
 GROUP BY section

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
@@ -130,35 +130,26 @@ def count_violations(warehouse: Mapping[str, DataFrame]) -> dict[str, int]:
     """The rows that break each rule. Rules outside `RULE_NAMES` are listed only when broken."""
     parents = {n: warehouse[n].select(*spec.key).distinct() for n, spec in DIMENSIONS.items()}
 
-    def reasons_in(spec: TableSpec) -> DataFrame:
-        rows = _with_reasons(warehouse[spec.name], spec, parents)
-        return rows.select(F.lit(spec.name).alias("table"), REASONS)
+    def count(spec: TableSpec) -> Counter:
+        checked = _with_reasons(warehouse[spec.name], spec, parents)
+        counts = Counter()
+        for reasons, rows in checked.groupBy(REASONS).count().collect():
+            broken = {RULE_NAMES.get((spec.name, why), f"{spec.name} {why}") for why in reasons}
+            counts.update(dict.fromkeys(broken, rows))
+        return counts
 
-    checked = union_all(*map(reasons_in, [*DIMENSIONS.values(), NARROW_FACT]))
-    combinations = checked.where(F.size(REASONS) > 0).groupBy("table", REASONS).count()
-    violations = Counter(dict.fromkeys(RULE_NAMES.values(), 0))
-    for table, reasons, rows in combinations.collect():
-        broken = {RULE_NAMES.get((table, reason), f"{table} {reason}") for reason in reasons}
-        violations.update(dict.fromkeys(broken, rows))
-    return dict(violations)
+    spark = warehouse[FACT.name].sparkSession
+    per_table = run_side_by_side(spark, count, [NARROW_FACT, *DIMENSIONS.values()])
+    return dict.fromkeys(RULE_NAMES.values(), 0) | sum(per_table, Counter())
 
 
 def load_summary(load: Snapshot) -> DataFrame:
     """The loaded and rejected rows and amounts of a load, per dimension and per fact grain."""
-
-    def tally(table: str, rejected: bool) -> DataFrame:
-        rows = load[quarantine_name(table) if rejected else table]
-        if table == FACT.name:
-            rows = rows.select(F.col("grain").alias("section"), "amount")
-        else:
-            rows = rows.select(F.lit(table).alias("section"))
-        return rows.withColumn("rejected", F.lit(rejected))
-
     sections = [(name,) for name in [*DIMENSIONS, *GRAIN_COLUMNS]]
     tallied = union_all(
         inline_table(load.spark, "section string", sections),
-        *[tally(table, False) for table in WAREHOUSE_TABLES],
-        *[tally(table, True) for table in WAREHOUSE_TABLES if quarantine_name(table) in load],
+        *[_by_section(name, load[name], rejected=F.lit(False)) for name in WAREHOUSE_TABLES],
+        *[_by_section(name, rows, rejected=F.lit(True)) for name, rows in _quarantines(load)],
     )
     rejected = F.col("rejected")
     return tallied.groupBy("section").agg(
@@ -169,6 +160,19 @@ def load_summary(load: Snapshot) -> DataFrame:
     )
 
 
+def rejection_reasons(load: Snapshot) -> DataFrame:
+    """The rows and amount that each reason rejected in a checked load, per dimension and grain.
+
+    A row counts under each of its reasons.
+    """
+    reason = F.explode(REASONS)
+    rejected = [_by_section(name, rows, reason=reason) for name, rows in _quarantines(load)]
+    by_reason = union_all(*rejected).groupBy("section", "reason")
+    return by_reason.agg(
+        F.count("*").alias("rejected_rows"), to_cents(F.sum("amount")).alias("rejected_amount")
+    )
+
+
 def grain_totals(fact: DataFrame) -> DataFrame:
     """The rows, summed quantity and summed amount of each grain of a fact."""
     return fact.groupBy("grain").agg(
@@ -178,6 +182,19 @@ def grain_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def _quarantines(load: Snapshot) -> list[tuple[str, DataFrame]]:
+    names = [name for name in WAREHOUSE_TABLES if quarantine_name(name) in load]
+    return [(name, load[quarantine_name(name)]) for name in names]
+
+
+def _by_section(table: str, rows: DataFrame, **added: Column) -> DataFrame:
+    """Each row's `section`, which is its dimension or its grain, and its amount if it has one."""
+    others = [column.alias(name) for name, column in added.items()]
+    if table == FACT.name:
+        return rows.select(F.col("grain").alias("section"), "amount", *others)
+    return rows.select(F.lit(table).alias("section"), *others)
+
+
 def _write_tables(
     draft: Draft,
     built: Mapping[str, DataFrame],

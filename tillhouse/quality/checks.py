@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import key_text
 from tillhouse.model.operational import OPERATIONAL_TABLES, SALE_FEED
+from tillhouse.model.spec import Field
 from tillhouse.model.warehouse import DIMENSIONS, NARROW_FACT
 from tillhouse.operators import constraints, foreign_keys
 from tillhouse.operators.joins import lookup, union_all
@@ -101,6 +102,28 @@ def overlong_text(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_headroom(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of the operational `tables` that has a width: the longest value, and any excess.
+
+    It shows what the database would refuse, and warns before a counter runs out of digits.
+    """
+
+    def measures(field: Field) -> Column:
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.width).alias("max_length"),
+            F.max(constraints.used_width(field)).alias("longest"),
+            F.count_if(constraints.exceeds_limit(field)).alias("rows_over"),
+        )
+
+    def headroom(name: str, rows: DataFrame) -> DataFrame:
+        limited = [field for field in OPERATIONAL_TABLES[name].fields if field.width]
+        measured = rows.agg(F.array(*map(measures, limited)).alias("columns"))
+        return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return union_all(*[headroom(name, rows) for name, rows in tables.items()])
+
+
 def fact_overflow(fact: DataFrame) -> DataFrame:
     """The fact rows whose amount or quantity would not fit the narrow measure types."""
     fields = {field.name: field for field in NARROW_FACT.fields}

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import product_type
 from tillhouse.plans import dimensions, facts
-from tillhouse.plans.queries import FACT_SOURCES, dim_customer, dim_employee, dim_store
+from tillhouse.plans.queries import (
+    EXTRACTED_TABLES,
+    FACT_SOURCES,
+    dim_customer,
+    dim_employee,
+    dim_store,
+)
 from tillhouse.quality import checks, identities, reconciliation, sale_lines
 from tillhouse.sources.extracts import Extracts, read_extracts
 
@@ -40,7 +46,12 @@ def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The ids and codes in the operational tables that have no parent row."""
-    return checks.missing_parents(Extracts(spark, folder))
+    return checks.missing_parents(Extracts(spark, folder).pick(*EXTRACTED_TABLES))
+
+
+def check_source_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each operational column is to its declared width, and the rows beyond it."""
+    return checks.column_headroom(Extracts(spark, folder).pick(*EXTRACTED_TABLES))
 
 
 def check_text_widths(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,10 @@ class Extracts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def pick(self, *names: str) -> dict[str, DataFrame]:
+        """Just the named tables, all of which must be there."""
+        return {name: self[name] for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream, picking up the files that are added to it."""
         reader = self._spark.readStream.schema(EXTRACT_SPECS[name].schema)
@@ -41,5 +45,4 @@ class Extracts(Mapping[str, DataFrame]):
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder, in the order asked for."""
-    extracts = Extracts(spark, folder)
-    return [extracts[name] for name in names]
+    return list(Extracts(spark, folder).pick(*names).values())

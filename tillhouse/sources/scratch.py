@@ -24,13 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).temporary_folder("tillhouse-")
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).temporary_folder("tillhouse-")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach, and that lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def scratch_target(spark: SparkSession, label: str) -> Target:
