@@ -10,12 +10,21 @@ from tests import made_up
 from tillhouse.session import build_session
 from tillhouse.sources.target import Target
 
+SMALL_SESSION = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+# These make small tables take the paths of large ones: no broadcast, and no merging of tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    session = build_session("local[*]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -37,9 +46,8 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(setting: Callable[[str, str], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcast, and no merging of tasks."""
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        setting(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -1,45 +1,44 @@
 """Every query whose result SQL can state is compared with that statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 from tillhouse.catalog import QUERIES
 from tillhouse.expected import expected_sql, has_expected_sql
 
 STATED = [name for name in QUERIES if has_expected_sql(name)]
-# These loop, learn, look at intermediate results, or return rows even if there is no input.
-SENSITIVE_TO_NO_ROWS = [
-    "dim_date",
-    "fact_reconciliation",
-    "management_reports",
-    "warehouse_load",
-    "customer_households",
-    "customer_recency_frequency_value",
-    "frequent_product_sets",
-    "head_office_rollup",
-    "store_head_office_roots",
-    "sales_cube",
-    "visits_time_rollup",
-    "stream_feed_ingest",
-    "stream_product_totals",
-]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), expected_sql(name), sample_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, awkward_folder, empty_folder):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+    strained = spark.newSession()
+    # In this zone daylight saving skips midnights at which the made-up sales happen.
+    for name, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Havana"}).items():
+        strained.conf.set(name, value)
+    setups = {
+        "sample": (spark, sample_folder),
+        "awkward": (strained, awkward_folder),
+        "empty": (spark, empty_folder),
+    }
 
+    def compare(tables: str, name: str) -> None:
+        session, folder = setups[tables]
+        assert_matches_sql(QUERIES[name](session, folder), expected_sql(name), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_spread_over_tasks(spark, awkward_folder, as_if_large, setting, name):
-    # In this zone daylight saving skips midnights at which the made-up sales happen.
-    setting("spark.sql.session.timeZone", "America/Havana")
-    assert_matches_sql(QUERIES[name](spark, awkward_folder), expected_sql(name), awkward_folder)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_ROWS)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), expected_sql(name), empty_folder)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_the_query_returns_what_its_statement_does(comparisons, request, tables, name):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -206,13 +206,19 @@ def as_items(spark, baskets):
 def test_frequent_pairs(spark, baskets, min_baskets, narrow):
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     found = itemsets.frequent_pairs(as_items(spark, baskets), min_baskets, narrow)
-    assert bag(found) == Counter((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    alone = Counter(item for basket in baskets for item in basket)
+    assert bag(found) == Counter(
+        (a, b, together, together * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), together in counts.items()
+        if together >= min_baskets
+    )
 
 
 def test_giant_baskets_are_counted_without_being_expanded(spark):
-    giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
-    items = giants.toDF("basket", "item").union(as_items(spark, [[], [], [5, 7]]))
-    assert bag(itemsets.frequent_pairs(items, 3)) == {(5, 7, 3): 1}
+    two_giants_and_its_own = F.array(F.lit(-1), F.lit(-2), F.col("id") + 1)
+    giants = spark.range(100_000).select(F.explode(two_giants_and_its_own), "id")
+    items = as_items(spark, [[5, 7]]).union(giants)
+    assert bag(itemsets.frequent_pairs(items, 3).drop("lift")) == {(5, 7, 3): 1}
 
 
 def test_frequent_sets(spark, baskets):

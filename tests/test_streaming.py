@@ -65,10 +65,15 @@ def test_a_view_counts_every_line_once(spark, awkward_folder, target, deliver_ro
     assert_matches_sql(view.read(target), expected_sql(name), awkward_folder)
 
 
-def test_the_feed_drops_copies_across_batches(spark, awkward_folder, target, deliver_roughly):
+@pytest.mark.parametrize(("appends_per_compaction", "folders"), [(16, 4), (2, 1)])
+def test_the_feed_drops_copies_across_batches(
+    spark, awkward_folder, target, deliver_roughly, monkeypatch, appends_per_compaction, folders
+):
+    monkeypatch.setattr(feed, "_APPENDS_PER_COMPACTION", appends_per_compaction)
     parents = read_extracts(spark, awkward_folder, "customers", "products", "employees")
     deliver_roughly("sale_feed", lambda lines: feed.ingest_feed(lines, *parents, target))
     stored = target.published()
+    assert len(stored.paths(QUARANTINE)) == folders
     rejected = stored[QUARANTINE].select("line_no", "reason", "sold_on", "quantity", "unit_price")
     assert_matches_sql(rejected, expected_sql("feed_quarantine"), awkward_folder)
     outcomes = feed.line_outcomes(stored)

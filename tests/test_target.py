@@ -1,5 +1,6 @@
 """Publishing: all or nothing, one writer at a time, and no loss of anyone's files."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,6 +47,18 @@ def test_discarding_removes_the_drafts_own_files_only(spark, target):
     assert files_under(target.folder.path) == before
 
 
+def test_only_an_unpublished_draft_whose_files_remain_is_resumed(spark, target):
+    stopped = target.draft(resume_id="monday")
+    stopped.replace("kept", spark.range(1))
+    stopped.replace("cleaned_up", spark.range(1))
+    shutil.rmtree(*stopped.paths("cleaned_up"))
+    assert not target.draft(resume_id="tuesday").written
+
+    resumed = target.draft(resume_id="monday")
+    assert resumed.written == set(resumed.publish()) == {"kept"}
+    assert not target.draft(resume_id="monday").written
+
+
 def test_a_published_draft_cannot_be_discarded(spark, target):
     draft = target.draft()
     draft.replace("numbers", spark.range(1))

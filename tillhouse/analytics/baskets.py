@@ -12,31 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
 def bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of products that share at least `min_baskets` baskets.
-
-    `lift` says how many times more often they do so than two unrelated products would.
-    """
-    items, basket_count = _basket_items(sales)
-    pairs = materialize(frequent_pairs(items, min_baskets))
-    pairs = pairs.toDF("product_a", "product_b", "baskets")
-    holding = items.groupBy("item").count()
-    counted = lookup(pairs, holding.toDF("product_a", "with_a"), "product_a", "inner")
-    counted = lookup(counted, holding.toDF("product_b", "with_b"), "product_b", "inner", pairs)
-    by_chance = F.col("with_a").cast("double") * F.col("with_b")
-    lift = F.col("baskets") * float(basket_count) / by_chance
-    return counted.select(*pairs.columns, lift.alias("lift"))
+    """The pairs of products that share at least `min_baskets` baskets, with their lift."""
+    pairs = frequent_pairs(_basket_items(sales), min_baskets)
+    return pairs.toDF("product_a", "product_b", "baskets", "lift")
 
 
 def frequent_product_sets(
     sales: DataFrame, min_baskets: int = 10, min_share: Fraction = Fraction(1, 5000)
 ) -> DataFrame:
     """All sets of products that at least `min_baskets` baskets, and `min_share` of all, hold."""
-    items, basket_count = _basket_items(sales)
+    items = _basket_items(sales)
+    basket_count = items.select("basket").distinct().count()
     return frequent_sets(items, max(min_baskets, ceil(basket_count * min_share))).select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("product_ids"),
         F.size("members").alias("set_size"),
@@ -44,9 +34,7 @@ def frequent_product_sets(
     )
 
 
-def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
-    """The stored (basket, item) rows, and the number of baskets."""
+def _basket_items(sales: DataFrame) -> DataFrame:
     basket = F.struct("customer_id", "employee_id", "sold_at").alias("basket")
     bought = sales.where(F.col("quantity") > 0)
-    items = materialize(bought.select(basket, F.col("product_id").alias("item")).distinct())
-    return items, items.select("basket").distinct().count()
+    return materialize(bought.select(basket, F.col("product_id").alias("item")).distinct())

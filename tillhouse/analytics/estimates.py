@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.products import with_category
+from tillhouse.analytics.products import lines_with_category
 from tillhouse.functions.money import EXACT, line_value
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.rollup import rollup_levels
@@ -24,7 +24,7 @@ def best_sellers(sales: DataFrame, share: float = 0.002, error: float = 0.0005)
 
 def customer_sketches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the `buyers` per category and month, fit to be stored."""
-    lines = with_category(sales.select("product_id", "customer_id", "sold_at"), products)
+    lines = lines_with_category(sales, products, "customer_id", "sold_at")
     return lines.groupBy(
         "category_id", F.year("sold_at").alias("year"), F.month("sold_at").alias("month")
     ).agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
@@ -42,7 +42,7 @@ def line_value_quantiles(sales: DataFrame, products: DataFrame, error: float = 0
 
     An estimate's rank is off by at most `error` times the group's lines.
     """
-    lines = with_category(sales.select("product_id", "sold_at", "quantity", "unit_price"), products)
+    lines = lines_with_category(sales, products, "sold_at", "quantity", "unit_price")
     value = line_value().cast(EXACT)
     summary = lines.groupBy("category_id", F.year("sold_at").alias("year")).agg(
         F.count("*").alias("line_count"),

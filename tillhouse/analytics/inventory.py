@@ -24,7 +24,7 @@ def gross_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
         .select("product_id", day_of("bought_at").alias("day"), F.lit(True).alias("is_split"))
         .distinct()
     )
-    lines = sales.select("product_id", "sold_at", "quantity", "unit_price")
+    lines = sales.select("sale_id", "product_id", "sold_at", "quantity", "unit_price")
     midnight = F.col("day").cast("timestamp_ntz")
     moment = F.when(F.col("is_split"), F.col("sold_at")).otherwise(midnight)
     sold = (

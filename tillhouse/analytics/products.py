@@ -12,8 +12,11 @@ from tillhouse.plans.facts import totals_by, with_store
 from tillhouse.plans.reports import rows_for
 
 
-def with_category(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the product's `category_id` to single lines; with "left", unknown products stay."""
+def lines_with_category(
+    sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """The `columns` of each sale line and its `category_id`; with "left", unknown products stay."""
+    lines = sales.select("sale_id", "product_id", *columns)
     return lookup(lines, products.select("product_id", "category_id"), "product_id", how)
 
 
@@ -74,9 +77,9 @@ def sales_cube(sales: DataFrame, products: DataFrame, employees: DataFrame) -> D
     adds 4, 2 and 1 for a category, store and year that is summed over. The cube multiplies its
     input by eight, so it is taken over the finest cells, not over the lines.
     """
-    lines = sales.select("product_id", "employee_id", "sold_at", "quantity", "unit_price")
+    columns = ["employee_id", "sold_at", "quantity", "unit_price"]
     per_seller = (
-        with_category(lines, products, "left")
+        lines_with_category(sales, products, *columns, how="left")
         .groupBy("category_id", "employee_id", F.year("sold_at").alias("year"))
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), exact_amount())
     )

@@ -35,19 +35,22 @@ def moving_visits(
 ) -> DataFrame:
     """Every store's lines on every day of the calendar, with trailing 7-day and 28-day totals.
 
-    Only the days with sales are shuffled. Each then fills in the empty days up to the next one.
+    Only the days with sales are shuffled, and one opening row for each listed store. Each then
+    fills in the empty days up to the next one.
     """
     eve = calendar.first_day - timedelta(days=max(TRAILING_DAYS))
     day = F.col("sale_date")
     openings = stores.select("store_id", F.lit(eve).alias("sale_date"), F.lit(0).alias("visits"))
     busy_days = (
-        store_day_visits(sales, employees.join(stores, "store_id", "left_semi"))
+        store_day_visits(sales, employees)
         .where((day > eve) & (day <= calendar.last_day))
         .unionByName(openings)
     )
-    next_day = F.lead(day).over(Window.partitionBy("store_id").orderBy(day))
+    by_day = Window.partitionBy("store_id").orderBy(day)
+    until = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.lit(calendar.last_day))
     all_days = (
-        busy_days.withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(calendar.last_day)))
+        busy_days.withColumns({"until": until, "listed": F.min(day).over(by_day) == eve})
+        .where("listed")
         .withColumn("calendar_date", F.explode(F.sequence(day, "until")))
         .withColumn("visits", F.when(F.col("calendar_date") == day, F.col("visits")).otherwise(0))
     )

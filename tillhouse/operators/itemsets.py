@@ -12,12 +12,15 @@ from tillhouse.operators.ordered import top_per_group
 from tillhouse.sources.scratch import materialize
 
 NARROW_BASKET = 128
+# Holding back fewer baskets than allowed only proposes more pairs; it loses none.
 _MOST_HELD_BACK = 16
 _PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, narrow: int = NARROW_BASKET) -> DataFrame:
-    """The pairs `item_a` < `item_b` that share at least `min_baskets` baskets, with that number.
+    """The pairs `item_a` < `item_b` that share at least `min_baskets` `baskets`.
+
+    `lift` says how many times more often they do so than two unrelated items would.
 
     A basket of up to `narrow` items proposes its pairs in place, at a bounded cost per item. Wide
     baskets are thinned by prefix filtering (Chaudhuri et al., 2006): a pair that shares n baskets
@@ -25,22 +28,22 @@ def frequent_pairs(items: DataFrame, min_baskets: int, narrow: int = NARROW_BASK
     its widest baskets, which are then only searched for pairs that were proposed elsewhere. A
     giant basket thus proposes nothing. What remains of wide baskets is cut into tiles.
     """
-    widths = items.groupBy("basket").agg(F.count("*").alias("width"))
+    widths = materialize(items.groupBy("basket").agg(F.count("*").alias("width")))
     wide = materialize(widths.where(F.col("width") > narrow))
+    singles = _frequent_items(items, min_baskets)
+    # An item that is rare on its own is in no frequent pair.
+    items = lookup(items, singles, "item", "left_semi")
     if wide.isEmpty():
         counts = _count(_pairs_in_place(items))
     else:
-        wide_items = materialize(lookup(items, wide, "basket", "inner"))
-        held_count = min(min_baskets - 1, _MOST_HELD_BACK)
-        widest_first = [F.desc("width"), F.desc("basket")]
-        held = materialize(top_per_group(wide_items, ["item"], widest_first, held_count))
-        proposed = union_all(
-            _pairs_in_place(lookup(items, wide, "basket", "left_anti")),
-            _pairs_by_tile(wide_items.join(held, ["basket", "item"], "left_anti"), narrow),
-        )
-        counts = materialize(_count(proposed))
-        counts = _count(union_all(counts, _found_in_held_baskets(counts, held, wide_items)))
-    return counts.where(F.col("baskets") >= min_baskets)
+        counts = _count_with_wide_baskets(items, wide, min_baskets, narrow)
+
+    pairs = materialize(counts.where(F.col("baskets") >= min_baskets))
+    scored = lookup(pairs, singles.toDF("item_a", "with_a"), "item_a", "inner")
+    scored = lookup(scored, singles.toDF("item_b", "with_b"), "item_b", "inner", skewed_like=pairs)
+    by_chance = F.col("with_a").cast("double") * F.col("with_b")
+    lift = F.col("baskets") * float(widths.count()) / by_chance
+    return scored.select(*pairs.columns, lift.alias("lift"))
 
 
 def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
@@ -51,8 +54,7 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     holds frequent items only, of which there are at most rows / `min_baskets` however large the
     basket. Unlike FP-growth, no task ever holds all the baskets of one item.
     """
-    counted = items.groupBy("item").agg(F.count("*").alias("baskets"))
-    singles = materialize(counted.where(F.col("baskets") >= min_baskets))
+    singles = _frequent_items(items, min_baskets)
     found = [singles.select(F.array("item").alias("members"), "baskets")]
     # With the rarest items first, a staple comes last and so is the prefix of almost nothing.
     rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
@@ -82,6 +84,11 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         )
 
 
+def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
+    counted = items.groupBy("item").agg(F.count("*").alias("baskets"))
+    return materialize(counted.where(F.col("baskets") >= min_baskets))
+
+
 def _advance(tails: DataFrame) -> DataFrame:
     """Move each item of a tail in turn into the prefix, keeping the items after it as the tail."""
     return (
@@ -99,6 +106,21 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
+def _count_with_wide_baskets(
+    items: DataFrame, wide: DataFrame, min_baskets: int, narrow: int
+) -> DataFrame:
+    wide_items = materialize(lookup(items, wide, "basket", "inner"))
+    held_count = min(min_baskets - 1, _MOST_HELD_BACK)
+    widest_first = [F.desc("width"), F.desc("basket")]
+    held = materialize(top_per_group(wide_items, ["item"], widest_first, held_count))
+    proposed = union_all(
+        _pairs_in_place(lookup(items, wide, "basket", "left_anti")),
+        _pairs_by_tile(wide_items.join(held, ["basket", "item"], "left_anti"), narrow),
+    )
+    counts = materialize(_count(proposed))
+    return _count(union_all(counts, _found_in_held_baskets(counts, held, wide_items)))
+
+
 def _pairs_in_place(narrow_items: DataFrame) -> DataFrame:
     later = F.slice("items", F.col("position") + 2, F.size("items"))
     return (

@@ -24,7 +24,7 @@ def lookup(
     `how` is left, inner, left_semi or left_anti. A table within the session's broadcast limit is
     broadcast. Otherwise one pass over the keys finds the hot ones; their rows are salted by
     content, and their table rows copied once per salt. So `rows` should hold the needed columns
-    only, and among them something that tells rows apart.
+    only, and among them an id: rows that are equal throughout are left to Spark's skew join.
 
     `skewed_like` names a cheaper frame to look for hot keys in, such as the table that `rows` was
     derived from.
@@ -80,7 +80,8 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """Every row at its key's greatest `moment`, ties included.
 
     The maximum is combined in each task first, and the join spreads a hot key over its moments.
-    A ranking window would send all of that key's candidates to one task.
+    A ranking window would send all of that key's candidates to one task, whereas Spark's skew join
+    can split even a single crowded moment.
     """
     latest = rows.groupBy(*keys).agg(F.max(moment).alias(moment))
     return rows.join(latest, [*keys, moment], "left_semi")

@@ -75,7 +75,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group and named share, the least value that this share of the rows does not exceed.
 
-    So one half gives the lower median. Equal values are counted before they are sorted.
+    So one half gives the lower median. Equal values are counted before they are sorted. The
+    column must not be null.
     """
     counted = rows.groupBy(*keys, column).agg(F.count("*").alias("rows"))
     ranked = running_sums(counted, keys, [column], ["rows"])

@@ -51,21 +51,23 @@ def assign_sale_ids(sales: DataFrame, start: int = 1, step: int = 1) -> DataFram
     return number_rows(sales.select(*SALE_KEY, "sold_at"), order, "new_sale_id", start, step)
 
 
-def last_purchase_lines(sales: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The lines of each customer's latest sale, with exact value and the days until `as_of`."""
-    return latest_rows(sales, ["customer_id"], "sold_at").select(
+def export_last_purchases(sales: DataFrame, path: str, as_of: date | None = None) -> None:
+    """Write each customer's latest lines, with their exact value and the days until `as_of`.
+
+    `path` must be new. Its files, read in name order, are sorted by customer throughout.
+    """
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Ranging on more than the customer lets one with very many tied lines span several files.
+    order = ["customer_id", "sale_id", "product_id"]
+    lines = latest_rows(sales, ["customer_id"], "sold_at")
+    if tasks > _MOST_SORTED_FILES:
+        ranged = lines.repartitionByRange(_MOST_SORTED_FILES, *order)
+    else:
+        ranged = lines.repartitionByRange(*order)
+    ranged.sortWithinPartitions("customer_id").select(
         "customer_id",
         "product_id",
         line_value().cast(EXACT).alias("line_value"),
         "sold_at",
         days_since(day_of("sold_at"), as_of).alias("days_elapsed"),
-    )
-
-
-def export_last_purchases(sales: DataFrame, path: str, as_of: date | None = None) -> None:
-    """Write the last purchases to the new folder `path`, sorted by customer across its files."""
-    lines = last_purchase_lines(sales, as_of)
-    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Ranging on all columns lets a customer with very many tied lines span several files.
-    ranged = lines.repartitionByRange(min(tasks, _MOST_SORTED_FILES), *lines.columns)
-    ranged.sortWithinPartitions("customer_id").write.parquet(path)
+    ).write.parquet(path)

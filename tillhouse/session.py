@@ -19,7 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's origin and describing each replanned query in full both cost time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -47,13 +47,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._table(name)
-        schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
-            return inline_table(self.spark, schema)
-        home = table["folders"][0].split("/")[0]
-        reader = self.spark.read.schema(schema).option("basePath", self._folder / home)
-        return reader.parquet(*self.paths(name)).select(*schema.names)
+        return self._read(name, self._table(name)["folders"])
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -68,6 +62,14 @@ class Snapshot(Mapping[str, DataFrame]):
         """The folders that hold a table's Parquet files, for readers other than Spark."""
         return [self._folder / folder for folder in self._table(name)["folders"]]
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._table(name)["schema"])
+        if not folders:
+            return inline_table(self.spark, schema)
+        home = self._folder / folders[0].split("/")[0]
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*[self._folder / folder for folder in folders]).select(*schema.names)
+
     def _table(self, name: str) -> dict:
         if name not in self:
             raise KeyError(f"no table {name} is published in {self._folder.path}")
@@ -78,7 +80,7 @@ class Draft(Snapshot):
     """The next version in the making. It reads its own writes; nobody else does until `publish`.
 
     A draft with a `resume_id` leaves a receipt for each finished write. If the job dies, a new
-    draft with the same id starts with those tables and lists them in `written`.
+    draft of the same version and id starts with those tables and lists them in `written`.
     """
 
     def __init__(
@@ -90,12 +92,11 @@ class Draft(Snapshot):
     ):
         super().__init__(spark, folder, listing)
         self.written: set[str] = set()
-        self._receipts = resume_id and f"_drafts/{quote(resume_id, safe='')}/"
         self._offered = False
-        for receipt in folder.find(f"{self._receipts}*.json") if self._receipts else []:
-            tables = json.loads(folder.read_text(receipt))
-            self._tables.update(tables)
-            self.written.update(tables)
+        self._receipts = None
+        if resume_id:
+            self._receipts = f"_drafts/{self.version + 1}-{quote(resume_id, safe='')}/"
+            self._resume()
 
     def create_empty(self, name: str, schema: StructType) -> None:
         self._record({name: _entry(schema, [])})
@@ -109,6 +110,12 @@ class Draft(Snapshot):
         kept = self._kept_folders(name, rows)
         self._record({name: _entry(rows.schema, kept + self._write(name, rows))})
 
+    def compact(self, name: str, appends: int) -> None:
+        """Rewrite the table's last `appends` as a single one, in files of a good size."""
+        folders = self._table(name)["folders"]
+        rows = self._read(name, folders[-appends:]).hint("rebalance")
+        self._record({name: _entry(rows.schema, folders[:-appends] + self._write(name, rows))})
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Collection
     ) -> None:
@@ -168,6 +175,15 @@ class Draft(Snapshot):
             raise ValueError(f"{name} holds {stored.simpleString()}, not {rows.dtypes}")
         return self._tables[name]["folders"]
 
+    def _resume(self) -> None:
+        """Take over the finished writes of an earlier attempt, unless they were cleaned up."""
+        for receipt in self._folder.find(f"{self._receipts}*.json"):
+            tables = json.loads(self._folder.read_text(receipt))
+            folders = [folder for table in tables.values() for folder in table["folders"]]
+            if all(map(self._folder.has, folders)):
+                self._tables.update(tables)
+                self.written.update(tables)
+
     def _record(self, tables: dict[str, dict]) -> None:
         if self._receipts:
             receipt = self._folder.fresh_name(self._receipts, ".json")

@@ -16,6 +16,8 @@ from tillhouse.sources.scratch import briefly_materialized
 from tillhouse.sources.target import Draft, Snapshot, Target
 from tillhouse.streaming.sink import publish_batches
 
+_APPENDS_PER_COMPACTION = 16
+
 
 def ingest_feed(
     feed: DataFrame,
@@ -32,6 +34,7 @@ def ingest_feed(
         with briefly_materialized(unseen) as screened:
             draft.append(SALES, accepted_lines(screened).hint("rebalance"))
             draft.append(QUARANTINE, rejected_lines(screened).hint("rebalance"))
+        _compact_when_due(draft)
 
     return publish_batches(feed, target, append, every)
 
@@ -46,6 +49,15 @@ def line_outcomes(ingested: Snapshot) -> DataFrame:
     )
 
 
+def _compact_when_due(draft: Draft) -> None:
+    """Merge every 16 appends into one, every 16 of those again, and so on, to keep files few."""
+    appends = draft.notes["appends"] = draft.notes.get("appends", 0) + 1
+    while appends % _APPENDS_PER_COMPACTION == 0:
+        for table in (SALES, QUARANTINE):
+            draft.compact(table, _APPENDS_PER_COMPACTION)
+        appends //= _APPENDS_PER_COMPACTION
+
+
 def _unseen(lines: DataFrame, batch: DataFrame, stored: Snapshot) -> DataFrame:
     """Drop the lines that are stored already, reading only the batch's stretch of line numbers."""
     if SALES not in stored:
