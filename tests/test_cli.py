@@ -37,6 +37,12 @@ def test_a_query_writes_its_result(spark, extracts, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
+def test_published_tables_can_be_queried_in_sql(spark, target, capsys):
+    target.store("numbers", spark.range(101))
+    run("sql", target.folder.path, "SELECT sum(id) FROM numbers")
+    assert "5050" in capsys.readouterr().out
+
+
 def test_from_extracts_to_reports(spark, extracts, tmp_path):
     operational, warehouse, output = (tmp_path / name for name in ("op", "warehouse", "reports"))
     run("refresh-source", extracts, operational)

@@ -66,6 +66,19 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(frame):
         joins.lookup(frame, frame, "key", "full")
 
 
+def test_latest_rows_that_all_tie_are_split_over_tasks(spark, setting):
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    setting("spark.sql.shuffle.partitions", "64")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 90_000, numPartitions=6).select(key, F.xxhash64("id"), key.alias("at"))
+    latest = joins.latest_rows(rows, ["key"], "at").withColumn("task", F.spark_partition_id())
+    hot_rows = Counter(row.task for row in latest.collect() if row.key == 0)
+    assert hot_rows.total() == 30_000
+    assert max(hot_rows.values()) <= 10_000
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_are_consecutive_however_the_input_is_split(frame, events, partitions):
     rows = frame.repartition(partitions)

@@ -25,10 +25,12 @@ def sales_scans(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-def test_the_fact_reads_the_sales_four_times_and_only_what_it_needs(spark, sample_folder, plan_of):
+def test_each_grain_reads_only_the_columns_it_needs(spark, sample_folder, plan_of):
     tables = read_extracts(spark, sample_folder, "retail_sales", "products", "employees")
     assert sales_scans(plan_of(facts.fact_sales(*tables))) == [
-        {"customer_id", "product_id", "employee_id", "quantity", "unit_price"},
+        {"product_id", "quantity", "unit_price"},
+        {"customer_id", "quantity", "unit_price"},
+        {"employee_id", "quantity", "unit_price"},
         {"employee_id", "sold_at"},
         {"customer_id", "sold_at", "quantity", "unit_price"},
         {"customer_id", "sold_at"},

@@ -4,20 +4,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_of
-from tillhouse.functions.money import exact_amount, ratio, to_cents
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.money import line_value, ratio, to_cents, with_amount
+from tillhouse.operators.joins import lookup, sum_by_attributes
 from tillhouse.operators.ordered import running_sums
 from tillhouse.operators.rollup import rollup_levels
-from tillhouse.plans.facts import totals_by, with_store
+from tillhouse.plans.facts import totals_by, workplaces
 from tillhouse.plans.reports import rows_for
 
 
+def categories_of(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "category_id")
+
+
 def lines_with_category(
     sales: DataFrame, products: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """The `columns` of each sale line and its `category_id`; with "left", unknown products stay."""
     lines = sales.select("sale_id", "product_id", *columns)
-    return lookup(lines, products.select("product_id", "category_id"), "product_id", how)
+    return lookup(lines, categories_of(products), "product_id", how)
 
 
 def hierarchy_rollup(fact: DataFrame, dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -38,13 +42,11 @@ def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     def against(months: int) -> Column:
         return ratio(F.col("amount"), F.max("amount").over(by_month.rangeBetween(-months, -months)))
 
-    return (
-        totals_by(sales, "product_id", month_of("sold_at").alias("month_start"))
-        .join(products, "product_id")
-        .groupBy("category_id", "month_start")
-        .agg(to_cents(F.sum("exact_amount")).alias("amount"))
-        .withColumns({"month_ratio": against(1), "year_ratio": against(12)})
-    )
+    month_start = month_of("sold_at").alias("month_start")
+    lines = sales.select("product_id", month_start, line_value().alias("exact_amount"))
+    monthly = sum_by_attributes(lines, categories_of(products), "product_id", ["exact_amount"])
+    ratios = against(1).alias("month_ratio"), against(12).alias("year_ratio")
+    return with_amount(monthly).select("category_id", "month_start", "amount", *ratios)
 
 
 def abc_classes(
@@ -78,15 +80,17 @@ def sales_cube(sales: DataFrame, products: DataFrame, employees: DataFrame) -> D
     input by eight, so it is taken over the finest cells, not over the lines.
     """
     columns = ["employee_id", "sold_at", "quantity", "unit_price"]
-    per_seller = (
-        lines_with_category(sales, products, *columns, how="left")
-        .groupBy("category_id", "employee_id", F.year("sold_at").alias("year"))
-        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), exact_amount())
+    lines = lines_with_category(sales, products, *columns, how="left").select(
+        "category_id",
+        "employee_id",
+        F.year("sold_at").alias("year"),
+        F.lit(1).alias("line_count"),
+        "quantity",
+        line_value().alias("exact_amount"),
     )
-    axes = ["category_id", "store_id", "year"]
-    sums = [F.sum(column).alias(column) for column in ("line_count", "quantity", "exact_amount")]
-    cells = with_store(per_seller, employees, "left").groupBy(*axes).agg(*sums)
+    axes, measures = ["category_id", "store_id", "year"], ["line_count", "quantity", "exact_amount"]
+    cells = sum_by_attributes(lines, workplaces(employees), "employee_id", measures, "left")
+    sums = [F.sum(measure).alias(measure) for measure in measures]
     cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("summed_over"), *sums)
-    amount = to_cents(F.col("exact_amount")).alias("amount")
-    filled = cube.where(F.col("line_count") > 0)
-    return filled.select("summed_over", *axes, "line_count", "quantity", amount)
+    filled = with_amount(cube.where(F.col("line_count") > 0))
+    return filled.select("summed_over", *axes, "line_count", "quantity", "amount")

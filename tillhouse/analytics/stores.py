@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, date_parts
 from tillhouse.functions.money import exact_amount, ratio, to_cents, with_amount
 from tillhouse.operators.chains import chain_tops, network_sums
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sum_by_attributes
 from tillhouse.operators.ordered import running_sums
 from tillhouse.operators.rollup import rollup_levels
-from tillhouse.plans.facts import store_day_visits, totals_by, with_store
+from tillhouse.plans.facts import store_day_visits, totals_by, workplaces
 from tillhouse.sources.scratch import materialize
 
 TRAILING_DAYS = (7, 28)
@@ -96,7 +96,7 @@ def seller_ranks(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """
     store_year = ["store_id", "year"]
     per_seller = totals_by(sales, "employee_id", F.year("sold_at").alias("year"))
-    placed = with_store(with_amount(per_seller), employees)
+    placed = with_amount(per_seller).join(workplaces(employees), "employee_id")
     yearly = materialize(placed.select(*store_year, "employee_id", "amount"))
     ties = yearly.groupBy(*store_year, "amount").agg(
         F.count("*").alias("sellers"), F.sum("amount").alias("revenue")
@@ -126,11 +126,8 @@ def head_office_roots(stores: DataFrame) -> DataFrame:
 def head_office_rollup(stores: DataFrame, employees: DataFrame, sales: DataFrame) -> DataFrame:
     """The stores, lines and revenue of each store and of all that report to it at any depth."""
     per_seller = sales.groupBy("employee_id").agg(F.count("*").alias("visits"), exact_amount())
-    per_store = (
-        with_store(per_seller, employees)
-        .groupBy("store_id")
-        .agg(F.sum("visits").alias("visits"), F.sum("exact_amount").alias("exact_amount"))
-    )
+    sums = ["visits", "exact_amount"]
+    per_store = sum_by_attributes(per_seller, workplaces(employees), "employee_id", sums)
     links = stores.join(per_store, "store_id", "left").select(
         F.col("store_id").alias("node"),
         F.col("head_office_id").alias("parent"),
@@ -138,7 +135,7 @@ def head_office_rollup(stores: DataFrame, employees: DataFrame, sales: DataFrame
         F.coalesce("visits", F.lit(0)).alias("visits"),
         F.coalesce("exact_amount", F.lit(0)).alias("exact_amount"),
     )
-    return network_sums(links, ["network_stores", "visits", "exact_amount"]).select(
+    return network_sums(links, ["network_stores", *sums]).select(
         F.col("node").alias("store_id"),
         "network_stores",
         "visits",

@@ -19,6 +19,7 @@ from tillhouse.model.operational import OPERATIONAL_TABLES
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.plans import history, incremental, reports, sales_feed, warehouse_load
 from tillhouse.plans.dimensions import calendar_spanning
+from tillhouse.plans.load_totals import load_summary
 from tillhouse.plans.source_refresh import RefusedExtracts, refresh_source, table_profile
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
@@ -60,12 +61,15 @@ def open_source(spark: SparkSession, place: str) -> Mapping[str, DataFrame]:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Run one query on a folder of extracts; show its first rows, or write all to a new folder."""
-    rows = QUERIES[options.query](spark, options.extracts)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
+    """Run one query on a folder of extracts."""
+    _deliver(QUERIES[options.query](spark, options.extracts), options.output)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a SQL statement of your own over the tables that a target has published."""
+    for name, rows in Target(spark, options.target).published().items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def _refresh_source(spark: SparkSession, options: Namespace) -> int:
@@ -100,7 +104,7 @@ def _load(spark: SparkSession, options: Namespace) -> int:
     else:
         apply_rules = options.rules == "quarantine"
         warehouse_load.load_warehouse(source, target, calendar, apply_rules, options.load_id)
-    warehouse_load.load_summary(target.published()).orderBy("section").show(truncate=False)
+    load_summary(target.published()).orderBy("section").show(truncate=False)
     return 0
 
 
@@ -186,7 +190,8 @@ def _parser() -> ArgumentParser:
     run = command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("extracts", metavar="EXTRACTS")
-    run.add_argument("--output")
+    for asking in (run, command("sql", _sql, "target", "statement")):
+        asking.add_argument("--output", help="a new folder for all rows; default: show the first")
 
     command("refresh-source", _refresh_source, "source", "target")
     command("load-feed", _load_feed, "extracts", "target")
@@ -224,6 +229,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
 def _calendar(options: Namespace, source: Mapping[str, DataFrame]) -> Calendar:
     if options.calendar:
         return Calendar(*options.calendar)

@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.products import categories_of
 from tillhouse.functions.dates import day_of
+from tillhouse.operators.joins import sum_by_attributes
 from tillhouse.sources.scratch import materialize
 
 _YEAR = 364
@@ -25,15 +27,10 @@ def demand_forecast(
     """
     if not 1 <= days <= _YEAR:
         raise ValueError(f"a forecast covers 1 to {_YEAR} days")
-    offset = F.datediff("day", F.lit(cutoff))
-    daily = materialize(
-        sales.where(day_of("sold_at") < cutoff + timedelta(days))
-        .groupBy("product_id", day_of("sold_at").alias("day"))
-        .count()
-        .join(products, "product_id")
-        .groupBy("category_id", offset.alias("offset"))
-        .agg(F.sum("count").alias("lines"))
-    )
+    offset = F.datediff(day_of("sold_at"), F.lit(cutoff)).alias("offset")
+    lines = sales.where(day_of("sold_at") < cutoff + timedelta(days))
+    lines = lines.select("product_id", offset, F.lit(1).alias("lines"))
+    daily = materialize(sum_by_attributes(lines, categories_of(products), "product_id", ["lines"]))
     past = daily.where(F.col("offset") < 0)
     own, chain = F.col("own"), F.col("chain")
     profiles = past.groupBy("category_id").agg(_profile(days).alias("own"))

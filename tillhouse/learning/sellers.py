@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.products import categories_of
 from tillhouse.functions.dates import day_of
 from tillhouse.model.operational import SALE_KEY
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import number_rows, previous_values
-from tillhouse.plans.facts import with_store
+from tillhouse.plans.facts import workplaces
 from tillhouse.quality.sale_lines import ENTRY_ORDER, median_prices
 from tillhouse.sources.scratch import materialize
 
@@ -39,7 +40,8 @@ def audit_ranking(sales: DataFrame, employees: DataFrame, products: DataFrame) -
     audit_score = F.sqrt(sum(F.greatest(name, F.lit(0)) ** 2 for name in scores))
     highest = F.greatest(*scores)
     main_signal = F.coalesce(*[F.when(F.col(f"{name}_score") == highest, name) for name in SIGNALS])
-    scored = with_store(per_seller.withColumns(scores), employees, "left").select(
+    placed = per_seller.join(workplaces(employees), "employee_id", "left")
+    scored = placed.withColumns(scores).select(
         "employee_id",
         "store_id",
         F.round(audit_score, 4).alias("audit_score"),
@@ -58,8 +60,7 @@ def _signal_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     price, median = F.col("unit_price"), F.col("median_price")
     odd = (price > median * _ODD_PRICE_FACTOR) | (price * _ODD_PRICE_FACTOR < median)
-    categories = products.select("product_id", "category_id")
-    known = materialize(median_prices(sales).join(categories, "product_id", "left"))
+    known = materialize(median_prices(sales).join(categories_of(products), "product_id", "left"))
     flagged = lookup(sales, known, "product_id", "inner").select(
         *SALE_KEY,
         F.coalesce("category_id", F.lit(_NO_CATEGORY)).alias("category_id"),

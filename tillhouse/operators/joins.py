@@ -50,8 +50,25 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sum_by_attributes(
+    rows: DataFrame, table: DataFrame, key: str, sums: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Replace `key` by its attributes in `table`, and add up `sums` per the remaining columns.
+
+    With a table that can be broadcast this takes a single shuffle. Otherwise the rows are summed
+    per key before the join, so their other columns should have few values, as days do.
+    """
+
+    def summed(frame: DataFrame) -> DataFrame:
+        groups = [column for column in frame.columns if column not in sums]
+        return frame.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in sums])
+
+    per_key = rows if fits_broadcast(table) else summed(rows)
+    return summed(per_key.join(table, key, how).drop(key))
+
+
 def estimated_bytes(table: DataFrame) -> int:
-    """The size that Spark plans with; too high rather than too low after a filter or a join."""
+    """The size that Spark plans with: that of the files read, with no credit for filters."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -1,4 +1,4 @@
-"""Several groupings of one table, in one scan and one shuffle."""
+"""Subtotals along a hierarchy, in one scan and one shuffle."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,16 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aggregate_by_each(rows: DataFrame, keys: Mapping[str, str], *measures: Column) -> DataFrame:
-    """Aggregate by each of several columns of one type, which `keys` gives by a name of their own.
-
-    The result has that name as `grain` and the column's value as `key`. Unlike grouping sets, this
-    leaves no null keys, on which a later join would pile up.
-    """
-    named = [F.col(column).alias(name) for name, column in keys.items()]
-    return rows.unpivot(rows.columns, named, "grain", "key").groupBy("grain", "key").agg(*measures)
-
-
 def rollup_levels(
     rows: DataFrame, levels: Mapping[str, str], *measures: Column, per: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The five grains of the sales fact.
 
-Every line counts, returns and repeated postings too. Each grain sums the lines before it joins
-anything, so the walk-in customer or a staple product leaves each task as a single row.
+Every line counts, returns and repeated postings too. Totals are summed before they are shuffled,
+so the walk-in customer or a staple product leaves each task as a single row. Each grain scans just
+its own columns, which is faster than one scan that feeds several groupings at once.
 
 The grain builders return the fact's columns and two more, which let a later merge stay exact:
 `exact_amount`, the amount before it is rounded, and `moment`, the time behind `date_key`.
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, is_midnight
 from tillhouse.functions.money import EXACT, checked_sum, exact_amount, line_value, to_cents
 from tillhouse.model.warehouse import FACT
-from tillhouse.operators.joins import latest_rows, lookup, union_all
-from tillhouse.operators.rollup import aggregate_by_each
+from tillhouse.operators.joins import latest_rows, lookup, sum_by_attributes, union_all
 
 _COLUMN_TYPES = {field.name: field.data_type.simpleString() for field in FACT.fields}
 _COLUMN_TYPES |= {"exact_amount": EXACT, "moment": "timestamp_ntz"}
@@ -25,16 +25,17 @@ def totals_by(sales: DataFrame, *keys: str | Column) -> DataFrame:
     return sales.groupBy(*keys).agg(checked_sum("quantity").alias("quantity"), exact_amount())
 
 
-def with_store(per_employee: DataFrame, employees: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the seller's current `store_id` to totals that have few rows per `employee_id`."""
-    return per_employee.join(employees.select("employee_id", "store_id"), "employee_id", how)
+def workplaces(employees: DataFrame) -> DataFrame:
+    """Each `employee_id` with the `store_id` that all their sales belong to: their current one."""
+    return employees.select("employee_id", "store_id")
 
 
 def store_day_visits(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """The number of lines, as `visits`, per `store_id` and `sale_date`."""
-    per_seller = sales.groupBy("employee_id", day_of("sold_at").alias("sale_date")).count()
-    per_store = with_store(per_seller, employees).groupBy("store_id", "sale_date")
-    return per_store.agg(F.sum("count").alias("visits"))
+    lines = sales.select("employee_id", day_of("sold_at").alias("sale_date"))
+    lines = lines.withColumn("visits", F.lit(1))
+    counts = sum_by_attributes(lines, workplaces(employees), "employee_id", ["visits"])
+    return counts.select("store_id", "sale_date", "visits")
 
 
 def product_grain(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def customer_grain(sales: DataFrame) -> DataFrame:
 
 def employee_store_grain(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """Units and revenue per known employee, with their store."""
-    return _as_grain("employee_store", with_store(totals_by(sales, "employee_id"), employees))
+    totals = totals_by(sales, "employee_id").join(workplaces(employees), "employee_id")
+    return _as_grain("employee_store", totals)
 
 
 def store_day_grain(
@@ -104,12 +106,11 @@ def fact_sales_untagged(
     It has no `grain`, counts a store's lines per exact time rather than per day, and gives a date
     key only to sales recorded at midnight.
     """
-    per_seller = sales.groupBy("employee_id", F.col("sold_at").alias("moment")).count()
-    workplaces = employees.select("employee_id", "store_id")
+    lines = sales.select("sale_id", "employee_id", F.col("sold_at").alias("moment"))
     per_store = (
-        lookup(per_seller, workplaces, "employee_id", "inner", skewed_like=sales)
+        lookup(lines, workplaces(employees), "employee_id", "inner")
         .groupBy("store_id", "moment")
-        .agg(F.sum("count").alias("quantity"))
+        .agg(F.count("*").alias("quantity"))
     )
     stacked = union_all(
         _undated_grains(sales, products, employees),
@@ -121,26 +122,14 @@ def fact_sales_untagged(
 
 
 def _undated_grains(sales: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
-    """The product, customer and employee_store grains together, from one pass over the lines."""
-    keys = {"product": "product_id", "customer": "customer_id", "employee_store": "employee_id"}
-
-    def listed(grain: str, table: DataFrame, *others: str) -> DataFrame:
-        key = keys[grain]
-        return table.select(F.lit(grain).alias("grain"), F.col(key).alias("key"), key, *others)
-
-    known = union_all(listed("product", products), listed("employee_store", employees, "store_id"))
-    is_customer = F.col("grain") == "customer"
-    totals = (
-        aggregate_by_each(sales, keys, checked_sum("quantity").alias("quantity"), exact_amount())
-        .join(known, ["grain", "key"], "left")
-        .withColumn("customer_id", F.when(is_customer, F.col("key")))
-        .withColumn("quantity", F.when(~is_customer, F.col("quantity")))
-        .dropna(how="all", subset=list(keys.values()))
+    return union_all(
+        product_grain(sales, products),
+        customer_grain(sales),
+        employee_store_grain(sales, employees),
     )
-    return _as_grain(F.col("grain"), totals)
 
 
-def _as_grain(grain: str | Column, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def _as_grain(grain: str, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Bring rows into the common layout: tag them, derive amount and date key, pad with nulls."""
     values = {name: F.col(name) for name in rows.columns} | {"grain": F.lit(grain)}
     if "exact_amount" in values:

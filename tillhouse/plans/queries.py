@@ -11,15 +11,10 @@ from tillhouse.functions.dates import CLOSING_DAY, DEFAULT_CALENDAR
 from tillhouse.model.spec import TableSpec
 from tillhouse.model.warehouse import FACT, GRAIN_COLUMNS
 from tillhouse.plans import dimensions, facts, incremental, reports, sale_lines, sales_feed
+from tillhouse.plans.load_totals import load_summary, rejection_reasons
 from tillhouse.plans.source_refresh import refresh_source, table_profile
 from tillhouse.plans.transfer import transfer
-from tillhouse.plans.warehouse_load import (
-    SOURCE_TABLES,
-    load_summary,
-    load_warehouse,
-    load_warehouse_strictly,
-    rejection_reasons,
-)
+from tillhouse.plans.warehouse_load import SOURCE_TABLES, load_warehouse, load_warehouse_strictly
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.inline import inline_table

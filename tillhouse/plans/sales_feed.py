@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_date, parse_price, parse_quantity
-from tillhouse.model.operational import SALE_FEED
+from tillhouse.model.operational import OPERATIONAL_TABLES, SALE_FEED
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.scratch import materialize
@@ -65,7 +65,8 @@ def load_sales_feed(
     screened = materialize(screen_feed(feed, customers, products, employees))
     draft = target.draft()
     draft.replace(QUARANTINE, rejected_lines(screened))
-    draft.replace(SALES, number_rows(accepted_lines(screened), ["line_no"], "sale_id"))
+    identity = OPERATIONAL_TABLES["retail_sales"].identity
+    draft.replace(SALES, number_rows(accepted_lines(screened), ["line_no"], identity))
     return draft.publish()
 
 

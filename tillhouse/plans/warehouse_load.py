@@ -4,30 +4,20 @@ A `source` is any mapping from table name to DataFrame: a folder of extracts, a
 the operational tables, or tables read from the database.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
-from tillhouse.functions.money import to_cents
 from tillhouse.model.spec import TableSpec, parents_first
-from tillhouse.model.warehouse import (
-    DIMENSIONS,
-    FACT,
-    GRAIN_COLUMNS,
-    NARROW_FACT,
-    WAREHOUSE_TABLES,
-)
-from tillhouse.operators.constraints import REASONS, with_reasons
-from tillhouse.operators.joins import union_all
+from tillhouse.model.warehouse import FACT, WAREHOUSE_TABLES
+from tillhouse.operators.constraints import REASONS
 from tillhouse.plans import dimensions, facts
+from tillhouse.plans.load_rules import check_table, count_violations
 from tillhouse.session import run_side_by_side
-from tillhouse.sources.inline import inline_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.target import Draft, Snapshot, Target, quarantine_name
+from tillhouse.sources.target import Draft, Snapshot, Target
 
 SOURCE_TABLES = (
     "retail_sales",
@@ -42,24 +32,6 @@ SOURCE_TABLES = (
     "states",
 )
 
-# The rules that valid operational data can break, by table and reason.
-RULE_NAMES = {
-    ("dim_customer", "null:customer_name"): "customer_name_null",
-    ("dim_customer", "width:customer_id"): "customer_id_width",
-    ("dim_customer", "width:customer_name"): "customer_name_width",
-    ("dim_employee", "width:employee_name"): "employee_name_width",
-    ("dim_employee", "unique:tax_id"): "employee_tax_id_unique",
-    ("dim_store", "width:address"): "store_address_width",
-    ("dim_store", "unique:tax_id"): "store_tax_id_unique",
-    ("dim_product", "parent:category_id"): "product_category",
-    ("fact_sales", "parent:product_id"): "fact_reference",
-    ("fact_sales", "parent:store_id"): "fact_reference",
-    ("fact_sales", "parent:customer_id"): "fact_reference",
-    ("fact_sales", "parent:employee_id"): "fact_reference",
-    ("fact_sales", "width:amount"): "fact_amount_width",
-    ("fact_sales", "width:quantity"): "fact_quantity_width",
-}
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -126,75 +98,6 @@ def load_warehouse_strictly(
     return Verdict(violations, published=True)
 
 
-def count_violations(warehouse: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The rows that break each rule. Rules outside `RULE_NAMES` are listed only when broken."""
-    parents = {n: warehouse[n].select(*spec.key).distinct() for n, spec in DIMENSIONS.items()}
-
-    def count(spec: TableSpec) -> Counter:
-        checked = _with_reasons(warehouse[spec.name], spec, parents)
-        counts = Counter()
-        for reasons, rows in checked.groupBy(REASONS).count().collect():
-            broken = {RULE_NAMES.get((spec.name, why), f"{spec.name} {why}") for why in reasons}
-            counts.update(dict.fromkeys(broken, rows))
-        return counts
-
-    spark = warehouse[FACT.name].sparkSession
-    per_table = run_side_by_side(spark, count, [NARROW_FACT, *DIMENSIONS.values()])
-    return dict.fromkeys(RULE_NAMES.values(), 0) | sum(per_table, Counter())
-
-
-def load_summary(load: Snapshot) -> DataFrame:
-    """The loaded and rejected rows and amounts of a load, per dimension and per fact grain."""
-    sections = [(name,) for name in [*DIMENSIONS, *GRAIN_COLUMNS]]
-    tallied = union_all(
-        inline_table(load.spark, "section string", sections),
-        *[_by_section(name, load[name], rejected=F.lit(False)) for name in WAREHOUSE_TABLES],
-        *[_by_section(name, rows, rejected=F.lit(True)) for name, rows in _quarantines(load)],
-    )
-    rejected = F.col("rejected")
-    return tallied.groupBy("section").agg(
-        F.count_if(~rejected).alias("loaded_rows"),
-        F.count_if(rejected).alias("rejected_rows"),
-        to_cents(F.sum(F.when(~rejected, F.col("amount")))).alias("loaded_amount"),
-        to_cents(F.sum(F.when(rejected, F.col("amount")))).alias("rejected_amount"),
-    )
-
-
-def rejection_reasons(load: Snapshot) -> DataFrame:
-    """The rows and amount that each reason rejected in a checked load, per dimension and grain.
-
-    A row counts under each of its reasons.
-    """
-    reason = F.explode(REASONS)
-    rejected = [_by_section(name, rows, reason=reason) for name, rows in _quarantines(load)]
-    by_reason = union_all(*rejected).groupBy("section", "reason")
-    return by_reason.agg(
-        F.count("*").alias("rejected_rows"), to_cents(F.sum("amount")).alias("rejected_amount")
-    )
-
-
-def grain_totals(fact: DataFrame) -> DataFrame:
-    """The rows, summed quantity and summed amount of each grain of a fact."""
-    return fact.groupBy("grain").agg(
-        F.count("*").alias("row_count"),
-        F.sum("quantity").alias("quantity"),
-        to_cents(F.sum("amount")).alias("amount"),
-    )
-
-
-def _quarantines(load: Snapshot) -> list[tuple[str, DataFrame]]:
-    names = [name for name in WAREHOUSE_TABLES if quarantine_name(name) in load]
-    return [(name, load[quarantine_name(name)]) for name in names]
-
-
-def _by_section(table: str, rows: DataFrame, **added: Column) -> DataFrame:
-    """Each row's `section`, which is its dimension or its grain, and its amount if it has one."""
-    others = [column.alias(name) for name, column in added.items()]
-    if table == FACT.name:
-        return rows.select(F.col("grain").alias("section"), "amount", *others)
-    return rows.select(F.lit(table).alias("section"), *others)
-
-
 def _write_tables(
     draft: Draft,
     built: Mapping[str, DataFrame],
@@ -211,7 +114,7 @@ def _write_tables(
     def write(spec: TableSpec) -> None:
         rows, partition_by = built[spec.name], "grain" if spec is FACT else None
         if apply_rules:
-            checked = _with_reasons(rows, spec, draft)
+            checked = check_table(rows, spec, draft)
             draft.replace_with_quarantine(spec.name, checked, REASONS, partition_by)
         else:
             draft.replace(spec.name, rows, partition_by)
@@ -221,16 +124,3 @@ def _write_tables(
     # Only checking makes a table wait for its parents.
     for wave in parents_first(missing) if apply_rules else [missing]:
         run_side_by_side(draft.spark, write, wave)
-
-
-def _with_reasons(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Check a table; the fact grain by grain, so that a row meets only the dimensions it names."""
-    if spec.name != FACT.name:
-        return with_reasons(rows, spec, parents)
-
-    def check(grain: str) -> DataFrame:
-        keys = tuple(key for key in spec.foreign_keys if key.columns[0] in GRAIN_COLUMNS[grain])
-        of_grain = rows.where(F.col("grain") == grain)
-        return with_reasons(of_grain, replace(spec, foreign_keys=keys), parents)
-
-    return union_all(*map(check, GRAIN_COLUMNS))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import product_type
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, month_of
-from tillhouse.functions.money import EXACT, exact_amount, line_value, to_cents
+from tillhouse.functions.money import EXACT, line_value, to_cents
+from tillhouse.operators.constraints import names_that_hold
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.plans.facts import workplaces
 from tillhouse.sources.inline import inline_table
+from tillhouse.sources.scratch import materialize
 
 # The measures in which each grain must agree with the sale lines.
 RECONCILED = (
@@ -60,34 +63,33 @@ def unloadable_revenue(
 ) -> DataFrame:
     """Per month and `reason`, the lines and revenue that find no dimension row.
 
-    `customers` includes the former system's. A line counts under every reason that applies. Lines
-    are summed per key and month before any join, so no key brings more than a row per month.
+    `customers` includes the former system's. A line counts under every reason that applies.
     """
-
-    def monthly(lines: DataFrame, *keys: str) -> DataFrame:
-        return lines.groupBy(month_of("sold_at").alias("month_start"), *keys).agg(
-            F.count("*").alias("line_count"), exact_amount()
-        )
-
-    def failing(parents: DataFrame, key: str, unknown: str, unusable: str) -> DataFrame:
-        reason = F.when(F.isnull("usable"), unknown).when(~F.col("usable"), unusable)
-        joined = monthly(sales, key).join(parents.toDF(key, "usable"), key, "left")
-        return joined.withColumn("reason", reason).where(F.isnotnull("reason"))
-
-    typed = products.select("product_id", product_type().isNotNull())
     listed = dim_store.select("store_id", F.lit(True).alias("listed"))
-    placed = lookup(employees.select("employee_id", "store_id"), listed, "store_id")
-    placed = placed.select("employee_id", F.isnotnull("listed"))
-    strangers = monthly(sales, "customer_id").join(customers, "customer_id", "left_anti")
-    undated = monthly(sales.where(~calendar.covers(day_of("sold_at"))))
-    found = union_all(
-        failing(typed, "product_id", "product_unknown", "product_untyped"),
-        failing(placed, "employee_id", "employee_unknown", "store_unlisted"),
-        strangers.withColumn("reason", F.lit("customer_unknown")),
-        undated.withColumn("reason", F.lit("outside_calendar")),
+    staff = lookup(workplaces(employees), listed, "store_id")
+    staff = materialize(staff.select("employee_id", F.isnotnull("listed").alias("placed")))
+    findings = {
+        "product_id": products.select("product_id", product_type().isNotNull().alias("typed")),
+        "employee_id": staff,
+        "customer_id": customers.select("customer_id", F.lit(True).alias("known")),
+    }
+    lines = sales
+    for key, table in findings.items():
+        lines = lookup(lines, table, key, skewed_like=sales)
+    reasons = names_that_hold(
+        {
+            "product_unknown": F.isnull("typed"),
+            "product_untyped": ~F.col("typed"),
+            "employee_unknown": F.isnull("placed"),
+            "store_unlisted": ~F.col("placed"),
+            "customer_unknown": F.isnull("known"),
+            "outside_calendar": ~calendar.covers(day_of("sold_at")),
+        }
     )
-    return found.groupBy("month_start", "reason").agg(
-        F.sum("line_count").alias("line_count"), to_cents(F.sum("exact_amount")).alias("amount")
+    return (
+        lines.withColumn("reason", F.explode(reasons))
+        .groupBy(month_of("sold_at").alias("month_start"), "reason")
+        .agg(F.count("*").alias("line_count"), to_cents(F.sum(line_value())).alias("amount"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import EXACT, exact_amount, line_value, to_cents
+from tillhouse.functions.money import EXACT, line_value, to_cents
 from tillhouse.functions.text import parse_date
 from tillhouse.model.operational import SALE_KEY
 from tillhouse.operators.joins import lookup
@@ -45,18 +45,18 @@ def late_lines(sales: DataFrame) -> DataFrame:
 
 def outside_employment(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """The employees credited with lines on days before their hiring or after their dismissal."""
-    early = F.col("day") < day_of("hired_at")
-    late = F.col("day") > day_of("dismissed_at")
+    early = day_of("sold_at") < day_of("hired_at")
+    late = day_of("sold_at") > day_of("dismissed_at")
+    lines = sales.select("sale_id", "employee_id", "sold_at", "quantity", "unit_price")
+    periods = employees.select("employee_id", "store_id", "hired_at", "dismissed_at")
     return (
-        sales.groupBy("employee_id", day_of("sold_at").alias("day"))
-        .agg(F.count("*").alias("lines"), exact_amount())
-        .join(employees, "employee_id")
+        lookup(lines, periods, "employee_id", "inner")
         .where(early | late)
         .groupBy("employee_id", "store_id")
         .agg(
-            F.sum(F.when(early, F.col("lines")).otherwise(0)).alias("lines_before_hire"),
-            F.sum(F.when(early, 0).otherwise(F.col("lines"))).alias("lines_after_dismissal"),
-            to_cents(F.sum("exact_amount")).alias("amount"),
+            F.count_if(early).alias("lines_before_hire"),
+            F.count_if(~early).alias("lines_after_dismissal"),
+            to_cents(F.sum(line_value())).alias("amount"),
         )
     )
 

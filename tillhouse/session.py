@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
