@@ -33,7 +33,7 @@ def test_rows_come_back_unchanged_in_any_ranges(spark, awkward_folder, database,
     setting("spark.sql.session.timeZone", "America/Havana")
     spec, rows = OPERATIONAL_TABLES[name], Extracts(spark, awkward_folder)[name]
     database.create_tables([spec])
-    transfer(rows, partial(database.append, table=name))
+    transfer(rows, partial(database.append, spec=spec))
     for ranges in (1, 7):
         read = database.read_table(spec, ranges=ranges)
         assert read.rdd.getNumPartitions() == ranges
@@ -44,7 +44,7 @@ def test_a_table_under_other_names_and_types_is_read_as_declared(spark, database
     theirs = TableSpec("groups", (text("LABEL"), decimal("CODE", 10, 0)))
     database.create_tables([theirs])
     rows = inline_table(spark, theirs.schema, [("Toys", Decimal(9_999_999_999))])
-    database.append(rows, "groups")
+    database.append(rows, theirs)
     names = {"category_id": "CODE", "category_name": "LABEL"}
     read = database.read_table(OPERATIONAL_TABLES["categories"], "groups", names)
     assert read.schema == OPERATIONAL_TABLES["categories"].schema
@@ -83,10 +83,23 @@ def test_a_second_append_keeps_the_first(table, database):
     spec = replace(OPERATIONAL_TABLES["states"], key=())
     database.create_tables([spec])
     for _ in range(2):
-        database.append(table("states", {}), spec.name)
+        database.append(table("states", {}), spec)
     assert bag(database.read_table(spec)) == {("AA", "Northland"): 2}
 
 
+def test_an_append_survives_a_task_that_commits_twice(table, database, monkeypatch):
+    spec, insert, repeats = replace(OPERATIONAL_TABLES["states"], key=()), Database.insert, [1, 2]
+
+    def insert_twice_at_first(self, rows, name):
+        for _ in range(repeats.pop()):
+            insert(self, rows, name)
+
+    monkeypatch.setattr(Database, "insert", insert_twice_at_first)
+    database.create_tables([spec])
+    database.append(table("states", {}), spec)
+    assert bag(database.read_table(spec)) == {("AA", "Northland"): 1}
+
+
 def test_credentials_stay_out_of_logs(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:postgresql://db.invalid/dw?password=pw1", {"password": "pw1"})

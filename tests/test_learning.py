@@ -137,7 +137,7 @@ def test_offers_are_bought_more_often_than_the_most_popular_products(spark, samp
 def test_everyone_is_offered_ten_new_products_or_all_that_are_left(
     spark, awkward_folder, as_if_large, monkeypatch
 ):
-    monkeypatch.setattr(recommendations, "_RANKS_PER_TASK", 4)
+    monkeypatch.setattr(recommendations, "_PAGE_LENGTH", 4)
     earlier = products_per_customer(awkward_folder, "AND sold_at < '2024-10-01'")
     assortment = set().union(*earlier.values())
     offered = defaultdict(dict)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tillhouse.catalog import QUERIES
+from tillhouse.operators.near_text import join_within_one_edit
 from tillhouse.plans import facts, reports
 from tillhouse.plans.warehouse_load import load_warehouse
 from tillhouse.sources.extracts import read_extracts
@@ -60,6 +61,11 @@ def test_no_forced_broadcast_and_no_python(spark, sample_folder, as_if_large, pl
     assert not re.search("Broadcast|CartesianProduct|Python|SinglePartition", plan)
 
 
+def test_the_keys_of_a_text_are_never_broadcast(table, plan_of):
+    names = table("customers", {}).select("customer_name")
+    assert "Broadcast" not in plan_of(join_within_one_edit(names, names, "customer_name"))
+
+
 def test_a_month_receives_only_the_best_customers_of_each_task(spark, sample_folder, plan_of):
     plan = plan_of(QUERIES["top_customers_per_month"](spark, sample_folder))
     assert "row_number(), 10, Partial" in plan

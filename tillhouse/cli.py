@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def open_source(spark: SparkSession, place: str) -> Mapping[str, DataFrame]:
     """The operational tables at `place`, which is any kind of SOURCE.
 
-    A settings file has a `url`, connection `properties`, and `tables`, which gives for each table
-    to be read the arguments of `Database.read_table`.
+    A settings file has the arguments of `Database`, and `tables`, which gives for each table to be
+    read the arguments of `Database.read_table`.
     """
     if place.endswith(".json"):
         settings = json.loads(Path(place).read_text())
@@ -243,7 +243,7 @@ def _calendar(options: Namespace, source: Mapping[str, DataFrame]) -> Calendar:
 
 
 def _database(spark: SparkSession, settings: Mapping) -> Database:
-    return Database(spark, settings["url"], settings.get("properties", {}))
+    return Database(spark, **{name: settings[name] for name in settings if name != "tables"})
 
 
 def _sale_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ work grows with the purchases alone.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
@@ -17,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 
 _PAIR = ["customer_id", "product_id"]
 _LIST = ["fallback", "taste"]
-_RANKS_PER_TASK = 10_000
+_PAGE_LENGTH = 32
 
 
 def recommend(sales: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
@@ -28,31 +28,14 @@ def recommend(sales: DataFrame, count: int = 10, passes: int = 1) -> DataFrame:
     """
     owned = materialize(sales.where(F.col("quantity") > 0).groupBy(*_PAIR).count())
     tastes = taste_groups(owned, passes)
-    lists = F.array(
-        F.struct(F.lit(False).alias("fallback"), F.col("taste")),
-        F.struct(F.lit(True).alias("fallback"), F.lit(0).cast("bigint").alias("taste")),
-    )
-    buyers = (
-        lookup(owned, tastes, "customer_id", "inner")
-        .select(F.inline(lists), "product_id")
-        .groupBy(*_LIST, "product_id")
-        .agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
-    )
-    ranked = running_sums(buyers, _LIST, [F.desc("buyers"), "product_id"], ["products"])
-    rank = F.col("products_so_far").alias("rank")
-    ranking = materialize(ranked.select(*_LIST, rank, "product_id"))
-
     # Whoever owns n products finds `count` others among the first n + `count` of a list.
-    reach = F.col("owned") + count
-    end = F.least(reach, F.col("start") + _RANKS_PER_TASK - 1)
-    slots = (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), reach, F.lit(_RANKS_PER_TASK))))
-        .repartition("customer_id", "start")
-        .withColumn("rank", F.explode(F.sequence("start", end)))
-        .select("customer_id", F.inline(lists), "rank")
-    )
+    wanted = tastes.select(
+        "customer_id", F.inline(_lists()), (F.col("owned") + count).alias("reach")
+    ).withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("reach"))))
     offers = (
-        lookup(slots, ranking, [*_LIST, "rank"], "inner")
+        lookup(wanted, _ranked_pages(owned, tastes), [*_LIST, "page"], "inner")
+        .select("customer_id", "fallback", "reach", F.inline("entries"))
+        .where(F.col("rank") <= F.col("reach"))
         .groupBy(*_PAIR)
         .agg(
             F.min(F.when(~F.col("fallback"), F.col("rank"))).alias("rank_in_group"),
@@ -90,6 +73,34 @@ def taste_groups(owned: DataFrame, passes: int) -> DataFrame:
     return tastes
 
 
+def _lists() -> Column:
+    """The two lists that a customer counts for and is served from: their group's and everyone's."""
+    return F.array(
+        F.struct(F.lit(False).alias("fallback"), F.col("taste")),
+        F.struct(F.lit(True).alias("fallback"), F.lit(0).cast("bigint").alias("taste")),
+    )
+
+
+def _page_of(rank: str) -> Column:
+    return F.floor(F.col(rank) / _PAGE_LENGTH)
+
+
+def _ranked_pages(owned: DataFrame, tastes: DataFrame) -> DataFrame:
+    """All products of each list, ranked by buyers and cut into pages of (rank, product) entries."""
+    buyers = (
+        lookup(owned, tastes, "customer_id", "inner")
+        .select(F.inline(_lists()), "product_id")
+        .groupBy(*_LIST, "product_id")
+        .agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
+    )
+    return materialize(
+        running_sums(buyers, _LIST, [F.desc("buyers"), "product_id"], ["products"])
+        .withColumnRenamed("products_so_far", "rank")
+        .groupBy(*_LIST, _page_of("rank").alias("page"))
+        .agg(F.collect_list(F.struct("rank", "product_id")).alias("entries"))
+    )
+
+
 def _adopt(owned: DataFrame, labels: DataFrame, giver: str, taker: str, pairs: int) -> DataFrame:
     """Give each `taker` the taste that its `giver`s hold most in excess of chance."""
     shares = labels.groupBy("taste").agg((F.sum("owned") / pairs).alias("share"))

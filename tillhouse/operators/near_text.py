@@ -14,35 +14,27 @@ from pyspark.sql import functions as F
 def join_within_one_edit(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
     """Pair rows whose `text` differs by at most one inserted, deleted or replaced code point.
 
-    On each side the texts must be distinct and not empty. The result has the left text, the other
-    columns of both sides, and `edits`, 0 or 1. The left side should be the smaller one.
+    On each side the texts must be distinct and not empty, and on the right so must the other
+    columns. The result has the left text, the other columns of both sides, and `edits`, 0 or 1. The
+    left side should be the smaller one.
     """
+    others = [column for column in right.columns if column != text]
     whole, at = F.col(text), F.col("_at")
     rest = _without(whole, at)
-    indexed = right.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole)))).select(
-        *[column for column in right.columns if column != text],
-        _key(at, rest).alias("_key"),
-        F.substring(whole, at, 1).alias("_deleted"),
-    )
+    indexed = right.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole))))
+    indexed = indexed.select(*others, _key(at, rest).alias("_key"))
 
-    inside = at.between(1, F.length(whole))
-    keys = F.array(
-        F.when(at <= F.length(whole), _key(F.lit(0), rest)),
-        F.when(inside, _key(at, rest)),
-        F.when(at > 0, _key(at, whole)),
-    )
-    probes = (
-        left.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole) + 1)))
-        .select("*", F.posexplode(keys).alias("_edit", "_key"))
-        .where(F.isnotnull("_key"))
-    )
-    replaced_by_itself = (F.col("_edit") == 1) & (F.substring(whole, at, 1) == F.col("_deleted"))
+    same_or_shorter = F.when(at <= F.length(whole), _key(F.lit(0), rest))
+    replaced = F.when(at.between(1, F.length(whole)), _key(at, rest))
+    longer = F.when(at > 0, _key(at, whole))
+    probes = left.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole) + 1)))
+    probes = probes.withColumn("_key", F.explode(F.array(same_or_shorter, replaced, longer)))
+
+    # Spark's size estimates ignore how many keys a text gives, and could lead it to broadcast them.
     return (
-        probes.join(indexed, "_key")
-        .where(~replaced_by_itself)
-        .withColumn("edits", (at > 0).cast("int"))
-        .drop("_key", "_at", "_edit", "_deleted")
-        .distinct()
+        probes.join(indexed.hint("merge"), "_key")
+        .groupBy(*left.columns, *others)
+        .agg(F.min(at > 0).cast("int").alias("edits"))
     )
 
 

@@ -234,6 +234,6 @@ def database_append(spark: SparkSession, folder: str) -> DataFrame:
     spec = TableSpec("fact_totals", tuple(field for field in FACT.fields if field.name in used))
     database = Database.embedded(spark)
     database.create_tables([spec])
-    database.append(facts.product_grain(sales, products).select(*spec.columns), spec.name)
-    database.append(facts.employee_store_grain(sales, employees).select(*spec.columns), spec.name)
+    database.append(facts.product_grain(sales, products), spec)
+    database.append(facts.employee_store_grain(sales, employees), spec)
     return database.read_table(spec)

@@ -20,7 +20,7 @@ def transfer(
     """Hand the rows of `source` to `sink`, unchanged or as `hook` turns them into rows of `schema`.
 
     A sink is whatever stores a DataFrame, such as `partial(target.store, "name")` or
-    `partial(database.append, table="name")`. The hook runs in Python on the executors; what column
+    `partial(database.append, spec=spec)`. The hook runs in Python on the executors; what column
     expressions can say is faster as a `select` on the source.
     """
     return sink(source if hook is None else map_rows(source, hook, schema))
