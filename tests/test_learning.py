@@ -118,6 +118,17 @@ def test_forecast_is_finite_for_short_and_for_ended_histories(table):
     assert forecast.forecast_lines.between(0, 2).all()
 
 
+def test_fixed_prices_give_no_elasticity_however_the_lines_are_split(table):
+    products = table("products", *[{"product_id": n, "category_id": n} for n in range(1, 30)])
+    lines = [
+        {"product_id": product, "unit_price": f"{product}.37", "quantity": 1 + line % 7}
+        for product in range(1, 30)
+        for line in range(40 + product)
+    ]
+    result = demand.price_elasticity(table("retail_sales", *lines).repartition(5), products)
+    assert bag(result.select("elasticity")) == {(None,): 29}
+
+
 def test_offers_are_bought_more_often_than_the_most_popular_products(spark, sample_folder):
     offers = queries.product_recommendations(spark, sample_folder).collect()
     earlier = products_per_customer(sample_folder, "AND sold_at < '2024-10-01'")

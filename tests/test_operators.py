@@ -193,15 +193,25 @@ def test_connected_components(spark, parents):
     assert bag(found) == Counter((n, min(group)) for n, group in members.items() if n > min(group))
 
 
-def test_one_edit_join_finds_exactly_the_near_texts(spark):
+@pytest.mark.parametrize("most_gaps", [3, near_text.MOST_GAPS])
+def test_one_edit_join_finds_exactly_the_near_texts(spark, most_gaps):
     texts = ["".join(word) for size in range(1, 5) for word in product("a1:😀", repeat=size)]
     left = inline_table(spark, "text string", [(text,) for text in texts[::3]])
     right = inline_table(spark, "text string, other string", [(t, t) for t in texts[::2]])
     pairs = [(one, other, edit_distance(one, other)) for one in texts[::3] for other in texts[::2]]
-    found = near_text.join_within_one_edit(left, right, "text")
+    found = near_text.join_within_one_edit(left, right, "text", most_gaps)
     assert bag(found) == Counter(pair for pair in pairs if pair[2] <= 1)
 
 
+def test_very_long_texts_are_compared_to_their_end(spark):
+    long = "".join(random.Random(5).choices("abc", k=100_000))
+    others = [long, long + "x", long[:70_001] + long[70_002:], long[:-1] + "x", long[:-2] + "xx"]
+    left = inline_table(spark, "text string", [(long,)])
+    right = inline_table(spark, "other bigint, text string", enumerate(others))
+    found = near_text.join_within_one_edit(left, right, "text")
+    assert sorted(bag(found.select("other", "edits"))) == [(0, 0), (1, 1), (2, 1), (3, 1)]
+
+
 @pytest.fixture
 def baskets() -> list[list[int]]:
     draw = random.Random(3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import bag, files_under
 from tillhouse.sources import scratch
-from tillhouse.sources.target import PublishConflict
+from tillhouse.sources.target import PublishConflict, Target
 
 
 def test_readers_see_nothing_of_a_draft_and_keep_their_version(spark, target):
@@ -67,6 +67,11 @@ def test_a_published_draft_cannot_be_discarded(spark, target):
         draft.discard()
 
 
+def test_a_target_is_no_pattern(spark, tmp_path):
+    with pytest.raises(ValueError):
+        Target(spark, str(tmp_path / "load[1]"))
+
+
 def test_rows_of_another_shape_cannot_be_appended(spark, target):
     target.store("numbers", spark.range(1))
     with pytest.raises(ValueError):

@@ -75,13 +75,12 @@ def location_rollup(
     located = stores.select("store_id", "address_id")
     located = lookup(located, addresses.select("address_id", *city), "address_id", "inner")
     located = lookup(located, cities, city, "left_semi").drop("address_id")
-    staff = employees.select("employee_id", "store_id")
-    workplaces = materialize(lookup(staff, located, "store_id", "inner"))
+    staff = materialize(lookup(workplaces(employees), located, "store_id", "inner"))
     served = sales.groupBy("employee_id", "customer_id").agg(
         F.count("*").alias("visits"), exact_amount()
     )
     return rollup_levels(
-        lookup(served, workplaces, "employee_id", "inner", skewed_like=sales),
+        lookup(served, staff, "employee_id", "inner", skewed_like=sales),
         {"state": "state_code", "city": "city_id", "store": "store_id"},
         F.sum("visits").alias("visits"),
         F.count_distinct("customer_id").alias("customer_count"),

@@ -14,6 +14,8 @@ _YEAR = 364
 _LEVEL_DAYS = 56
 # A category's own pattern counts for half once it rests on this many lines.
 _PRIOR_LINES = 2000
+# The same for the chain's change a year before, against no change at all.
+_CHAIN_PRIOR_LINES = 500
 
 
 def demand_forecast(
@@ -49,7 +51,7 @@ def demand_forecast(
 
     forecast = (
         own["level"]
-        * season(own, season(chain, 1.0, days), _PRIOR_LINES)
+        * season(own, season(chain, 1.0, _CHAIN_PRIOR_LINES), _PRIOR_LINES)
         * weekday_share(own, weekday_share(chain, 1 / 7, 7), _PRIOR_LINES)
         * 7
     )
@@ -68,13 +70,15 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     The slope is null if no product of the category was sold at two prices.
     """
     price, units = F.log("unit_price"), F.log("quantity")
+    # Merging moments across tasks leaves floating-point dust where the true variation is zero.
+    varies = F.min("unit_price") < F.max("unit_price")
     per_product = (
         sales.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("lines"),
-            F.regr_sxy(units, price).alias("covariation"),
-            F.regr_sxx(units, price).alias("variation"),
+            F.when(varies, F.regr_sxy(units, price)).alias("covariation"),
+            F.when(varies, F.regr_sxx(units, price)).alias("variation"),
         )
     )
     return (

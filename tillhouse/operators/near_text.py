@@ -1,47 +1,52 @@
-"""Joining texts that are at most one edit apart, exactly and without comparing pairs.
+"""Joining texts that are at most one edit apart, exactly and without comparing all pairs.
 
-Two texts are one replacement apart if deleting the same position from both leaves the same rest,
-and one insertion apart if deleting a position from one leaves the other. So an equi-join on
-(position, rest) finds every match and nothing else. Unlike blocking on prefixes or n-grams, it
-has no crowded keys: distinct texts that share a key differ in one given character only. A text
-of n characters has about n keys of that length, which suits names rather than documents.
+A single edit leaves everything before and after it unchanged. So each text is keyed once per gap,
+by what remains when the gap is cut out, and near texts are sure to share a key. Unlike blocking on
+first letters or n-grams, this has no crowded keys: texts that share one agree outside the gap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A gap is one character. Long texts get wider gaps instead of more, so their cost stays linear.
+MOST_GAPS = 64
 
-def join_within_one_edit(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
+
+def join_within_one_edit(
+    left: DataFrame, right: DataFrame, text: str, most_gaps: int = MOST_GAPS
+) -> DataFrame:
     """Pair rows whose `text` differs by at most one inserted, deleted or replaced code point.
 
-    On each side the texts must be distinct and not empty, and on the right so must the other
-    columns. The result has the left text, the other columns of both sides, and `edits`, 0 or 1. The
-    left side should be the smaller one.
+    On each side the texts must be distinct and not empty. The result has the left text, the other
+    columns of both sides, and `edits`, 0 or 1. The left side should be the smaller one.
     """
-    others = [column for column in right.columns if column != text]
-    whole, at = F.col(text), F.col("_at")
-    rest = _without(whole, at)
-    indexed = right.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole))))
-    indexed = indexed.select(*others, _key(at, rest).alias("_key"))
-
-    same_or_shorter = F.when(at <= F.length(whole), _key(F.lit(0), rest))
-    replaced = F.when(at.between(1, F.length(whole)), _key(at, rest))
-    longer = F.when(at > 0, _key(at, whole))
-    probes = left.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(whole) + 1)))
-    probes = probes.withColumn("_key", F.explode(F.array(same_or_shorter, replaced, longer)))
-
+    probes = _cut_gaps(left, text, [-1, 0, 1], most_gaps)
+    indexed = _cut_gaps(right, text, [0], most_gaps).drop(text).withColumnRenamed("_cut", "_other")
+    cut, other = F.col("_cut"), F.col("_other")
     # Spark's size estimates ignore how many keys a text gives, and could lead it to broadcast them.
     return (
         probes.join(indexed.hint("merge"), "_key")
-        .groupBy(*left.columns, *others)
-        .agg(F.min(at > 0).cast("int").alias("edits"))
+        .withColumn("edits", F.when(cut == other, 0).otherwise(F.levenshtein(cut, other)))
+        .where(F.col("edits") <= 1)
+        .drop("_key", "_cut", "_other")
+        .distinct()
     )
 
 
-def _without(text: Column, position: Column) -> Column:
-    """The text without its character at `position`, counted from 1; the whole text for 0."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-
+def _cut_gaps(rows: DataFrame, text: str, length_changes: list[int], most_gaps: int) -> DataFrame:
+    """Repeat each row for every gap that a text of its length plus one of the changes would have.
 
-def _key(position: Column, rest: Column) -> Column:
-    return F.concat_ws(":", position, rest)
+    `_key` holds what lies outside the gap, and `_cut` what lies inside.
+    """
+    length, gap = F.col("_length"), F.col("_gap")
+    gaps = F.least(length, F.lit(most_gaps))
+    before, after = F.floor(gap * length / gaps), length - F.floor((gap + 1) * length / gaps)
+    key = F.concat_ws(":", F.concat(F.left(text, before), F.right(text, after)), length, gap)
+    cut = F.substr(text, before + 1, F.length(text) - before - after)
+    lengths = F.array(*[F.length(text).cast("bigint") + change for change in length_changes])
+    return (
+        rows.withColumn("_length", F.explode(lengths))
+        .where(length > 0)
+        .withColumn("_gap", F.explode(F.sequence(F.lit(0), gaps - 1)))
+        .select(*rows.columns, key.alias("_key"), cut.alias("_cut"))
+    )

@@ -196,6 +196,8 @@ class Target:
     """A folder that a job publishes its tables to. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(str(path)) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {path} as a pattern, not as one folder")
         self.spark = spark
         self.folder = Folder(spark, path)
 
