@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,12 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node itself gets no row, and neither does a node without links.
     """
     high, low = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = materialize(links.select(high, low).where(F.col("high") != F.col("low")).distinct())
-    while True:
-        stepped = materialize(_small_star(_large_star(edges), edges))
-        edges = stepped.select("high", "low")
-        if stepped.where("moved").isEmpty():
-            return edges.toDF("node", "component")
+    distinct_links = links.select(high, low).where(F.col("high") != F.col("low")).distinct()
+    with Workspace(links.sparkSession) as workspace:
+        latest = workspace.store(distinct_links)
+        while True:
+            edges = latest.select("high", "low")
+            earlier, latest = latest, workspace.store(_small_star(_large_star(edges), edges))
+            workspace.release(earlier)
+            if latest.where("moved").isEmpty():
+                return workspace.keep(latest.select("high", "low").toDF("node", "component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillhouse.session import is_single_process
 from tillhouse.sources.files import Folder
 from tillhouse.sources.target import Target
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may do without."""
@@ -50,13 +53,61 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed after the block, as a long-lived job needs."""
-    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    with Workspace(rows.sparkSession) as workspace:
+        yield workspace.store(rows)
+
+
+class Workspace:
+    """The working tables of a job with many passes, which holds on to only what it still needs.
+
+    Storing a table frees the shuffle files that led to it. A table is removed when it is released,
+    or else at the end of the `with` block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._held: dict[int, tuple[DataFrame, Folder]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.release(*[table for table, _ in self._held.values()])
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Write the rows with the given Parquet options, and read them from there."""
+        folder = Folder(self._spark, shared_folder(self._spark))
+        try:
+            with freeing_shuffles(self._spark):
+                table = _stored(rows, folder / folder.fresh_name("tillhouse-"), **options)
+        except BaseException:
+            folder.remove_fresh()
+            raise
+        self._held[id(table)] = table, folder
+        return table
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result, which outlasts the workspace."""
+        with freeing_shuffles(self._spark):
+            return materialize(rows)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned."""
+        for table in tables:
+            self._held.pop(id(table))[1].remove_fresh()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Drop the shuffle files of each action in the block when it ends, not at some later GC."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield _stored(rows, folder / folder.fresh_name("tillhouse-"))
+        yield
     finally:
-        folder.remove_fresh()
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
