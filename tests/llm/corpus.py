@@ -54,3 +54,16 @@ def frame(spark: SparkSession, docs: list[Doc]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extra = [F.lit(name).alias(name) for name in CLASHING_NAMES if name not in rows.columns]
     return rows.select("*", *extra)
+
+
+def labelled_docs(count: int, seed: int = 0) -> tuple[list[Doc], list[tuple[int, int]]]:
+    """Texts of several sentences with their labels; every fourth has a mock insult in one."""
+    rng = random.Random(seed)
+    docs = []
+    for doc_id in range(count):
+        sentences = [prose(rng, rng.randint(3, 15)).split() for _ in range(rng.randint(1, 8))]
+        if doc_id % 4 == 0:
+            insult = rng.choice(["nitwit", "blockhead", "numbskull", "dimwit"])
+            rng.choice(sentences).insert(rng.randrange(3), insult)
+        docs.append((doc_id, " ".join(" ".join(words).capitalize() + "." for words in sentences)))
+    return docs, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(count)]

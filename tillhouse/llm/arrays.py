@@ -117,9 +117,13 @@ class Words:
         """Each word's place in its own text, from 0."""
         return np.arange(len(self.owners)) - self.firsts[self.owners]
 
+    def sizes(self) -> np.ndarray:
+        """Each word's length in bytes."""
+        return np.diff(self._offsets) - 1
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        starts, sizes = self._offsets[:-1], np.diff(self._offsets) - 1
+        starts, sizes = self._offsets[:-1], self.sizes()
         eights = eight_bytes_at(self._data)
         front = eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         back = eights[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 8)]
@@ -140,3 +144,7 @@ class Words:
         taken = texts_of(self._data, self._offsets).take(ranges(starts, sizes))
         data, offsets = bytes_of(taken)
         return texts_of(data, offsets[offsets_of(sizes)])
+
+    def cut_at(self, starts: np.ndarray) -> pa.Array:
+        """Like `phrases`, for runs that each end where the next one starts."""
+        return texts_of(self._data, self._offsets[np.append(starts, len(self.owners))])

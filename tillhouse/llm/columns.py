@@ -15,3 +15,13 @@ def without(columns: Iterable[str], replaced: Iterable[str]) -> list[str]:
     """The columns that remain beside new ones. Like Spark, this ignores case."""
     taken = {name.lower() for name in replaced}
     return [name for name in columns if name.lower() not in taken]
+
+
+def by_position(columns: Iterable[str]) -> dict[str, Column]:
+    """The columns under new names, with which they can be carried beside an operator's own."""
+    return {f"column_{n}": named(name).alias(f"column_{n}") for n, name in enumerate(columns)}
+
+
+def valid_text(column: str) -> Column:
+    """A text with null as empty, and U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

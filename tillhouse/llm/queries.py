@@ -1,12 +1,21 @@
 """Each corpus operator with its production settings, in one call on a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chats import format_chats
 from tillhouse.llm.exact_dedup import VERDICT_COLUMNS, mark_exact_copies
+from tillhouse.llm.html_text import extract_main_text, fit_block_weights
+from tillhouse.llm.jaccard_join import near_duplicate_classes
+from tillhouse.llm.mixing import mix_sources, tempered_blocks
+from tillhouse.llm.pieces import PieceModel, decode, encode_documents
+from tillhouse.llm.search import quantized, top_inner_products
 from tillhouse.llm.shards import text_bytes
 from tillhouse.llm.substring_dedup import remove_repeated_words
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity
+
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +23,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the folder's documents and their labels give, without the held-out ones."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def dropout_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pieces with a tenth of the merges skipped, and whether they decode to it."""
+    model = PieceModel()
+    encoded = encode_documents(read_table(spark, folder, "documents"), model, dropout=0.1)
+    lossless = decode(model, F.col("token_ids")).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", lossless.alias("lossless"))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to the strings of 50 bytes that an earlier one holds."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=50).select(
@@ -34,8 +62,47 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", *VERDICT_COLUMNS, "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class among those whose shingles of five words are at least 75% alike."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out of the training."""
+    score = toxicity_model(spark, folder).score().alias("score")
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that no other one continues, as ChatML with the spans to train on."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as one evenly interleaved stream, in which large sources are toned down."""
+    docs = read_table(spark, folder, "documents")
+    blocks = tempered_blocks(docs)
+    return mix_sources(docs, blocks, slots=sum(blocks.values()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest quantized inner product."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 256).alias("vector")
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to the runs of 13 words that an earlier one holds."""
     return remove_repeated_words(read_table(spark, folder, "documents"), window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without what frames it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_weights(pages))
