@@ -49,8 +49,15 @@ DEFAULTS = {
     "unit_cost": "1",
     "sent_at": "2024-12-01",
     "sold_on": "11/30/2024",
+    "role_id": 1,
+    "role_name": "Clerk",
+    "salary": "1000",
+    "commission_rate": "0.05",
+    "promoted_at": "2020-01-01",
+    "family": "food",
+    "detail": "Plain",
 }
-_COUNTERS = ("sale_id", "purchase_id", "line_no")
+_COUNTERS = ("sale_id", "purchase_id", "line_no", "item_id")
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -140,6 +147,7 @@ def awkward_tables(seed: int = 0) -> Tables:
         {"sale_id": next(sale_ids), "employee_id": 3, "quantity": -3_000_000_000},
     ]
 
+    expiries = ["2025-01-14T23:59:59", "2025-01-15", "2025-02-14T23:59:59", "2025-02-15"]
     head_offices = {1: None, 2: 777, 3: 3, 4: 5, 5: 6, 6: 4, 7: 6, 8: 7, 9: 2, 10: 1}
     return {
         "states": [{"state_code": "AA"}, {"state_code": "BB", "state_name": "Southland"}],
@@ -223,4 +231,28 @@ def awkward_tables(seed: int = 0) -> Tables:
             ],
             k=700,
         ),
+        "suppliers": [
+            {"supplier_id": supplier, "legal_name": pick([*names, None]), "address_id": address}
+            for supplier, address in [(1, 1), (2, 2), (3, 16), (7, None), (8, 3)]
+        ],
+        "roles": [{"role_id": role, "role_name": f"Role {role}"} for role in range(1, 6)],
+        "employee_roles": [
+            {
+                "employee_id": employee,
+                "role_id": role,
+                "commission_rate": pick(["0", "0.05", "0.13"]),
+                "promoted_at": pick([*moments[10:20], *moments[::9]]),
+            }
+            for employee in range(1, 33)
+            for role in draw.sample(range(1, 7), (employee + 4) % 6)
+        ],
+        "product_items": [
+            {
+                "product_id": skewed(1, range(3, 19)),
+                "family": pick(["food", "food", "food", "Food", "apparel"]),
+                "list_price": pick([None, None, "0", "1.01", "3.02", "20"]),
+                "expires_at": pick([None, "2099-12-31", *expiries]),
+            }
+            for _ in range(60)
+        ],
     }

@@ -5,12 +5,13 @@ import json
 import pytest
 
 from tests import made_up
-from tests.comparison import bag
+from tests.comparison import bag, files_under
 from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
 from tillhouse.model.operational import OPERATIONAL_TABLES
 from tillhouse.model.warehouse import WAREHOUSE_TABLES
 from tillhouse.plans.incremental import merged_fact
+from tillhouse.plans.role_history import ROLE_HISTORY
 from tillhouse.plans.warehouse_load import SOURCE_TABLES
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import Extracts
@@ -74,12 +75,45 @@ def test_a_refused_load_names_the_rules_and_fails(spark, tmp_path, capsys):
     assert "product_category (1)" in capsys.readouterr().err
 
 
-def test_a_batch_is_merged_once(extracts, target):
+def test_a_mistyped_source_is_refused(extracts, tmp_path):
+    operational = str(tmp_path / "operational")
+    run("refresh-source", extracts, operational)
+    before = files_under(operational)
+    assert main(["refresh-source", f"{extracts}-typo", operational, "--empty-absent"]) == 1
+    assert files_under(operational) == before
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["start-warehouse"], "fact_sales JOIN dim_date USING (date_key) WHERE grain = 'store_day'"),
+        (["stream", "--table", "store-day-visits"], "store_day_visits"),
+        (["stream", "--table", "product-totals"], "product_totals"),
+        (["stream", "--table", "last-purchases"], "last_purchases"),
+        (["stream", "--table", "customer-spells"], "customer_spells"),
+    ],
+)
+def test_sql_reads_a_merged_table_under_its_own_name(extracts, target, capsys, command, table):
+    run(*command, extracts, target.folder.path)
+    run("sql", target.folder.path, f"SELECT count(*) || ' found' FROM {table}")
+    assert "|1 found" in capsys.readouterr().out
+
+
+def test_promotions_are_merged_into_a_history(extracts, target):
+    batch = f"{extracts}/employee_roles.parquet"
+    run("merge-roles", batch, extracts, target.folder.path, "--batch-id", "first")
+    assert ROLE_HISTORY.read(target.published()).first().role_name == "Clerk"
+
+
+def test_a_batch_is_merged_once(spark, extracts, target, tmp_path):
     batch, path = f"{extracts}/retail_sales.parquet", target.folder.path
     run("start-fact", extracts, path)
     for _ in range(2):
         run("merge-sales", batch, extracts, path, "--batch-id", "monday")
     assert merged_fact(target.published()).where("grain = 'product'").first().quantity == 2
+    run("changes", path, tmp_path / "changes", "--old", 1)
+    changes = Target(spark, tmp_path / "changes").published()["fact_changes"]
+    assert bag(changes.select("change")) == {("update",): 5}
 
 
 def test_a_reloaded_month_leaves_an_unused_folder(extracts, target, capsys):
@@ -95,6 +129,7 @@ def test_a_reloaded_month_leaves_an_unused_folder(extracts, target, capsys):
     ("command", "table"),
     [
         (["load-feed"], "sales"),
+        (["load-purchases"], "fact_purchases"),
         (["upsert-customers"], "customers"),
         (["stream", "--table", "feed"], "sales"),
         (["stream", "--table", "product-totals"], "product_totals_settled"),

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.comparison import bag
 from tillhouse.model.operational import OPERATIONAL_TABLES
@@ -40,6 +41,14 @@ def test_rows_come_back_unchanged_in_any_ranges(spark, awkward_folder, database,
         assert bag(read) == bag(rows)
 
 
+def test_ranges_hold_equal_shares_however_the_keys_are_spread(table, database):
+    spec, keys = OPERATIONAL_TABLES["customers"], [*range(2000), 10**12, 2**63 - 1, -(2**62)]
+    database.create_tables([spec])
+    database.append(table("customers", *[{"customer_id": key} for key in keys]), spec)
+    per_range = bag(database.read_table(spec, ranges=8).select(F.spark_partition_id()))
+    assert per_range.total() == len(keys) and max(per_range.values()) < 1.3 * len(keys) / 8
+
+
 def test_a_table_under_other_names_and_types_is_read_as_declared(spark, database):
     theirs = TableSpec("groups", (text("LABEL"), decimal("CODE", 10, 0)))
     database.create_tables([theirs])

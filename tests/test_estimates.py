@@ -69,3 +69,13 @@ def test_line_value_quantiles(spark, folder):
         for share, estimate in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
             assert bisect_left(values, estimate) <= (share + 0.002) * len(values) + 1
             assert bisect_right(values, estimate) >= (share - 0.002) * len(values) - 1
+
+
+def test_a_quantile_too_long_for_a_double_is_still_a_value_of_its_group(table):
+    lines = [{"quantity": 7891234567 + step, "unit_price": "1234.5679"} for step in [-1, 1] + [0] * 998]
+    sales = table("retail_sales", *lines, {"sold_at": "2023-01-01"})
+    result = estimates.line_value_quantiles(sales, table("products", {})).orderBy("year").collect()
+    assert [(row.line_count, str(row.p50), str(row.p99)) for row in result] == [
+        (1, "1.0000", "1.0000"),
+        (1000, "9742264887788.5993", "9742264887788.5993"),
+    ]

@@ -65,7 +65,7 @@ def test_a_total_too_large_is_an_error_in_any_mode(spark, setting, ansi):
 def test_only_days_in_the_calendar_have_a_key(assert_maps):
     inside = {date(2023, 1, 1): 20230101, date(2024, 12, 31): 20241231}
     outside = dict.fromkeys([date(2022, 12, 31), date(2025, 1, 1)])
-    assert_maps(dates.DEFAULT_CALENDAR.key, inside | outside, "date")
+    assert_maps(dates.REPORTING_YEARS.key, inside | outside, "date")
 
 
 def test_days_count_until_today_by_default(spark):

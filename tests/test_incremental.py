@@ -8,22 +8,50 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, bag
 from tillhouse.expected import expected_sql
-from tillhouse.operators.merge import MergedTable
-from tillhouse.plans import history, incremental
+from tillhouse.functions.dates import REPORTING_YEARS
+from tillhouse.operators.merge import MergedTable, current_tables
+from tillhouse.plans import history, incremental, reports
+from tillhouse.plans.warehouse_load import build_warehouse, load_warehouse
 from tillhouse.sources.extracts import read_extracts
+from tillhouse.sources.target import Target
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_merged_batches_give_the_fact_of_all_lines(spark, awkward_folder, target):
     sales, *parents = read_extracts(spark, awkward_folder, "retail_sales", "products", "employees")
     batches = [sales.where(F.pmod(F.xxhash64("sale_id"), F.lit(4)) == n) for n in range(4)]
-    incremental.start_fact(batches[0], *parents, target)
+    incremental.start_fact(batches[0], *parents, target, REPORTING_YEARS)
     for number in (1, 2, 2, 3, 1):
         merged = incremental.merge_sales(batches[number], f"batch {number}", *parents, target)
     assert merged.version == 4
     assert_matches_sql(incremental.merged_fact(merged), expected_sql("fact_sales"), awkward_folder)
 
 
+def test_reports_after_merging_across_new_year_equal_a_full_load(spark, source, target, tmp_path):
+    earlier = [{"sold_at": "2024-12-31"}, {"customer_id": 2}]
+    later = [{"sold_at": "2025-01-02"}, {"sold_at": "2023-05-01", "customer_id": 3}]
+    tables = source(retail_sales=later)
+    incremental.start_warehouse(source(retail_sales=earlier), target)
+    batch, *parents = (tables[name] for name in ("retail_sales", "products", "employees"))
+    merged = incremental.merge_sales(batch, "new year", *parents, target)
+    assert merged["dim_date"].count() == 365 + 366 + 365
+
+    as_of = date(2025, 1, 15)
+    stored = reports.publish_reports(target, Target(spark, str(tmp_path / "reports")), as_of)
+    rebuilt = reports.all_reports(build_warehouse(spark, source(retail_sales=earlier + later)), as_of)
+    assert all(bag(stored[name]) == bag(rows) for name, rows in rebuilt.items())
+    assert stored["report_last_purchase"].count() == 3
+
+
+def test_starting_a_fact_keeps_the_dimensions_of_a_warehouse(source, target):
+    loaded = load_warehouse(source(), target, apply_rules=False)
+    tables = source(retail_sales=[{"quantity": 5}])
+    inputs = [tables[name] for name in ("retail_sales", "products", "employees")]
+    current = current_tables(incremental.start_fact(*inputs, target))
+    assert {name: current[name].schema for name in current} == {n: loaded[n].schema for n in loaded}
+    assert current["fact_sales"].where("grain = 'product'").first().quantity == 5
+
+
 def test_a_failed_merge_changes_nothing(table, target):
     parents = table("products", {}), table("employees", {})
     incremental.start_fact(table("retail_sales", {}), *parents, target)

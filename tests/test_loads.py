@@ -99,6 +99,13 @@ def test_a_strict_load_publishes_sound_data_and_leaves_no_trace_of_bad_data(sour
     assert files_under(target.folder.path) == before
 
 
+def test_by_default_every_sale_has_a_date_key(source, target):
+    tables = source(retail_sales=[{"sold_at": "2019-12-31"}, {"sold_at": "2025-06-01"}])
+    answers = reports.all_reports(load_warehouse(tables, target))
+    assert answers["report_last_purchase"].first().last_purchase_date == date(2025, 6, 1)
+    assert answers["report_store_visits"].dropna().count() == 2
+
+
 def test_reports_replace_the_earlier_ones(spark, source, target, tmp_path):
     output = Target(spark, str(tmp_path / "reports"))
     load_warehouse(source(), target, apply_rules=False)
@@ -131,6 +138,15 @@ def test_a_refresh_refuses_repeated_keys_and_missing_values(table, target):
     assert files_under(target.folder.path) == before
 
 
+def test_a_refresh_empties_a_table_without_an_extract_only_on_request(table, target):
+    refresh_source({"states": table("states", {})}, target)
+    others = {"categories": table("categories", {})}
+    with pytest.raises(RefusedExtracts, match="states: rows without an extract"):
+        refresh_source(others, target)
+    assert target.published()["states"].count() == 1
+    assert refresh_source(others, target, empty_absent=True)["states"].isEmpty()
+
+
 def test_every_feed_line_is_loaded_or_kept_as_sent(spark, awkward_folder, target):
     names = ("sale_feed", "customers", "products", "employees")
     feed, *parents = read_extracts(spark, awkward_folder, *names)

@@ -34,7 +34,6 @@ def test_each_grain_reads_only_the_columns_it_needs(spark, sample_folder, plan_o
         {"employee_id", "quantity", "unit_price"},
         {"employee_id", "sold_at"},
         {"customer_id", "sold_at", "quantity", "unit_price"},
-        {"customer_id", "sold_at"},
     ]
 
 

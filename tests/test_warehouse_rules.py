@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests import made_up
 from tests.comparison import bag
-from tillhouse.functions.dates import Calendar
+from tillhouse.functions.dates import REPORTING_YEARS, Calendar
 from tillhouse.plans import dimensions, facts, reports
 from tillhouse.plans.warehouse_load import build_warehouse
 from tillhouse.quality import checks
@@ -88,7 +88,7 @@ def test_tied_last_lines_all_stay_and_elapsed_days_ignore_the_time(report):
 
 def test_the_grain_keeps_undated_rows_out_of_other_reports(spark, source):
     tables = source(retail_sales=[{}, {"sold_at": "2025-06-01"}])
-    warehouse = dict(build_warehouse(spark, tables))
+    warehouse = dict(build_warehouse(spark, tables, REPORTING_YEARS))
     inputs = [tables[name] for name in ("retail_sales", "products", "employees")]
 
     def sizes(fact) -> list[int]:
@@ -96,8 +96,8 @@ def test_the_grain_keeps_undated_rows_out_of_other_reports(spark, source):
         names = ("customer_totals", "employee_sales", "last_purchase")
         return [answers[f"report_{name}"].count() for name in names]
 
-    assert sizes(facts.fact_sales(*inputs)) == [1, 1, 0]
-    assert sizes(facts.fact_sales_untagged(*inputs)) == [2, 2, 0]
+    assert sizes(facts.fact_sales(*inputs, REPORTING_YEARS)) == [1, 1, 0]
+    assert sizes(facts.fact_sales_untagged(*inputs, REPORTING_YEARS)) == [2, 2, 0]
 
 
 def test_an_amount_overflows_the_narrow_type_after_it_is_rounded(table):

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, days_since, month_number, month_of
+from tillhouse.functions.dates import day_of, days_since, month_number, month_of, period_of
 from tillhouse.functions.money import exact_amount, ratio, to_cents, with_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_quantiles, top_per_group
@@ -40,15 +40,54 @@ def top_customers(
 def top_customers_per_month(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each month's `count` customers with the highest spend; ties go to the smaller id."""
     best_first = [F.desc("amount"), "customer_id"]
-    top = top_per_group(_monthly_spend(sales), ["month_start"], best_first, count)
+    top = top_per_group(_spend_per(sales, "month"), ["month_start"], best_first, count)
     return top.select("month_start", "place", "customer_id", "amount")
 
 
-def cumulative_spend(sales: DataFrame) -> DataFrame:
-    """Each customer's spend per month, and up to that month's end. Both are rounded only once."""
-    so_far = F.sum("exact_amount").over(Window.partitionBy("customer_id").orderBy("month_start"))
-    return _monthly_spend(sales).select(
-        "customer_id", "month_start", "amount", to_cents(so_far).alias("cumulative_amount")
+def cumulative_spend(sales: DataFrame, period: str = "month") -> DataFrame:
+    """Each customer's spend per week, month, quarter or year, and up to that period's end.
+
+    Both are rounded only once. The period's first day is in `PERIOD_start`, such as `week_start`.
+    """
+    start = f"{period}_start"
+    so_far = F.sum("exact_amount").over(Window.partitionBy("customer_id").orderBy(start))
+    return _spend_per(sales, period).select(
+        "customer_id", start, "amount", to_cents(so_far).alias("cumulative_amount")
+    )
+
+
+def leaders_by_period(sales: DataFrame, period: str, count: int = 100) -> DataFrame:
+    """The `count` customers who had spent most by the end of each period in which anything sold.
+
+    A customer also competes in the periods after their last purchase. But the best of a period's
+    own buyers set a bar, so a total is carried into that period only if it reaches the bar. The
+    table of periods is broadcast, since no calendar has more than about half a million weeks.
+    """
+    best_first = [F.desc("cumulative_amount"), "customer_id"]
+    spend = cumulative_spend(sales, period).withColumnRenamed(f"{period}_start", "bought_in")
+    next_purchase = F.lead("bought_in").over(Window.partitionBy("customer_id").orderBy("bought_in"))
+    totals = materialize(spend.withColumn("stands_until", F.date_sub(next_purchase, 1)))
+    bars = materialize(
+        top_per_group(totals, ["bought_in"], best_first, count)
+        .groupBy(F.col("bought_in").alias("period_start"))
+        .agg(F.when(F.count("*") == count, F.min("cumulative_amount")).alias("bar"))
+    )
+    last = F.lit(bars.agg(F.max("period_start")).first()[0]).cast("date")
+    step = F.expr("INTERVAL 3 MONTHS" if period == "quarter" else f"INTERVAL 1 {period}")
+    standing = F.sequence("bought_in", F.coalesce("stands_until", last), step)
+    contenders = (
+        totals.withColumn("period_start", F.explode(standing))
+        .join(F.broadcast(bars), "period_start")
+        .where(F.isnull("bar") | (F.col("cumulative_amount") >= F.col("bar")))
+    )
+    amount = F.when(F.col("bought_in") == F.col("period_start"), F.col("amount")).otherwise(0)
+    return top_per_group(contenders, ["period_start"], best_first, count).select(
+        F.lit(period).alias("period"),
+        "period_start",
+        "place",
+        "customer_id",
+        amount.alias("amount"),
+        "cumulative_amount",
     )
 
 
@@ -104,6 +143,6 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_spend(sales: DataFrame) -> DataFrame:
-    month_start = month_of("sold_at").alias("month_start")
-    return with_amount(sales.groupBy("customer_id", month_start).agg(exact_amount()))
+def _spend_per(sales: DataFrame, period: str) -> DataFrame:
+    start = period_of("sold_at", period).alias(f"{period}_start")
+    return with_amount(sales.groupBy("customer_id", start).agg(exact_amount()))

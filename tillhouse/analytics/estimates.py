@@ -1,16 +1,23 @@
 """Answers from sketches of fixed size, for when an exact one is not worth a full shuffle."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import lines_with_category
 from tillhouse.functions.money import EXACT, line_value
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.operators.joins import filter_by_keys
+from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.operators.rollup import rollup_levels
+from tillhouse.sources.scratch import materialize
 
 # 2^14 registers take 16 KB at most and give a standard error of 0.8%.
 _SKETCH_BITS = 14
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
+# Below this a value with four decimals has 15 digits at most, all of which a double keeps.
+_EXACT_IN_A_DOUBLE = 10**11
 
 
 def best_sellers(sales: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
@@ -40,19 +47,24 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def line_value_quantiles(sales: DataFrame, products: DataFrame, error: float = 0.0005) -> DataFrame:
     """The median, 90th and 99th percentile of line values per category and year.
 
-    An estimate's rank is off by at most `error` times the group's lines.
+    An estimate is a value of the group, whose rank is off by at most `error` times its lines. The
+    sketch works in doubles, so a group whose estimates are too large for them is sorted instead.
     """
-    lines = lines_with_category(sales, products, "sold_at", "quantity", "unit_price")
-    value = line_value().cast(EXACT)
-    summary = lines.groupBy("category_id", F.year("sold_at").alias("year")).agg(
-        F.count("*").alias("line_count"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        F.percentile_approx(value, list(_QUANTILES.values()), int(1 / error)).alias("estimates"),
+    keys, shares = ["category_id", "year"], [float(share) for share in _QUANTILES.values()]
+    lines = lines_with_category(sales, products, "sold_at", "quantity", "unit_price").select(
+        "category_id", F.year("sold_at").alias("year"), line_value().cast(EXACT).alias("value")
+    )
+    estimates = F.percentile_approx("value", shares, int(1 / error))
+    summary = materialize(
+        lines.groupBy(*keys).agg(
+            F.count("*").alias("line_count"),
+            *[estimates[position].alias(name) for position, name in enumerate(_QUANTILES)],
+        )
     )
-    # The sketch works in doubles, which can push a very large value just out of range.
-    estimates = [
-        F.greatest("least", F.least("greatest", F.col("estimates")[position])).alias(name)
-        for position, name in enumerate(_QUANTILES)
-    ]
-    return summary.select("category_id", "year", "line_count", *estimates)
+    too_large = F.greatest(*map(F.abs, _QUANTILES)) >= _EXACT_IN_A_DOUBLE
+    blurred = summary.where(too_large).drop(*_QUANTILES)
+    if blurred.isEmpty():
+        return summary
+    their_lines = filter_by_keys(lines, blurred, keys, "left_semi")
+    exact = blurred.join(exact_quantiles(their_lines, keys, "value", _QUANTILES), keys)
+    return summary.where(~too_large).unionByName(exact)

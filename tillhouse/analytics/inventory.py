@@ -1,9 +1,11 @@
 """Sales set against purchases: margin, stock and the cost of goods sold."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, is_midnight, month_of
+from tillhouse.functions.dates import day_of, days_since, is_midnight, month_of
 from tillhouse.functions.money import exact_amount, to_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import as_of_join, running_sums
@@ -76,6 +78,29 @@ def stock_balance(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def stock_near_expiry(
+    items: DataFrame, sales: DataFrame, purchases: DataFrame, as_of: date, days: int = 30
+) -> DataFrame:
+    """The food products in stock on `as_of` with items that have expired or will within `days`.
+
+    Items have no quantity, so the stock is the product's: all bought less all sold by that day.
+    """
+    days_left = -days_since(day_of("expires_at"), as_of)
+    at_risk = (
+        items.where((F.col("family") == "food") & (days_left <= days))
+        .groupBy("product_id")
+        .agg(
+            F.count_if(days_left < 0).alias("expired_items"),
+            F.count_if(days_left >= 0).alias("expiring_items"),
+            F.min(F.when(days_left >= 0, day_of("expires_at"))).alias("next_expiry"),
+        )
+    )
+    bought = purchases.where(day_of("bought_at") <= as_of).select("product_id", "quantity")
+    sold = sales.where(day_of("sold_at") <= as_of).select("product_id", -F.col("quantity"))
+    stock = bought.union(sold).groupBy("product_id").agg(F.sum("quantity").alias("stock_units"))
+    return stock.where(F.col("stock_units") > 0).join(at_risk, "product_id")
+
+
 def fifo_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """The monthly cost of goods sold per product, using up the oldest bought units first.
 

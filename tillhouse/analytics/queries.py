@@ -1,10 +1,15 @@
 """The analyses, each run in one call on a folder of extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, inventory, products, stores
-from tillhouse.functions.dates import CLOSING_DAY
+from tillhouse.analytics import baskets, customers, estimates, inventory, pricing, products, stores
+from tillhouse.analytics.commissions import monthly_commissions
+from tillhouse.functions.dates import CLOSING_DAY, PERIODS, REPORTING_YEARS
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import dimensions, facts
+from tillhouse.session import run_side_by_side
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import scratch_target
 
@@ -25,6 +30,12 @@ def customer_cumulative_spend(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cumulative_spend(*read_extracts(spark, folder, "retail_sales"))
 
 
+def customer_leaders_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers who had spent most by the end of each week, month, quarter and year."""
+    leaders = partial(customers.leaders_by_period, *read_extracts(spark, folder, "retail_sales"))
+    return union_all(*run_side_by_side(spark, leaders, PERIODS))
+
+
 def customer_recency_frequency_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and value, as of the closing day."""
     return customers.recency_frequency_value(Extracts(spark, folder)["retail_sales"], CLOSING_DAY)
@@ -69,7 +80,7 @@ def visits_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def store_moving_visits(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free daily series of lines per store, with trailing weekly and four-week totals."""
     tables = read_extracts(spark, folder, "retail_sales", "employees", "stores")
-    return stores.moving_visits(*tables)
+    return stores.moving_visits(*tables, REPORTING_YEARS)
 
 
 def location_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +120,28 @@ def product_fifo_cost(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.fifo_cost(*read_extracts(spark, folder, "retail_sales", "purchases"))
 
 
+def stock_near_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """The food in stock on the closing day that has lots past or within 30 days of their expiry."""
+    tables = read_extracts(spark, folder, "product_items", "retail_sales", "purchases")
+    return inventory.stock_near_expiry(*tables, CLOSING_DAY)
+
+
+def list_price_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and month, the revenue given up by selling below the list price."""
+    return pricing.discounts(*read_extracts(spark, folder, "retail_sales", "product_items"))
+
+
+def supplier_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What each supplier was paid against the best rival for the same product and month."""
+    return pricing.supplier_comparison(*read_extracts(spark, folder, "purchases", "suppliers"))
+
+
+def employee_commissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's monthly commission, at the rate in force on the day of each sale."""
+    tables = read_extracts(spark, folder, "retail_sales", "employee_roles", "roles")
+    return monthly_commissions(*tables)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of products that are rung up together, with their lift."""
     return baskets.bought_together(*read_extracts(spark, folder, "retail_sales"))

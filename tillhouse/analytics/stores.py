@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, date_parts
+from tillhouse.functions.dates import Calendar, date_parts
 from tillhouse.functions.money import exact_amount, ratio, to_cents, with_amount
 from tillhouse.operators.chains import chain_tops, network_sums
 from tillhouse.operators.joins import lookup, sum_by_attributes
@@ -28,10 +28,7 @@ def visits_rollup(sales: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def moving_visits(
-    sales: DataFrame,
-    employees: DataFrame,
-    stores: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    sales: DataFrame, employees: DataFrame, stores: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Every store's lines on every day of the calendar, with trailing 7-day and 28-day totals.
 

@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import QUERIES
 from tillhouse.functions.dates import Calendar
 from tillhouse.model.operational import OPERATIONAL_TABLES
-from tillhouse.model.warehouse import WAREHOUSE_TABLES
-from tillhouse.plans import history, incremental, reports, sales_feed, warehouse_load
-from tillhouse.plans.dimensions import calendar_spanning
+from tillhouse.operators.merge import current_tables
+from tillhouse.plans import history, incremental, reports, role_history, sales_feed, warehouse_load
+from tillhouse.plans.changes import publish_fact_changes
+from tillhouse.plans.export import (
+    RefusedExport,
+    StoredAs,
+    database_layout,
+    export_warehouse,
+    exported_totals,
+)
 from tillhouse.plans.load_totals import load_summary
+from tillhouse.plans.purchasing import load_purchasing_mart
 from tillhouse.plans.source_refresh import RefusedExtracts, refresh_source, table_profile
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
@@ -43,7 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:34}{query.__doc__}")
         return 0
-    return options.job(SparkSession.getActiveSession() or build_session(), options) or 0
+    try:
+        return options.job(SparkSession.getActiveSession() or build_session(), options) or 0
+    except (RefusedExtracts, RefusedExport) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
 
 
 def open_source(spark: SparkSession, place: str) -> Mapping[str, DataFrame]:
@@ -67,20 +79,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement of your own over the tables that a target has published."""
-    for name, rows in Target(spark, options.target).published().items():
+    for name, rows in current_tables(Target(spark, options.target).published()).items():
         rows.createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options.output)
 
 
-def _refresh_source(spark: SparkSession, options: Namespace) -> int:
+def _refresh_source(spark: SparkSession, options: Namespace) -> None:
     """Replace the stored operational tables in full."""
-    try:
-        stored = refresh_source(open_source(spark, options.source), Target(spark, options.target))
-    except RefusedExtracts as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 1
+    source, target = open_source(spark, options.source), Target(spark, options.target)
+    stored = refresh_source(source, target, options.empty_absent)
     table_profile(stored).show(len(stored), truncate=False)
-    return 0
 
 
 def _load_feed(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +102,7 @@ def _load_feed(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Build the warehouse and publish all its tables together."""
     source, target = open_source(spark, options.source), Target(spark, options.target)
-    calendar = _calendar(options, source)
+    calendar = _calendar(options)
     if options.rules == "strict":
         verdict = warehouse_load.load_warehouse_strictly(source, target, calendar)
         if not verdict.published:
@@ -117,17 +125,45 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Replace the warehouse tables of a database by a published load, in one transaction."""
-    database = _database(spark, json.loads(Path(options.settings).read_text()))
+    settings = json.loads(Path(options.settings).read_text())
+    names = {name: StoredAs(**theirs) for name, theirs in settings.get("tables", {}).items()}
+    database = _database(spark, settings)
     if options.create_tables:
-        database.create_tables(WAREHOUSE_TABLES.values())
-    database.replace_tables(WAREHOUSE_TABLES.values(), Target(spark, options.warehouse).published())
+        database.create_tables(database_layout(names).values())
+    export_warehouse(Target(spark, options.warehouse).published(), database, names)
+    exported_totals(database, names).show()
+
+
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Store what was inserted, updated and deleted in the fact between two of its versions."""
+    loads = map(Target(spark, options.warehouse).published, (options.old, options.new))
+    publish_fact_changes(*loads, Target(spark, options.output)).groupBy("change").count().show()
+
+
+def _load_purchases(spark: SparkSession, options: Namespace) -> None:
+    """Build the star of suppliers, products, dates and purchases, and publish it."""
+    mart = load_purchasing_mart(open_source(spark, options.source), Target(spark, options.target))
+    table_profile(mart).show(truncate=False)
+
+
+def _merge_roles(spark: SparkSession, options: Namespace) -> None:
+    """Merge a Parquet batch of promotions into the stored role history, once."""
+    batch = spark.read.schema(OPERATIONAL_TABLES["employee_roles"].schema).parquet(options.batch)
+    roles, target = open_source(spark, options.source)["roles"], Target(spark, options.target)
+    role_history.merge_promotions(batch, options.batch_id, roles, target)
+
+
+def _start_warehouse(spark: SparkSession, options: Namespace) -> None:
+    """Publish a whole warehouse, unchecked, that later batches of sales can be merged into."""
+    source, target = open_source(spark, options.source), Target(spark, options.target)
+    incremental.start_warehouse(source, target, _calendar(options))
 
 
 def _start_fact(spark: SparkSession, options: Namespace) -> None:
-    """Publish a fact that later batches of sales can be merged into."""
+    """Replace a target's fact and calendar by ones that take merges; its other tables stay."""
     source = open_source(spark, options.source)
     tables = [source[name] for name in ("retail_sales", "products", "employees")]
-    incremental.start_fact(*tables, Target(spark, options.target), _calendar(options, source))
+    incremental.start_fact(*tables, Target(spark, options.target), _calendar(options))
 
 
 def _merge_sales(spark: SparkSession, options: Namespace) -> None:
@@ -193,13 +229,16 @@ def _parser() -> ArgumentParser:
     for asking in (run, command("sql", _sql, "target", "statement")):
         asking.add_argument("--output", help="a new folder for all rows; default: show the first")
 
-    command("refresh-source", _refresh_source, "source", "target")
+    command("refresh-source", _refresh_source, "source", "target").add_argument(
+        "--empty-absent", action="store_true", help="empty the tables that have no extract"
+    )
     command("load-feed", _load_feed, "extracts", "target")
 
     load = command("load", _load, "source", "target")
     load.add_argument("--rules", choices=["quarantine", "strict", "off"], default="quarantine")
     load.add_argument("--load-id", help="repeat it to keep the tables that a stopped load finished")
-    for dated in (load, command("start-fact", _start_fact, "source", "target")):
+    start_warehouse = command("start-warehouse", _start_warehouse, "source", "target")
+    for dated in (load, start_warehouse, command("start-fact", _start_fact, "source", "target")):
         dated.add_argument(
             "--calendar",
             nargs=2,
@@ -207,13 +246,17 @@ def _parser() -> ArgumentParser:
             metavar=("FIRST_DAY", "LAST_DAY"),
             help="default: the whole years that the sales span",
         )
-    merge = command("merge-sales", _merge_sales, "batch", "source", "target")
-    merge.add_argument("--batch-id", required=True)
+    for name, job in {"merge-sales": _merge_sales, "merge-roles": _merge_roles}.items():
+        command(name, job, "batch", "source", "target").add_argument("--batch-id", required=True)
+    command("load-purchases", _load_purchases, "source", "target")
 
     report = command("report", _report, "warehouse", "output")
     report.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     export = command("export", _export, "warehouse", "settings")
     export.add_argument("--create-tables", action="store_true")
+    changes = command("changes", _changes, "warehouse", "output")
+    changes.add_argument("--old", type=int, required=True, metavar="VERSION")
+    changes.add_argument("--new", type=int, metavar="VERSION", help="default: the newest")
 
     command("upsert-customers", _upsert_customers, "source", "target")
     command("store-history", _store_history, "source", "target")
@@ -236,10 +279,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
-def _calendar(options: Namespace, source: Mapping[str, DataFrame]) -> Calendar:
-    if options.calendar:
-        return Calendar(*options.calendar)
-    return calendar_spanning(source["retail_sales"])
+def _calendar(options: Namespace) -> Calendar | None:
+    return options.calendar and Calendar(*options.calendar)
 
 
 def _database(spark: SparkSession, settings: Mapping) -> Database:

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PERIODS = ("week", "month", "quarter", "year")
+
 
 def day_of(column: str) -> Column:
     return F.col(column).cast("date")
@@ -16,6 +18,13 @@ def month_of(column: str) -> Column:
     return F.trunc(day_of(column), "month")
 
 
+def period_of(column: str, period: str) -> Column:
+    """The first day of the week, which is a Monday, or of the month, quarter or year."""
+    if period not in PERIODS:
+        raise ValueError(f"the period must be one of {PERIODS}, not {period!r}")
+    return F.trunc(day_of(column), period)
+
+
 def month_number(day: Column) -> Column:
     """A count of months, so that a difference is a number of calendar months."""
     return F.year(day) * 12 + F.month(day)
@@ -58,8 +67,18 @@ class Calendar:
         """The day's date key, null outside the calendar. It is computed, so no join is needed."""
         return F.when(self.covers(day), date_key(day))
 
+    def extended_to(self, other: "Calendar") -> "Calendar":
+        """The shortest calendar with the days of both."""
+        if not self.day_count or not other.day_count:
+            return self if self.day_count else other
+        return Calendar(min(self.first_day, other.first_day), max(self.last_day, other.last_day))
+
+
+def date_key_within(day: Column, calendar: Calendar | None) -> Column:
+    """The day's date key. Only a calendar that the caller fixes leaves any day without one."""
+    return calendar.key(day) if calendar else date_key(day)
 
-DEFAULT_CALENDAR = Calendar(date(2023, 1, 1), date(2024, 12, 31))
 
-# The day on which the books of the default calendar are closed and reported on.
+# The years that the standing reports cover, and the day on which their books are closed.
+REPORTING_YEARS = Calendar(date(2023, 1, 1), date(2024, 12, 31))
 CLOSING_DAY = date(2025, 1, 15)

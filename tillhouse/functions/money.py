@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 CENTS = "decimal(18,2)"
 EXACT = "decimal(38,4)"
+COST = "decimal(38,2)"
 
 
 def line_value() -> Column:
@@ -12,6 +13,11 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def purchase_value() -> Column:
+    """A purchase's quantity times its unit cost, which needs no rounding."""
+    return F.col("quantity") * F.col("unit_cost")
+
+
 def exact_amount() -> Column:
     """The aggregate `exact_amount`: the unrounded value of a group of sale lines."""
     return F.sum(line_value()).alias("exact_amount")

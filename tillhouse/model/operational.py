@@ -232,6 +232,28 @@ OPERATIONAL_TABLES = by_name(
     ),
 )
 
+# The three item tables as one extract; `family` says which of them a row is from.
+PRODUCT_ITEMS = TableSpec(
+    "product_items",
+    (
+        whole("item_id", 10),
+        whole("product_id", 10),
+        text("family"),
+        text("detail", 255),
+        decimal("list_price", 10, 2, required=False),
+        text("unit", 255, required=False),
+        text("lot", 255, required=False),
+        moment("expires_at", required=False),
+        text("voltage", 255, required=False),
+        text("energy_class", 1, required=False),
+        text("gender", 1, required=False),
+        text("size_label", 255, required=False),
+        Field("size_number", T.IntegerType(), required=False, width=3),
+    ),
+    key=("item_id", "product_id", "family"),
+    foreign_keys=refers(product_id="products"),
+)
+
 # Sale rows as the stores send them: unchecked text, and a line_no may be delivered again.
 SALE_FEED = TableSpec(
     "sale_feed",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
 
 def chain_tops(links: DataFrame) -> DataFrame:
@@ -21,30 +21,22 @@ def chain_tops(links: DataFrame) -> DataFrame:
     """
     linked = _with_jump(links)
     at_top = F.isnull("jump")
-    state = materialize(
-        linked.select(
-            "node",
-            F.coalesce("jump", "node").alias("jump"),
-            (~at_top).cast("bigint").alias("depth"),
-            F.when(at_top, F.isnotnull("parent")).alias("dangles"),
-        )
+    first = linked.select(
+        "node",
+        F.coalesce("jump", "node").alias("jump"),
+        (~at_top).cast("bigint").alias("depth"),
+        F.when(at_top, F.isnotnull("parent")).alias("dangles"),
     )
-    settled = 0
-    # Depths have no gaps, so a pass that settles no node leaves only those that never will be.
-    while True:
-        now_settled, nodes = state.agg(F.count("dangles"), F.count("*")).first()
-        if now_settled in (settled, nodes):
-            break
-        settled = now_settled
-        ahead = state.toDF("jump", "next_jump", "next_depth", "next_dangles")
-        state = materialize(
-            lookup(state, ahead, "jump", "inner").select(
-                "node",
-                F.col("next_jump").alias("jump"),
-                (F.col("depth") + F.col("next_depth")).alias("depth"),
-                F.col("next_dangles").alias("dangles"),
-            )
-        )
+    with Workspace(links.sparkSession) as workspace:
+        state, settled = workspace.store(first), 0
+        # Depths have no gaps, so a pass that settles no node leaves only those that never will be.
+        while True:
+            now_settled, nodes = state.agg(F.count("dangles"), F.count("*")).first()
+            if now_settled in (settled, nodes):
+                break
+            earlier, state, settled = state, workspace.store(_double_jump(state)), now_settled
+            workspace.release(earlier)
+        state = workspace.keep(state)
     ends = F.isnotnull("dangles")
     return state.select(
         "node",
@@ -62,15 +54,18 @@ def network_sums(links: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Sums keep doubling on a loop until they are replaced at the end, so they need a wide type.
     widened = [F.col(column).cast("decimal(38,4)").alias(column) for column in columns]
     own = materialize(_with_jump(links).select("node", "jump", *widened))
-    state = own.withColumns({"least": F.col("node"), "reached": F.lit(True)})
-    reached = None
-    while True:
-        state = materialize(_double_reach(state, columns))
-        now_reached, lowered = state.agg(F.count_if("reached"), F.count_if("lowered")).first()
-        # Nodes that jumps of every length arrive at lie on a loop, which `least` then names.
-        if now_reached in (reached, 0) and not lowered:
-            break
-        reached = now_reached
+    first = own.withColumns({"least": F.col("node"), "reached": F.lit(True)})
+    with Workspace(links.sparkSession) as workspace:
+        state, reached = workspace.store(_double_reach(first, columns)), None
+        while True:
+            now_reached, lowered = state.agg(F.count_if("reached"), F.count_if("lowered")).first()
+            # Nodes that jumps of every length arrive at lie on a loop, which `least` then names.
+            if now_reached in (reached, 0) and not lowered:
+                break
+            earlier, state = state, workspace.store(_double_reach(state, columns))
+            workspace.release(earlier)
+            reached = now_reached
+        state = workspace.keep(state)
 
     loops = state.where("reached").select("node", F.col("least").alias("loop"))
     members = own.drop("jump").join(state.select("node", "jump"), "node")
@@ -88,6 +83,16 @@ def _with_jump(links: DataFrame) -> DataFrame:
     return lookup(links, nodes, "parent")
 
 
+def _double_jump(state: DataFrame) -> DataFrame:
+    ahead = state.toDF("jump", "next_jump", "next_depth", "next_dangles")
+    return lookup(state, ahead, "jump", "inner").select(
+        "node",
+        F.col("next_jump").alias("jump"),
+        (F.col("depth") + F.col("next_depth")).alias("depth"),
+        F.col("next_dangles").alias("dangles"),
+    )
+
+
 def _double_reach(state: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Go from sums over the nodes fewer than d links below, with jumps of d links, to 2d.
 

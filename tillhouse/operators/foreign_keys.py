@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import key_text
 from tillhouse.model.spec import ForeignKey, TableSpec
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, possible_matches, union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -23,29 +23,27 @@ def foreign_keys_among(specs: Sequence[TableSpec]) -> dict[TableSpec, list[Forei
 
 def missing_keys(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each `reference_name` and `missing_key` without a parent row, with its `child_rows`."""
-
-    def missing(child: TableSpec, key: ForeignKey) -> DataFrame:
-        counts = _child_counts(tables[child.name], key.columns)
-        lacking = counts.join(tables[key.parent], list(key.columns), "left_anti")
-        return lacking.select(*_described(child, key), "child_rows")
-
-    among = foreign_keys_among(specs)
-    return union_all(*[missing(child, key) for child, keys in among.items() for key in keys])
+    return _missing_keys(specs, tables).drop("pointer")
 
 
 def orphan_rows(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each `reference_name` and `missing_key` with the `row_key` of every row that holds it.
 
-    The missing keys are found first. They are few as a rule, and then the rows need no shuffle.
+    The missing keys are found first. The rows are then sifted in place by a hash of their typed
+    keys, so that text is built and shuffled only for the likely orphans.
     """
+    missing = materialize(_missing_keys(specs, tables))
 
-    def pointers(child: TableSpec, keys: list[ForeignKey]) -> DataFrame:
-        held = F.array(*[F.struct(*_described(child, key)) for key in keys])
-        return tables[child.name].select(F.inline(held), key_text(*child.key).alias("row_key"))
+    def suspects(child: TableSpec, keys: list[ForeignKey]) -> DataFrame:
+        pointers = F.posexplode(F.array(*[_pointer(child, key) for key in keys]))
+        rows = tables[child.name].select("*", pointers.alias("reference", "pointer"))
+        held = F.array(*[F.struct(*_described(child, key)) for key in keys])[F.col("reference")]
+        sifted = possible_matches(rows, missing, ["pointer"]).withColumn("held", held)
+        return sifted.select("held.*", key_text(*child.key).alias("row_key"))
 
-    missing = materialize(missing_keys(specs, tables).drop("child_rows"))
-    rows = union_all(*[pointers(*child) for child in foreign_keys_among(specs).items()])
-    return lookup(rows, missing, missing.columns, "left_semi")
+    rows = materialize(union_all(*[suspects(*pair) for pair in foreign_keys_among(specs).items()]))
+    orphans = lookup(rows, missing, ["reference_name", "missing_key"], "left_semi")
+    return orphans.select("reference_name", "row_key", "missing_key")
 
 
 def still_needed(removed: DataFrame, child: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,6 +51,20 @@ def still_needed(removed: DataFrame, child: DataFrame, columns: Sequence[str]) -
     return _child_counts(child, columns).join(removed, list(columns), "left_semi")
 
 
+def _missing_keys(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> DataFrame:
+    def missing(child: TableSpec, key: ForeignKey) -> DataFrame:
+        counts = _child_counts(tables[child.name], key.columns)
+        lacking = counts.join(tables[key.parent], list(key.columns), "left_anti")
+        return lacking.select(*_described(child, key), "child_rows", _pointer(child, key))
+
+    among = foreign_keys_among(specs)
+    return union_all(*[missing(child, key) for child, keys in among.items() for key in keys])
+
+
+def _pointer(child: TableSpec, key: ForeignKey) -> Column:
+    return F.xxhash64(F.lit(child.name), F.lit(key.parent), *key.columns).alias("pointer")
+
+
 def _child_counts(child: DataFrame, columns: Sequence[str]) -> DataFrame:
     return child.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("child_rows"))
 

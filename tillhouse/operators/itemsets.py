@@ -4,12 +4,12 @@ The input has the columns `basket` and `item`, holds no row twice and should be
 since it is read more than once. All counts are exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.ordered import top_per_group
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
 NARROW_BASKET = 128
 # Holding back fewer baskets than allowed only proposes more pairs; it loses none.
@@ -46,42 +46,74 @@ def frequent_pairs(items: DataFrame, min_baskets: int, narrow: int = NARROW_BASK
     return scored.select(*pairs.columns, lift.alias("lift"))
 
 
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int, narrow: int = NARROW_BASKET) -> DataFrame:
     """All sets of `members`, as sorted arrays, that at least `min_baskets` `baskets` hold.
 
     Sets grow by one member per pass. A basket is kept as a frequent set, the `prefix`, with the
-    `tail` of later items that may still extend it; equal ones are merged and weighted. A tail
-    holds frequent items only, of which there are at most rows / `min_baskets` however large the
-    basket. Unlike FP-growth, no task ever holds all the baskets of one item.
+    `tail` of later items that may still extend it; equal ones are merged and weighted. With the
+    rarest items first, a staple comes last and so is the prefix of almost nothing. Unlike
+    FP-growth, no task ever holds all the baskets of one item.
+
+    A basket of more than `narrow` items is never gathered or expanded. Its tails hold only the
+    items that form a frequent pair with the prefix, and those come from `frequent_pairs`.
     """
     singles = _frequent_items(items, min_baskets)
     found = [singles.select(F.array("item").alias("members"), "baskets")]
-    # With the rarest items first, a staple comes last and so is the prefix of almost nothing.
-    rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
-    tails = (
-        lookup(items, singles, "item", "inner")
-        .groupBy("basket")
-        .agg(rarest_first.alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
+    with Workspace(items.sparkSession) as workspace:
+        widths = items.groupBy("basket").agg(F.count("*").alias("width"))
+        wide = workspace.store(widths.where(F.col("width") > narrow))
+        if wide.isEmpty():
+            tails = _tails_in_place(items, singles)
+        else:
+            pairs = workspace.store(frequent_pairs(items, min_baskets, narrow).select(*_PAIR))
+            wide_items = workspace.store(lookup(items, wide, "basket", "left_semi"))
+            tails = union_all(
+                _tails_in_place(workspace.store(lookup(items, wide, "basket", "left_anti")), singles),
+                _tails_along_pairs(wide_items, pairs, singles),
+            )
+        tails = workspace.store(tails)
+        while True:
+            level = workspace.keep(
+                tails.select("prefix", F.explode("tail").alias("item"), "baskets")
+                .groupBy("prefix", "item")
+                .agg(F.sum("baskets").alias("baskets"))
+                .where(F.col("baskets") >= min_baskets)
+            )
+            if level.isEmpty():
+                return union_all(*found)
+            members = F.sort_array(F.array_append("prefix", F.col("item")))
+            found.append(level.select(members.alias("members"), "baskets"))
+            extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+            extended = lookup(tails.where(F.size("tail") > 1), extensions, "prefix", "inner")
+            thinned = extended.withColumn("tail", F.array_intersect("tail", "frequent"))
+            earlier, tails = tails, workspace.store(_advance(thinned))
+            workspace.release(earlier)
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"].alias("tail")
+
+
+def _tails_in_place(narrow_items: DataFrame, singles: DataFrame) -> DataFrame:
+    baskets = lookup(narrow_items, singles, "item", "inner").groupBy("basket").agg(_rarest_first())
+    no_prefix = F.slice("tail", 1, 0).alias("prefix")
+    return _advance(baskets.select(no_prefix, "tail", F.lit(1).alias("baskets")))
+
+
+def _tails_along_pairs(wide_items: DataFrame, pairs: DataFrame, singles: DataFrame) -> DataFrame:
+    """From each item of a basket, follow its frequent pairs to the later items that are there."""
+    counted = pairs
+    for item in _PAIR:
+        ranks = singles.select(F.col("item").alias(item), F.struct("baskets", "item"))
+        counted = lookup(counted, ranks.toDF(item, f"{item}_rank"), item, "inner", pairs)
+    ends = [f"{item}_rank" for item in _PAIR]
+    steps = counted.select(F.least(*ends)["item"].alias("item"), F.greatest(*ends).alias("later"))
+    probes = lookup(wide_items, materialize(steps), "item", "inner").select(
+        "basket", F.array("item").alias("prefix"), "later.*"
     )
-    while True:
-        tails = materialize(_advance(tails))
-        level = materialize(
-            tails.select("prefix", F.explode("tail").alias("item"), "baskets")
-            .groupBy("prefix", "item")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        if level.isEmpty():
-            return union_all(*found)
-        members = F.sort_array(F.array_append("prefix", F.col("item")))
-        found.append(level.select(members.alias("members"), "baskets"))
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        tails = lookup(tails.where(F.size("tail") > 1), extensions, "prefix", "inner").select(
-            "prefix",
-            F.filter("tail", lambda item: F.array_contains("frequent", item)).alias("tail"),
-            "baskets",
-        )
+    present = probes.join(wide_items, ["basket", "item"], "left_semi")
+    tails = present.groupBy("basket", "prefix").agg(_rarest_first())
+    return tails.select("prefix", "tail", F.lit(1).alias("baskets"))
 
 
 def _frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
 
 _PIECES_PER_PARTITION = 4
 _MOST_PIECES = 10_000
+_BITMAP_WORDS = 1 << 21
 
 
 def lookup(
@@ -35,9 +36,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    types = rows.schema.toNullable()
-    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
-    hot = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, key_hash))
+    key_hash = hash_of_keys(rows, keys)
+    hot = F.broadcast(hot_keys(rows if skewed_like is None else skewed_like, key_hash))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -50,6 +50,44 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def filter_by_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left_semi or left_anti join that shuffles only the rows which may have a match.
+
+    It pays where few rows have one. `table` is read more than once, so it should be stored.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError(f"a {how} join is no filter")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    marked = _with_bitmap_test(rows, table, keys)
+    joined = marked.where("_possible").drop("_possible").join(table, list(keys), how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(marked.where(~F.col("_possible")).drop("_possible"))
+
+
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling them: the rows whose keys are in `table`, and by chance a few others."""
+    return _with_bitmap_test(rows, table, keys).where("_possible").drop("_possible")
+
+
+def _with_bitmap_test(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Test the rows against a bitmap of the table's key hashes, of `_BITMAP_WORDS` at most."""
+    key_hash = hash_of_keys(rows, keys)
+    word = F.shiftright(key_hash, 6).bitwiseAND(_BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    possible = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    tested = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return tested.withColumn("_possible", possible).drop("_word", "_bits")
+
+
+def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that `rows` has, so that it is equal in other tables."""
+    types = rows.schema.toNullable()
+    return F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
+
+
 def sum_by_attributes(
     rows: DataFrame, table: DataFrame, key: str, sums: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -78,7 +116,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of the keys too large for one task, each with salts in proportion to its share.
 
     There are at most twice `_MOST_PIECES` of them. They are made literal, so that both sides of
@@ -96,12 +134,24 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
 def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """Every row at its key's greatest `moment`, ties included.
 
-    The maximum is combined in each task first, and the join spreads a hot key over its moments.
-    A ranking window would send all of that key's candidates to one task, whereas Spark's skew join
-    can split even a single crowded moment.
+    Spark applies the ranking in each task first, so only a task's own latest rows are shuffled.
+    Those of a hot key could still be many. So its maximum is broadcast and its rows are filtered in
+    place; what remains of them all ties, and may be ranked in any groups.
     """
-    latest = rows.groupBy(*keys).agg(F.max(moment).alias(moment))
-    return rows.join(latest, [*keys, moment], "left_semi")
+    complete, groups = rows.dropna(subset=[*keys, moment]), list(keys)
+    if not fits_broadcast(rows):
+        key_hash = hash_of_keys(rows, keys)
+        hot = F.broadcast(hot_keys(rows, key_hash))
+        of_hot_keys = rows.join(hot, key_hash == F.col("_key_hash"), "left_semi")
+        maxima = of_hot_keys.groupBy(*keys).agg(F.max(moment).alias("_latest"))
+        complete = (
+            complete.join(F.broadcast(maxima), groups, "left")
+            .where(F.isnull("_latest") | (F.col(moment) == F.col("_latest")))
+            .withColumn("_salt", F.when(F.isnotnull("_latest"), F.xxhash64(*rows.columns)))
+        )
+        groups.append("_salt")
+    rank = F.rank().over(Window.partitionBy(*groups).orderBy(F.desc(moment)))
+    return complete.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*rows.columns)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

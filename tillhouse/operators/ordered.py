@@ -1,9 +1,9 @@
 """Numbering, running aggregates, quantiles and as-of joins over groups of any size.
 
-A window puts each group in one task. Here the rows are cut into ranges of equal size instead, so
-a large group spans many. Each range is worked on alone, and then corrected by what the earlier
-ranges of its group carry in. Only a group at a range's edge carries anything, so the corrections
-are at most two rows per range and can be broadcast.
+A window puts each group in one task. The groups too large for that are cut into ranges of equal
+size instead. Each range is worked on alone, and then corrected by what the earlier ranges of its
+group carry in. Only a group at a range's edge carries anything, so the corrections are at most two
+rows per range and can be broadcast.
 
 Rows that tie in the whole order stay in one range, so the order should tell rows apart.
 """
@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_broadcast, hash_of_keys, hot_keys
 from tillhouse.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -141,10 +142,6 @@ def _scan_ranges(
     In its own range they are the rows `before` it, those `so_far` and all `in_range`; beyond it,
     the `earlier` and the `later` ranges. Spark drops the parts that the caller does not use.
     """
-    # Range bounds are drawn anew on every evaluation, so the cut must be stored to be used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
     piece, group = Window.partitionBy("_range", *keys), Window.partitionBy(*keys)
     first = Window.unboundedPreceding
 
@@ -160,16 +157,36 @@ def _scan_ranges(
         so_far=piece.orderBy(*order).rowsBetween(first, 0),
         in_range=piece,
     )
+    ordinary, large = _split_off_large_groups(rows, keys)
+    piece_key = F.struct("_range", *keys).alias("_piece")
     beyond = over(
         earlier=group.orderBy("_range").rowsBetween(first, -1),
         later=group.orderBy(F.desc("_range")).rowsBetween(first, -1),
     )
-    piece_key = F.struct("_range", *keys).alias("_piece")
+    ranged = ordinary.limit(0).withColumn("_range", F.lit(0))
+    if large is not None:
+        # Range bounds are drawn anew on every evaluation, so the cut is stored to be used twice.
+        cut = large.repartitionByRange(*keys, *order)
+        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     carried = (
         ranged.groupBy("_range", *keys)
         .agg(*[aggregate(column).alias(column) for column in columns])
         .select(piece_key, F.count("*").over(group).alias("_ranges"), *beyond)
         .where(F.col("_ranges") > 1)
     )
-    local = ranged.select(*rows.columns, piece_key, *within)
+    pieces = ranged.unionByName(ordinary.withColumn("_range", F.lit(-1)))
+    local = pieces.select(*rows.columns, piece_key, *within)
     return local.join(F.broadcast(carried), "_piece", "left")
+
+
+def _split_off_large_groups(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can hold, and those of the others if there are any."""
+    if not keys:
+        return rows.limit(0), rows
+    rows, key_hash = materialize(rows), hash_of_keys(rows, keys)
+    if fits_broadcast(rows) or (hot := hot_keys(rows, key_hash)).isEmpty():
+        return rows, None
+    hot, is_hot = F.broadcast(hot), key_hash == F.col("_key_hash")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")

@@ -23,9 +23,9 @@ CUSTOMER_EXTRACT = """
 """
 
 
-def calendar_spanning(sales: DataFrame) -> Calendar:
-    """The whole years from the first sale to the last; a calendar without days if nothing sold."""
-    first, last = sales.agg(F.year(F.min("sold_at")), F.year(F.max("sold_at"))).first()
+def calendar_spanning(rows: DataFrame, moment: str = "sold_at") -> Calendar:
+    """The whole years from the first `moment` to the last; without any, a calendar of no days."""
+    first, last = rows.agg(F.year(F.min(moment)), F.year(F.max(moment))).first()
     if first is None:
         return Calendar(date.max, date.min)
     return Calendar(date(first, 1, 1), date(last, 12, 31))

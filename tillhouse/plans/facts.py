@@ -5,13 +5,14 @@ so the walk-in customer or a staple product leaves each task as a single row. Ea
 its own columns, which is faster than one scan that feeds several groupings at once.
 
 The grain builders return the fact's columns and two more, which let a later merge stay exact:
-`exact_amount`, the amount before it is rounded, and `moment`, the time behind `date_key`.
+`exact_amount`, the amount before it is rounded, and `moment`, the time behind `date_key`. Every
+day has a date key, unless a `calendar` is given that lacks it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, is_midnight
+from tillhouse.functions.dates import Calendar, date_key_within, day_of, is_midnight
 from tillhouse.functions.money import EXACT, checked_sum, exact_amount, line_value, to_cents
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import latest_rows, lookup, sum_by_attributes, union_all
@@ -56,16 +57,17 @@ def employee_store_grain(sales: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def store_day_grain(
-    sales: DataFrame, employees: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    sales: DataFrame, employees: DataFrame, calendar: Calendar | None = None
 ) -> DataFrame:
     """The number of lines per store and day. Days outside the calendar stay separate rows."""
     counts = store_day_visits(sales, employees).toDF("store_id", "moment", "quantity")
     return _as_grain("store_day", counts, calendar)
 
 
-def last_purchase_grain(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def last_purchase_grain(sales: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The value of every line at its customer's latest time of sale."""
-    lines = latest_rows(sales, ["customer_id"], "sold_at").select(
+    needed = sales.select("customer_id", "sold_at", "quantity", "unit_price")
+    lines = latest_rows(needed, ["customer_id"], "sold_at").select(
         "customer_id", F.col("sold_at").alias("moment"), line_value().alias("exact_amount")
     )
     return _as_grain("last_purchase", lines, calendar)
@@ -75,7 +77,7 @@ def all_grains(
     sales: DataFrame,
     products: DataFrame,
     employees: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """The five grains stacked, with `exact_amount` and `moment`."""
     return union_all(
@@ -89,7 +91,7 @@ def fact_sales(
     sales: DataFrame,
     products: DataFrame,
     employees: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """The fact as the warehouse publishes it. Revenue occurs in three grains: sum within one."""
     return all_grains(sales, products, employees, calendar).select(*FACT.columns)
@@ -99,7 +101,7 @@ def fact_sales_untagged(
     sales: DataFrame,
     products: DataFrame,
     employees: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """The fact in its older layout, for readers that tell the grains apart by their nulls.
 
@@ -134,8 +136,8 @@ def _as_grain(grain: str, rows: DataFrame, calendar: Calendar | None = None) ->
     values = {name: F.col(name) for name in rows.columns} | {"grain": F.lit(grain)}
     if "exact_amount" in values:
         values["amount"] = to_cents(values["exact_amount"])
-    if calendar:
-        values["date_key"] = calendar.key(day_of("moment"))
+    if "moment" in values:
+        values["date_key"] = date_key_within(day_of("moment"), calendar)
     null = F.lit(None)
     return rows.select(
         [values.get(name, null).cast(kind).alias(name) for name, kind in _COLUMN_TYPES.items()]

@@ -1,37 +1,52 @@
 """Bringing stored tables up to date without building them again from all history."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.dates import Calendar
 from tillhouse.functions.money import checked_sum, with_amount
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import latest_rows
-from tillhouse.operators.merge import MergedTable
+from tillhouse.operators.merge import MERGED_BATCHES, MergedTable, publish_once
+from tillhouse.plans.dimensions import calendar_spanning, dim_date
 from tillhouse.plans.facts import all_grains
-from tillhouse.sources.target import Snapshot, Target
+from tillhouse.plans.warehouse_load import build_dimensions
+from tillhouse.session import run_side_by_side
+from tillhouse.sources.target import Draft, Snapshot, Target, quarantine_name
 
 CUSTOMERS = "customers"
 _FACT_IDS = ["grain", "product_id", "store_id", "customer_id", "employee_id"]
 
 
+def start_warehouse(
+    source: Mapping[str, DataFrame], target: Target, calendar: Calendar | None = None
+) -> Snapshot:
+    """Publish all eight tables, unchecked and ready for `merge_sales`, in place of any load."""
+    draft = target.draft(from_scratch=True)
+    built = build_dimensions(target.spark, source)
+    run_side_by_side(target.spark, lambda name: draft.replace(name, built[name]), built)
+    _write_fact(draft, source["retail_sales"], source["products"], source["employees"], calendar)
+    return draft.publish()
+
+
 def start_fact(
     sales: DataFrame,
     products: DataFrame,
     employees: DataFrame,
     target: Target,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> Snapshot:
-    """Publish a fact that batches can be merged into, in place of whatever the target held.
+    """Replace the target's fact by an unchecked one that batches can be merged into.
 
-    Next to its usual columns it stores the unrounded amounts and the exact times.
+    `dim_date` is replaced with it, and all other tables stay. A given calendar is fixed for good;
+    otherwise it has the whole years that the sales span, and grows with them.
     """
-    draft = target.draft(from_scratch=True)
-    _mergeable_fact().merge(draft, all_grains(sales, products, employees, calendar))
-    bounds = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
-    draft.notes.update(calendar=bounds, merged_batches=[])
+    draft = target.draft()
+    draft.withdraw(FACT.name, quarantine_name(FACT.name))
+    _write_fact(draft, sales, products, employees, calendar)
     return draft.publish()
 
 
@@ -40,24 +55,26 @@ def merge_sales(
 ) -> Snapshot:
     """Merge new and late sale lines into the fact, unless `batch_id` was merged before.
 
-    The id is published together with the rows, so a batch counts once however often it is offered.
     The result equals a full build as long as the products and employees are the same; earlier
     lines are not looked at again, so they do not follow an employee to another store.
     """
-    draft = target.draft()
-    if "merged_batches" not in draft.notes:
-        raise ValueError(f"{target.folder.path} holds no fact made by start_fact")
-    if batch_id in draft.notes["merged_batches"]:
-        return target.published(draft.version)
-    calendar = Calendar(*map(date.fromisoformat, draft.notes["calendar"]))
-    _mergeable_fact().merge(draft, all_grains(batch, products, employees, calendar))
-    draft.notes["merged_batches"].append(batch_id)
-    return draft.publish()
+
+    def merge(draft: Draft) -> None:
+        if "calendar" not in draft.notes:
+            raise ValueError(f"{target.folder.path} holds no fact made by start_fact")
+        calendar = stored = Calendar(*map(date.fromisoformat, draft.notes["calendar"]))
+        if not draft.notes.get("calendar_is_fixed"):
+            calendar = stored.extended_to(calendar_spanning(batch))
+        if calendar != stored:
+            _write_calendar(draft, calendar)
+        _mergeable_fact().merge(draft, all_grains(batch, products, employees, calendar))
+
+    return publish_once(target, batch_id, merge)
 
 
 def merged_fact(snapshot: Snapshot) -> DataFrame:
     """The current rows of a mergeable fact, without the columns that serve only the merge."""
-    return _mergeable_fact().read(snapshot).select(*FACT.columns)
+    return _mergeable_fact().read(snapshot)
 
 
 def upsert_customers(customers: DataFrame, target: Target) -> Snapshot:
@@ -82,9 +99,27 @@ def upsert_customers(customers: DataFrame, target: Target) -> Snapshot:
     return draft.publish()
 
 
+def _write_fact(
+    draft: Draft,
+    sales: DataFrame,
+    products: DataFrame,
+    employees: DataFrame,
+    calendar: Calendar | None,
+) -> None:
+    draft.notes.update({"calendar_is_fixed": calendar is not None, MERGED_BATCHES: []})
+    calendar = calendar or calendar_spanning(sales)
+    _write_calendar(draft, calendar)
+    _mergeable_fact().replace(draft, all_grains(sales, products, employees, calendar))
+
+
+def _write_calendar(draft: Draft, calendar: Calendar) -> None:
+    draft.replace("dim_date", dim_date(draft.spark, calendar))
+    draft.notes["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
+
+
 def _mergeable_fact() -> MergedTable:
-    counted_day = F.when(F.col("grain") == "store_day", F.col("moment")).alias("counted_day")
-    return MergedTable(FACT.name, [*_FACT_IDS, counted_day], _fold_fact)
+    key = [*_FACT_IDS, "CASE WHEN grain = 'store_day' THEN moment END"]
+    return MergedTable(FACT.name, key, _fold_fact, ("exact_amount", "moment"), "grain")
 
 
 def _fold_fact(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import CLOSING_DAY, DEFAULT_CALENDAR
+from tillhouse.functions.dates import CLOSING_DAY, REPORTING_YEARS
 from tillhouse.model.spec import TableSpec
 from tillhouse.model.warehouse import FACT, GRAIN_COLUMNS
 from tillhouse.plans import dimensions, facts, incremental, reports, sale_lines, sales_feed
 from tillhouse.plans.load_totals import load_summary, rejection_reasons
+from tillhouse.plans.purchasing import load_purchasing_mart, purchase_details
 from tillhouse.plans.source_refresh import refresh_source, table_profile
 from tillhouse.plans.transfer import transfer
 from tillhouse.plans.warehouse_load import SOURCE_TABLES, load_warehouse, load_warehouse_strictly
@@ -72,25 +73,25 @@ def fact_employee_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_store_day(spark: SparkSession, folder: str) -> DataFrame:
     """The number of sale lines per store and day."""
-    rows = facts.store_day_grain(*read_extracts(spark, folder, "retail_sales", "employees"))
-    return rows.select(*GRAIN_COLUMNS["store_day"])
+    tables = read_extracts(spark, folder, "retail_sales", "employees")
+    return facts.store_day_grain(*tables, REPORTING_YEARS).select(*GRAIN_COLUMNS["store_day"])
 
 
 def fact_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """The value of each line of every customer's latest sale."""
-    rows = facts.last_purchase_grain(*read_extracts(spark, folder, "retail_sales"))
+    rows = facts.last_purchase_grain(Extracts(spark, folder)["retail_sales"], REPORTING_YEARS)
     return rows.select(*GRAIN_COLUMNS["last_purchase"])
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The whole fact with its five grains, stored by grain."""
-    fact = facts.fact_sales(*read_extracts(spark, folder, *FACT_SOURCES))
+    fact = facts.fact_sales(*read_extracts(spark, folder, *FACT_SOURCES), REPORTING_YEARS)
     return scratch_target(spark, "fact").store(FACT.name, fact, partition_by="grain")
 
 
 def fact_sales_untagged(spark: SparkSession, folder: str) -> DataFrame:
     """The fact in its older layout: no grain column, and date keys only for sales at midnight."""
-    return facts.fact_sales_untagged(*read_extracts(spark, folder, *FACT_SOURCES))
+    return facts.fact_sales_untagged(*read_extracts(spark, folder, *FACT_SOURCES), REPORTING_YEARS)
 
 
 def report_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,15 +119,16 @@ def report_employee_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_store_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines served per store address and day."""
-    fact = facts.store_day_grain(*read_extracts(spark, folder, "retail_sales", "employees"))
-    dates = dimensions.dim_date(spark, DEFAULT_CALENDAR)
+    tables = read_extracts(spark, folder, "retail_sales", "employees")
+    fact = facts.store_day_grain(*tables, REPORTING_YEARS)
+    dates = dimensions.dim_date(spark, REPORTING_YEARS)
     return reports.store_visits(fact, dim_store(spark, folder), dates)
 
 
 def report_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """The value of each customer's last purchase, and the days from then to the closing day."""
-    fact = facts.last_purchase_grain(*read_extracts(spark, folder, "retail_sales"))
-    return reports.last_purchase(fact, dimensions.dim_date(spark, DEFAULT_CALENDAR), CLOSING_DAY)
+    fact = facts.last_purchase_grain(Extracts(spark, folder)["retail_sales"], REPORTING_YEARS)
+    return reports.last_purchase(fact, dimensions.dim_date(spark, REPORTING_YEARS), CLOSING_DAY)
 
 
 def reports_by_null_pattern(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,29 +139,37 @@ def reports_by_null_pattern(spark: SparkSession, folder: str) -> DataFrame:
 def management_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a warehouse, store the five reports from it, and return their control totals."""
     warehouse = scratch_target(spark, "warehouse")
-    load_warehouse(Extracts(spark, folder), warehouse, apply_rules=False)
+    load_warehouse(Extracts(spark, folder), warehouse, REPORTING_YEARS, apply_rules=False)
     stored = reports.publish_reports(warehouse, scratch_target(spark, "reports"), CLOSING_DAY)
-    return reports.control_totals(stored)
+    return reports.control_totals(stored).drop("dated_rows")
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full load, setting bad rows aside, and return what was loaded and rejected."""
-    return load_summary(load_warehouse(Extracts(spark, folder), scratch_target(spark, "warehouse")))
+    target = scratch_target(spark, "warehouse")
+    return load_summary(load_warehouse(Extracts(spark, folder), target, REPORTING_YEARS))
 
 
 def warehouse_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full load, and return the rows and revenue that each rule kept out of it."""
-    load = load_warehouse(Extracts(spark, folder), scratch_target(spark, "warehouse"))
-    return rejection_reasons(load)
+    target = scratch_target(spark, "warehouse")
+    return rejection_reasons(load_warehouse(Extracts(spark, folder), target, REPORTING_YEARS))
 
 
 def warehouse_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load all or nothing, and return how many rows break each rule."""
-    verdict = load_warehouse_strictly(Extracts(spark, folder), scratch_target(spark, "warehouse"))
+    target = scratch_target(spark, "warehouse")
+    verdict = load_warehouse_strictly(Extracts(spark, folder), target, REPORTING_YEARS)
     rows = [(rule, count, verdict.published) for rule, count in verdict.violations.items()]
     return inline_table(spark, "rule_name string, violations bigint, published boolean", rows)
 
 
+def purchasing_mart_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star of the buying side, and return its fact with suppliers and product types."""
+    mart = load_purchasing_mart(Extracts(spark, folder), scratch_target(spark, "purchasing"))
+    return purchase_details(mart)
+
+
 def source_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the operational tables, refresh them once more, and count their rows and nulls."""
     extracts = Extracts(spark, folder).pick(*EXTRACTED_TABLES)
@@ -193,7 +203,8 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def sales_star_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Store every sale line with its date, product, store and customer attributes."""
     tables = read_extracts(spark, folder, *FACT_SOURCES, "customers", "legacy_customers")
-    return scratch_target(spark, "detail").store("sales_detail", sale_lines.star_detail(*tables))
+    detail = sale_lines.star_detail(*tables, REPORTING_YEARS)
+    return scratch_target(spark, "detail").store("sales_detail", detail)
 
 
 def sale_identity_assignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import days_since
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.constraints import names_that_hold
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.merge import current_tables
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.target import Snapshot, Target
 
@@ -128,11 +129,11 @@ def all_reports(
 def publish_reports(warehouse: Target, output: Target, as_of: date | None = None) -> Snapshot:
     """Store the five reports, each in its own folder, in place of the earlier ones.
 
-    All five see the same load, even if another is published while they run.
+    All five see the same load and merges, even if another is published while they run.
     """
     load = warehouse.published()
     as_of = as_of or date.today()
-    reports = all_reports(load, as_of)
+    reports = all_reports(current_tables(load), as_of)
     draft = output.draft()
     run_side_by_side(output.spark, lambda name: draft.replace(name, reports[name]), reports)
     draft.notes.update(as_of=as_of.isoformat(), warehouse_version=load.version)
@@ -140,19 +141,20 @@ def publish_reports(warehouse: Target, output: Target, as_of: date | None = None
 
 
 def control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per `report` its rows, summed amount and summed quantity, to compare runs by."""
+    """Per `report` its rows, summed amount and quantity, and dated rows, to compare runs by."""
 
-    def total(rows: DataFrame, *names: str) -> Column:
-        present = [name for name in names if name in rows.columns]
-        return F.sum(present[0]) if present else F.lit(None)
+    def one_of(rows: DataFrame, *names: str) -> Column:
+        present = [F.col(name) for name in names if name in rows.columns]
+        return present[0] if present else F.lit(None).cast("bigint")
 
     return union_all(
         *[
             rows.agg(
                 F.lit(name).alias("report"),
                 F.count("*").alias("row_count"),
-                to_cents(total(rows, "total_amount", "amount")).alias("total_amount"),
-                total(rows, "total_quantity", "visits").cast("bigint").alias("total_quantity"),
+                to_cents(F.sum(one_of(rows, "total_amount", "amount"))).alias("total_amount"),
+                F.sum(one_of(rows, "total_quantity", "visits")).alias("total_quantity"),
+                F.count(one_of(rows, "calendar_date", "last_purchase_date")).alias("dated_rows"),
             )
             for name, rows in reports.items()
         ]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.codes import product_type
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, days_since
+from tillhouse.functions.dates import Calendar, date_key_within, day_of, days_since
 from tillhouse.functions.money import EXACT, line_value
 from tillhouse.model.operational import SALE_KEY
 from tillhouse.operators.joins import latest_rows, lookup
@@ -22,7 +22,7 @@ def star_detail(
     employees: DataFrame,
     customers: DataFrame,
     legacy_customers: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Every sale line with its date key, category, type, store and customer name, where known."""
     attributes = {
@@ -35,7 +35,7 @@ def star_detail(
         lines = lookup(lines, table, key, skewed_like=sales)
     return lines.select(
         *SALE_KEY,
-        calendar.key(day_of("sold_at")).alias("date_key"),
+        date_key_within(day_of("sold_at"), calendar).alias("date_key"),
         "category_id",
         product_type(),
         "store_id",

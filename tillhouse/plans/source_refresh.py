@@ -17,22 +17,34 @@ ORPHAN_ROWS = "orphan_rows"
 
 
 class RefusedExtracts(ValueError):
-    """Extracts repeat a key or lack a required value. `problems` counts each kind of fault."""
+    """Extracts are absent, repeat a key or lack a required value. `problems` counts each fault."""
 
     def __init__(self, problems: dict[str, int]):
         super().__init__("; ".join(f"{kind} ({count})" for kind, count in sorted(problems.items())))
         self.problems = problems
 
 
-def refresh_source(extracts: Mapping[str, DataFrame], target: Target) -> Snapshot:
-    """Replace all nineteen operational tables at once; a table without an extract becomes empty.
+def refresh_source(
+    extracts: Mapping[str, DataFrame], target: Target, empty_absent: bool = False
+) -> Snapshot:
+    """Replace all nineteen operational tables at once; a table without an extract stays empty.
 
-    A repeated key or a null in a required column refuses the whole refresh. A missing parent does
-    not, since extracts are taken one after another from a live database: such rows are stored,
-    and listed in the table `orphan_rows`.
+    The whole refresh is refused if there is no extract at all, if a key repeats or a required
+    column holds a null, or if a table that has rows has no extract, unless `empty_absent` allows
+    emptying it. A missing parent refuses nothing, since extracts are taken one after another from
+    a live database: such rows are stored, and listed in the table `orphan_rows`.
     """
-    draft = target.draft(from_scratch=True)
     given = [spec for spec in OPERATIONAL_TABLES.values() if spec.name in extracts]
+    if not given:
+        raise RefusedExtracts({"tables without an extract": len(OPERATIONAL_TABLES)})
+    published = target.published()
+    absent = [name for name in OPERATIONAL_TABLES if name in published and name not in extracts]
+    at_stake = {name: published[name].count() for name in absent if published.paths(name)}
+    lost = {f"{name}: rows without an extract": rows for name, rows in at_stake.items() if rows}
+    if lost and not empty_absent:
+        raise RefusedExtracts(lost)
+
+    draft = target.draft(from_scratch=True)
     for spec in OPERATIONAL_TABLES.values():
         draft.create_empty(spec.name, spec.schema)
 

@@ -1,7 +1,8 @@
 """The full load: from ten operational tables to eight warehouse tables, published together.
 
 A `source` is any mapping from table name to DataFrame: a folder of extracts, a published copy of
-the operational tables, or tables read from the database.
+the operational tables, or tables read from the database. Unless a `calendar` is given, it is the
+whole years that the sales span, so that every sale has a date key.
 """
 
 from collections.abc import Callable, Mapping
@@ -9,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
-from tillhouse.model.spec import TableSpec, parents_first
+from tillhouse.functions.dates import Calendar
+from tillhouse.model.spec import TableSpec
 from tillhouse.model.warehouse import FACT, WAREHOUSE_TABLES
 from tillhouse.operators.constraints import REASONS
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.load_rules import check_table, count_violations
-from tillhouse.session import run_side_by_side
+from tillhouse.session import run_when_ready
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Draft, Snapshot, Target
 
@@ -31,6 +32,9 @@ SOURCE_TABLES = (
     "cities",
     "states",
 )
+# The tables that no source row can spoil, and those that take a join or an aggregation to build.
+_GENERATED = ("dim_date", "dim_type")
+_COSTLY = ("dim_store", "dim_customer", "fact_sales")
 
 
 @dataclass(frozen=True)
@@ -41,28 +45,36 @@ class Verdict:
     published: bool
 
 
-def build_warehouse(
-    spark: SparkSession, source: Mapping[str, DataFrame], calendar: Calendar = DEFAULT_CALENDAR
-) -> dict[str, DataFrame]:
-    """The eight warehouse tables by name, neither checked nor stored."""
+def build_dimensions(spark: SparkSession, source: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six dimensions that do not depend on the sales, neither checked nor stored."""
     places = [source[name] for name in ("stores", "addresses", "cities", "states")]
-    products, employees = source["products"], source["employees"]
     return {
-        "dim_date": dimensions.dim_date(spark, calendar),
         "dim_type": dimensions.dim_type(spark),
         "dim_category": dimensions.dim_category(source["categories"]),
-        "dim_product": dimensions.dim_product(products),
+        "dim_product": dimensions.dim_product(source["products"]),
         "dim_store": dimensions.dim_store(*places),
         "dim_customer": dimensions.dim_customer(source["customers"], source["legacy_customers"]),
-        "dim_employee": dimensions.dim_employee(employees),
-        "fact_sales": facts.fact_sales(source["retail_sales"], products, employees, calendar),
+        "dim_employee": dimensions.dim_employee(source["employees"]),
+    }
+
+
+def build_warehouse(
+    spark: SparkSession, source: Mapping[str, DataFrame], calendar: Calendar | None = None
+) -> dict[str, DataFrame]:
+    """The eight warehouse tables by name, neither checked nor stored."""
+    sales = source["retail_sales"]
+    calendar = calendar or dimensions.calendar_spanning(sales)
+    return {
+        "dim_date": dimensions.dim_date(spark, calendar),
+        **build_dimensions(spark, source),
+        "fact_sales": facts.fact_sales(sales, source["products"], source["employees"], calendar),
     }
 
 
 def load_warehouse(
     source: Mapping[str, DataFrame],
     target: Target,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
     apply_rules: bool = True,
     load_id: str | None = None,
     on_written: Callable[[str], None] | None = None,
@@ -75,6 +87,7 @@ def load_warehouse(
     A load that stopped is restarted by calling this again. Given the same `load_id`, which stands
     for one state of the source, it keeps the tables that were finished and writes the rest.
     """
+    calendar = calendar or dimensions.calendar_spanning(source["retail_sales"])
     settings = f"{calendar.first_day}_{calendar.last_day}_{'checked' if apply_rules else 'all'}"
     draft = target.draft(from_scratch=True, resume_id=load_id and f"{load_id}_{settings}")
     _write_tables(draft, build_warehouse(target.spark, source, calendar), apply_rules, on_written)
@@ -82,7 +95,7 @@ def load_warehouse(
 
 
 def load_warehouse_strictly(
-    source: Mapping[str, DataFrame], target: Target, calendar: Calendar = DEFAULT_CALENDAR
+    source: Mapping[str, DataFrame], target: Target, calendar: Calendar | None = None
 ) -> Verdict:
     """Publish the whole warehouse if no row breaks a rule, else leave the target as it was.
 
@@ -104,16 +117,15 @@ def _write_tables(
     apply_rules: bool,
     on_written: Callable[[str], None] | None = None,
 ) -> None:
+    """Write all tables side by side. Only checking makes one wait, and just for its parents."""
     missing = [spec for spec in WAREHOUSE_TABLES.values() if spec.name not in draft.written]
-    names = [spec.name for spec in missing]
-    if apply_rules:
-        # Checking reads the rows several times, which must not mean building them again.
-        stored = run_side_by_side(draft.spark, materialize, [built[name] for name in names])
-        built = dict(zip(names, stored, strict=True))
 
-    def write(spec: TableSpec) -> None:
+    def write(spec: TableSpec, await_parents: Callable[[], None]) -> None:
         rows, partition_by = built[spec.name], "grain" if spec is FACT else None
-        if apply_rules:
+        if apply_rules and spec.name not in _GENERATED:
+            # Checking reads the rows several times, which must not mean building them again.
+            rows = materialize(rows, partition_by) if spec.name in _COSTLY else rows
+            await_parents()
             checked = check_table(rows, spec, draft)
             draft.replace_with_quarantine(spec.name, checked, REASONS, partition_by)
         else:
@@ -121,6 +133,8 @@ def _write_tables(
         if on_written:
             on_written(spec.name)
 
-    # Only checking makes a table wait for its parents.
-    for wave in parents_first(missing) if apply_rules else [missing]:
-        run_side_by_side(draft.spark, write, wave)
+    parents = {
+        spec: [other for other in missing if any(k.parent == other.name for k in spec.foreign_keys)]
+        for spec in missing
+    }
+    run_when_ready(draft.spark, write, parents)

@@ -1,6 +1,7 @@
 """Where the data breaks the keys and limits of the operational database or the warehouse."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from tillhouse.model.spec import Field
 from tillhouse.model.warehouse import DIMENSIONS, NARROW_FACT
 from tillhouse.operators import constraints, foreign_keys
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.sources.extracts import EXTRACT_SPECS
+
+# The key of a sale line in the order in which reports show it.
+REPORTED_SALE_KEY = ("sale_id", "employee_id", "customer_id", "product_id")
 
 
 def primary_key_conflicts(candidates: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -64,6 +69,13 @@ def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
     return foreign_keys.missing_keys(present, tables)
 
 
+def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row of the extracts whose parent is missing, with its own key and the one it lacks."""
+    sales = replace(EXTRACT_SPECS["retail_sales"], key=REPORTED_SALE_KEY)
+    specs = EXTRACT_SPECS | {sales.name: sales}
+    return foreign_keys.orphan_rows([specs[name] for name in specs if name in tables], tables)
+
+
 def restricted_deletes(
     removed: Mapping[str, DataFrame], children: Mapping[str, DataFrame]
 ) -> DataFrame:

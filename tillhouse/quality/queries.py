@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import product_type
+from tillhouse.functions.dates import REPORTING_YEARS
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.queries import (
     EXTRACTED_TABLES,
     FACT_SOURCES,
     dim_customer,
     dim_employee,
+    dim_product,
     dim_store,
 )
-from tillhouse.quality import checks, identities, reconciliation, sale_lines
+from tillhouse.quality import checks, identities, key_ranges, reconciliation, sale_lines
 from tillhouse.sources.extracts import Extracts, read_extracts
+from tillhouse.sources.scratch import scratch_target
 
 # Columns that look like keys, by the name they are reported under.
 CANDIDATE_KEYS = {
     "sale_id": ("retail_sales", ["sale_id"]),
-    "sale_key": ("retail_sales", ["sale_id", "employee_id", "customer_id", "product_id"]),
+    "sale_key": ("retail_sales", checks.REPORTED_SALE_KEY),
     "purchase_id": ("purchases", ["purchase_id"]),
     "city_id": ("cities", ["city_id"]),
     "feed_key": ("sale_feed", ["line_no", "employee_id", "customer_id", "product_id"]),
@@ -49,6 +52,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.missing_parents(Extracts(spark, folder).pick(*EXTRACTED_TABLES))
 
 
+def source_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every operational row whose parent is missing, with its own key and the key it lacks."""
+    further = ("suppliers", "roles", "employee_roles", "product_items")
+    return checks.orphans(Extracts(spark, folder).pick(*EXTRACTED_TABLES, *further))
+
+
 def check_source_limits(spark: SparkSession, folder: str) -> DataFrame:
     """How close each operational column is to its declared width, and the rows beyond it."""
     return checks.column_headroom(Extracts(spark, folder).pick(*EXTRACTED_TABLES))
@@ -67,7 +76,20 @@ def check_text_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_overflow(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows whose numbers would not fit a warehouse with narrow columns."""
-    return checks.fact_overflow(facts.fact_sales(*read_extracts(spark, folder, *FACT_SOURCES)))
+    tables = read_extracts(spark, folder, *FACT_SOURCES)
+    return checks.fact_overflow(facts.fact_sales(*tables, REPORTING_YEARS))
+
+
+def check_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """How near the warehouse's keys come to the limit of 32-bit columns, and how many exceed it."""
+    built = {
+        "dim_category": dimensions.dim_category(*read_extracts(spark, folder, "categories")),
+        "dim_product": dim_product(spark, folder),
+        "dim_store": dim_store(spark, folder),
+        "dim_employee": dim_employee(spark, folder),
+        "fact_sales": facts.fact_sales(*read_extracts(spark, folder, *FACT_SOURCES)),
+    }
+    return key_ranges.check_key_ranges(built, scratch_target(spark, "keys"))[key_ranges.KEY_RANGES]
 
 
 def check_restricted_deletes(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +118,7 @@ def unloadable_revenue(spark: SparkSession, folder: str) -> DataFrame:
         dimensions.all_customers(tables["customers"], tables["legacy_customers"]),
         tables["employees"],
         dim_store(spark, folder),
+        REPORTING_YEARS,
     )
 
 

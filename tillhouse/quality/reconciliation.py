@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import product_type
-from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day_of, month_of
-from tillhouse.functions.money import EXACT, line_value, to_cents
-from tillhouse.operators.constraints import names_that_hold
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.functions.dates import Calendar, day_of, month_of
+from tillhouse.functions.money import EXACT, exact_amount, line_value, to_cents
+from tillhouse.operators.joins import lookup, possible_matches, union_all
 from tillhouse.plans.facts import workplaces
 from tillhouse.sources.inline import inline_table
 from tillhouse.sources.scratch import materialize
@@ -59,37 +58,39 @@ def unloadable_revenue(
     customers: DataFrame,
     employees: DataFrame,
     dim_store: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Per month and `reason`, the lines and revenue that find no dimension row.
 
-    `customers` includes the former system's. A line counts under every reason that applies.
+    `customers` includes the former system's. A line counts under every reason that applies. Each
+    reason depends on one key, so the failing keys are found first, and only their lines are summed.
     """
     listed = dim_store.select("store_id", F.lit(True).alias("listed"))
     staff = lookup(workplaces(employees), listed, "store_id")
-    staff = materialize(staff.select("employee_id", F.isnotnull("listed").alias("placed")))
-    findings = {
-        "product_id": products.select("product_id", product_type().isNotNull().alias("typed")),
-        "employee_id": staff,
-        "customer_id": customers.select("customer_id", F.lit(True).alias("known")),
-    }
-    lines = sales
-    for key, table in findings.items():
-        lines = lookup(lines, table, key, skewed_like=sales)
-    reasons = names_that_hold(
-        {
-            "product_unknown": F.isnull("typed"),
-            "product_untyped": ~F.col("typed"),
-            "employee_unknown": F.isnull("placed"),
-            "store_unlisted": ~F.col("placed"),
-            "customer_unknown": F.isnull("known"),
-            "outside_calendar": ~calendar.covers(day_of("sold_at")),
-        }
-    )
+    month_start = month_of("sold_at").alias("month_start")
+    totals = F.count("*").alias("line_count"), exact_amount()
+
+    def lost(key: str, table: DataFrame, unknown: str, unusable: Column) -> DataFrame:
+        findings = table.select(key, F.struct(unusable.alias("reason")).alias("found"))
+        reason = F.when(F.isnull("found"), unknown).otherwise(F.col("found.reason"))
+        used = sales.select(key).distinct().join(findings, key, "left")
+        failing = materialize(used.select(key, reason.alias("reason")).dropna(subset="reason"))
+        monthly = possible_matches(sales, failing, [key]).groupBy(key, month_start).agg(*totals)
+        return monthly.join(failing, key).drop(key)
+
+    untyped = F.when(product_type().isNull(), "product_untyped")
+    parts = [
+        lost("product_id", products, "product_unknown", untyped),
+        lost("employee_id", staff, "employee_unknown", F.when(F.isnull("listed"), "store_unlisted")),
+        lost("customer_id", customers, "customer_unknown", F.lit(None).cast("string")),
+    ]
+    if calendar:
+        undated = sales.where(~calendar.covers(day_of("sold_at"))).groupBy(month_start)
+        parts.append(undated.agg(*totals, F.lit("outside_calendar").alias("reason")))
     return (
-        lines.withColumn("reason", F.explode(reasons))
-        .groupBy(month_of("sold_at").alias("month_start"), "reason")
-        .agg(F.count("*").alias("line_count"), to_cents(F.sum(line_value())).alias("amount"))
+        union_all(*parts)
+        .groupBy("month_start", "reason")
+        .agg(F.sum("line_count").alias("line_count"), to_cents(F.sum("exact_amount")).alias("amount"))
     )
 
 

@@ -1,7 +1,9 @@
 """Creating a Spark session, and running independent jobs on one side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,3 +50,22 @@ def run_side_by_side(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def run_when_ready(
+    spark: SparkSession,
+    job: Callable[[Item, Callable[[], None]], None],
+    needs: Mapping[Item, Iterable[Item]],
+) -> None:
+    """Like `run_side_by_side`, but a job also gets a function that waits for the items it needs."""
+    running: dict[Item, Future] = {}
+
+    def wait_for(items: Iterable[Item]) -> None:
+        for item in items:
+            running[item].result()
+
+    with ThreadPoolExecutor(len(needs) or 1) as pool:
+        for item in TopologicalSorter(needs).static_order():
+            wait = partial(wait_for, needs[item])
+            running[item] = pool.submit(inheritable_thread_target(spark)(job), item, wait)
+    wait_for(running)

@@ -4,10 +4,11 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model.operational import OPERATIONAL_TABLES, SALE_FEED
+from tillhouse.model.operational import OPERATIONAL_TABLES, PRODUCT_ITEMS, SALE_FEED
+from tillhouse.model.spec import by_name
 from tillhouse.sources.files import Folder
 
-EXTRACT_SPECS = {**OPERATIONAL_TABLES, SALE_FEED.name: SALE_FEED}
+EXTRACT_SPECS = OPERATIONAL_TABLES | by_name(PRODUCT_ITEMS, SALE_FEED)
 
 
 class Extracts(Mapping[str, DataFrame]):

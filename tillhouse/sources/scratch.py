@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
@@ -14,6 +15,9 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.target import Target
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: how many threads are within `freeing_shuffles`, and the setting from before the first.
+_freeing: dict[SparkSession, tuple[int, str]] = {}
+_freeing_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +45,13 @@ def scratch_target(spark: SparkSession, label: str) -> Target:
     return Target(spark, scratch_path(spark, label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a working table and read them from there.
 
     This cuts the lineage and fixes the rows for all later uses. Unlike a checkpoint, the table is
     read column by column and has a true size, from which later joins are planned.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
 @contextmanager
@@ -100,14 +104,24 @@ class Workspace:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Drop the shuffle files of each action in the block when it ends, not at some later GC."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _freeing_lock:
+        blocks, before = _freeing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _freeing[spark] = blocks + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
-def _stored(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        with _freeing_lock:
+            blocks, before = _freeing.pop(spark)
+            if blocks > 1:
+                _freeing[spark] = blocks - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _stored(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: str
+) -> DataFrame:
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

@@ -105,6 +105,11 @@ class Draft(Snapshot):
         """Make `rows` the whole content of the table."""
         self._record({name: _entry(rows.schema, self._write(name, rows, partition_by))})
 
+    def withdraw(self, *names: str) -> None:
+        """Leave tables out of the next version, if it has them. Their files stay."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to the table, creating it if need be."""
         kept = self._kept_folders(name, rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import possible_matches, union_all
 from tillhouse.plans.sales_feed import (
     QUARANTINE,
     SALES,
@@ -59,9 +59,12 @@ def _compact_when_due(draft: Draft) -> None:
 
 
 def _unseen(lines: DataFrame, batch: DataFrame, stored: Snapshot) -> DataFrame:
-    """Drop the lines that are stored already, reading only the batch's stretch of line numbers."""
+    """Drop the lines that are stored already.
+
+    Only the batch's stretch of line numbers is read, and only the possible matches are shuffled.
+    """
     if SALES not in stored:
         return lines
     first, last = batch.agg(F.min("line_no"), F.max("line_no")).first()
     seen = line_outcomes(stored).where(F.col("line_no").between(first, last))
-    return lines.join(seen, "line_no", "left_anti")
+    return lines.join(possible_matches(seen, batch, ["line_no"]), "line_no", "left_anti")

@@ -23,6 +23,8 @@ from tillhouse.plans import facts
 from tillhouse.sources.target import Draft, Target
 from tillhouse.streaming.sink import publish_batches
 
+_UNROUNDED = ("exact_amount",)
+
 
 @dataclass(frozen=True)
 class LiveView:
@@ -40,8 +42,8 @@ class LiveView:
         return publish_batches(sales, target, merge, every)
 
     def read(self, target: Target) -> DataFrame:
-        """The table as last published, without the unrounded amount that serves only the merge."""
-        return self.table.read(target.published()).drop("exact_amount")
+        """The table as last published."""
+        return self.table.read(target.published())
 
 
 def store_day_visits(employees: DataFrame) -> LiveView:
@@ -71,7 +73,7 @@ def product_totals(products: DataFrame) -> LiveView:
     def condense(sales: DataFrame) -> DataFrame:
         return with_category(facts.totals_by(sales, "product_id"))
 
-    return LiveView(MergedTable("product_totals", ["product_id"], fold), condense)
+    return LiveView(MergedTable("product_totals", ["product_id"], fold, _UNROUNDED), condense)
 
 
 def last_purchases() -> LiveView:
@@ -109,4 +111,4 @@ def customer_spells(gap_days: int = 30) -> LiveView:
             )
         )
 
-    return LiveView(MergedTable("customer_spells", ["customer_id"], fold), condense)
+    return LiveView(MergedTable("customer_spells", ["customer_id"], fold, _UNROUNDED), condense)
