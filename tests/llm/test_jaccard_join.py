@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tillhouse.llm import prefix_links
 from tillhouse.llm.jaccard_join import (
     cheapest_match_count,
     drop_near_duplicates,
@@ -31,13 +32,15 @@ def by_brute_force(docs, threshold=Fraction(3, 4), length=5):
         return {tuple(words[start : start + length]) for start in starts}
 
     rows = [(doc_id, shingles(text)) for doc_id, text in docs if doc_id is not None]
-    labels = list(range(len(rows)))
+    known = [(doc_id, text or "") for doc_id, text in docs if doc_id is not None]
+    stands_under = [min(i for i, other in known if other == text) for _, text in known]
+    labels = list(stands_under)
     for (a, (_, one)), (b, (_, other)) in combinations(enumerate(rows), 2):
         if one and labels[a] != labels[b] and len(one & other) >= threshold * len(one | other):
             merged, into = labels[b], labels[a]
             labels = [into if label == merged else label for label in labels]
     least = {n: min(row[0] for row, m in zip(rows, labels) if m == n) for n in set(labels)}
-    results = [(doc_id, len(own), least[label]) for (doc_id, own), label in zip(rows, labels)]
+    results = [(i, len(own), least[label] if own else i) for (i, own), label in zip(rows, labels)]
     return Counter(results + [(None, None, None)] * (len(docs) - len(rows)))
 
 
@@ -49,7 +52,9 @@ def test_classes_equal_brute_force(spark, threshold, length):
     assert bag(classes) == by_brute_force(docs, threshold, length)
 
 
-def test_families_and_chains_around_the_threshold(spark, as_if_large):
+def test_families_and_chains_around_the_threshold(spark, as_if_large, monkeypatch):
+    for name, small in {"_SHINGLES_PER_TILE": 3000, "_POSTINGS_PER_SALT": 40, "_PROBES_PER_POSTING": 0}.items():
+        monkeypatch.setattr(prefix_links, name, small)
     rng = random.Random(3)
     original = prose(rng, 120)
     texts = [edited(rng, original, rng.randint(1, 5)) for _ in range(300)]

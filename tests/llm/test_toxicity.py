@@ -80,6 +80,11 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert max(clean, one_word) < 0.3 and toxic >= 0.7
 
 
+def test_repeating_a_word_adds_nothing(spark, model):
+    once, often = scores(spark, model, ["knit", "knit " * 500])
+    assert once == often < 0.7
+
+
 def test_null_empty_and_repeated_rows_and_clashing_columns(spark, model):
     docs = [(1, None), (2, ""), (None, "ba ce"), (3, "di fo"), (3, "di fo"), (4, "you nitwit")]
     kept = drop_toxic(with_clashing_columns(frame(spark, docs)), model)

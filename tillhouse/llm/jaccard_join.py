@@ -5,38 +5,32 @@ rare to common, two similar sets share a shingle in their short prefixes; with e
 m - 1, they share m. Every text picks its own m from the estimated cost of its candidates, and a pair
 is verified only if its prefixes share as many shingles as the smaller m of the two.
 
-A large family of near copies must not be expanded into pairs. So texts first try one lead each, the
-pivot of their prefix shingles, which joins most of a family in linear work. The full join then runs
-only across the components found so far: a link within one would change no result.
+This module makes the prefixes; `prefix_links` joins them.
 """
 
 from fractions import Fraction
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, mix, sequence_hashes
 from tillhouse.llm.columns import by_position
-from tillhouse.llm.shards import SHARD_BYTES, Columns, KeyCensus, Shards, text_bytes, text_digest
-from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.llm.packing import Columns
+from tillhouse.llm.prefix_links import linked_components
+from tillhouse.llm.shards import SHARD_BYTES, KeyCensus, Shards, text_bytes, text_digest
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Workspace
 
 _SIGNATURE = (
-    "id long, digest binary, size long,"
-    " shared binary, prefix array<long>, skipped long, matches int, typicality double"
+    "id long, digest binary, size long, shared binary, prefix array<long>, frequencies array<long>,"
+    " skipped long, matches int, typicality double"
 )
-_ENTRY = ("node", "component", "size", "matches", "place")
 _MOST_MATCHES = 8
 # Comparing one shingle in a verification, relative to shuffling and joining one posting.
 _VERIFICATION_COST = 0.05
-_POSTINGS_PER_TILE = 512
-_AFFORDABLE_PAIRS_PER_POSTING = 4
 
 
 def near_duplicate_classes(
@@ -53,9 +47,10 @@ def near_duplicate_classes(
     shingles, known by 64-bit hashes; a shorter text is one shingle. Two texts link if the Jaccard
     similarity of their sets is at least `threshold`. Texts of any length are read whole.
 
-    A null or wordless text links with nothing, not even its copies. Rows are judged by their texts,
-    also where ids repeat, so repeated rows get equal results. A row without an id takes no part
-    and gets nulls. Other columns are ignored, and no rows give no rows.
+    A null or wordless text links with nothing, not even its copies. Repeated rows get equal
+    results. A text stands under the least id that has it, and texts that stand under one id are in
+    one class. A row without an id takes no part and gets nulls. Other columns are ignored, and no
+    rows give no rows.
     """
     classes = _classes(docs, threshold, shingle_words, id_column, text_column, shard_bytes)
     return classes.select(F.col("id").alias(id_column), "n_shingles", "component_id")
@@ -100,14 +95,10 @@ def _classes(
         shards = Shards.of_distinct_texts(docs, id_column, text_column, shard_bytes, workspace)
         texts = _signatures(shards, threshold, shingle_words)
         workspace.release(shards.table)
-        linkable = texts.where(F.isnotnull("matches"))
-        placed = workspace.store(
-            texts.join(_components(linkable, threshold, workspace), "node", "left").select(
-                "id", "digest", "size", F.coalesce("component", "node").alias("component")
-            )
+        components = linked_components(texts.where(F.isnotnull("matches")), threshold, workspace)
+        by_digest = texts.join(components, "id", "left").select(
+            "digest", "size", F.coalesce("component", "id").alias("least_id")
         )
-        least_ids = placed.groupBy("component").agg(F.min("id").alias("least_id"))
-        by_digest = lookup(placed, least_ids, "component").select("digest", "size", "least_id")
         rows = workspace.store(
             docs.select(
                 F.col(id_column).cast("long").alias("id"),
@@ -169,157 +160,16 @@ def _signatures(shards: Shards, threshold: Fraction, shingle_words: int) -> Data
         shingles, frequencies = shingles[shared].view(np.int64), frequencies[shared]
         offsets = np.searchsorted(owners[shared], np.arange(len(ids) + 1))
 
-        signed = [(None,) * 5] * len(ids)
+        signed = [(None,) * 6] * len(ids)
         for text in np.flatnonzero(np.diff(offsets) >= np.maximum(overlaps, 1)):
-            own = slice(offsets[text], offsets[text + 1])
+            own, size, overlap = slice(*offsets[text : text + 2]), sizes[text], overlaps[text]
             order = np.lexsort((shingles[own], frequencies[own]))
-            matches = cheapest_match_count(frequencies[own][order], sizes[text], overlaps[text])
-            prefix = shingles[own][order[: len(order) - overlaps[text] + matches]]
-            skipped, typicality = sizes[text] - len(order), frequencies[own].sum() / sizes[text]
-            signed[text] = shingles[own].tobytes(), prefix, skipped, matches, typicality
+            ranked, counts = shingles[own][order], frequencies[own][order]
+            matches = cheapest_match_count(counts, size, overlap)
+            prefix = [column[: len(order) - overlap + matches] for column in (ranked, counts)]
+            signed[text] = ranked.tobytes(), *prefix, size - len(order), matches, counts.sum() / size
         return ids, digests, sizes, *map(list, zip(*signed))
 
     answers = census.take(shards, lambda texts: _shingles(texts, shingle_words))
     signatures = shards.rows(sign, _SIGNATURE, answers)
     return shards.workspace.store(signatures.withColumn("node", F.monotonically_increasing_id()))
-
-
-class _OpenLists(NamedTuple):
-    """The posting lists that span several components, and what joining them in full would cost."""
-
-    postings: DataFrame
-    length: int
-    pairs: int
-
-
-def _components(texts: DataFrame, threshold: Fraction, workspace: Workspace) -> DataFrame:
-    """Follow leads for as long as that pays, and then join what is left in full."""
-    postings = texts.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "shingle",
-        "node",
-        F.col("node").alias("component"),
-        "size",
-        "matches",
-        (F.col("skipped") + F.col("place")).alias("place"),
-        "typicality",
-    )
-    affordable = _AFFORDABLE_PAIRS_PER_POSTING * postings.count()
-    links, before = [], None
-    for attempt in count():
-        priority = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality")
-        leads = _leads(postings, priority, threshold, workspace)
-        links.append(workspace.store(_verified(leads, texts, threshold)))
-        components = connected_components(union_all(*links))
-        remaining = _open_lists(postings, components, workspace)
-        postings = remaining.postings
-        if before:
-            workspace.release(before.postings)
-        if remaining.pairs <= affordable or before and 2 * remaining.pairs > before.pairs:
-            break
-        before = remaining
-
-    if remaining.length:
-        candidates = workspace.store(_all_candidates(postings, threshold))
-        links.append(workspace.store(_verified(candidates, texts, threshold)))
-        if not links[-1].isEmpty():
-            return connected_components(union_all(*links))
-    return components
-
-
-def _leads(
-    postings: DataFrame, priority: Column, threshold: Fraction, workspace: Workspace
-) -> DataFrame:
-    """For each text, the pivot with which it shares the most prefix shingles, if enough."""
-    pivots = postings.groupBy("shingle").agg(
-        F.max(F.struct(priority.alias("priority"), *_ENTRY)).alias("other")
-    )
-    met = lookup(postings.select("shingle", *_ENTRY), pivots, "shingle", "inner")
-    best = F.max(F.struct("common", "partner"))["partner"].alias("partner")
-    return workspace.store(_with_enough_matches(met, threshold).groupBy("node").agg(best))
-
-
-def _open_lists(postings: DataFrame, components: DataFrame, workspace: Workspace) -> _OpenLists:
-    """Drop the settled lists. In the others, mark as `outside` all but the largest component."""
-    labelled = workspace.store(
-        postings.select("shingle", *_ENTRY, "typicality")
-        .drop("component")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    lists = workspace.store(
-        labelled.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("length"), F.max(F.struct("count", "component")).alias("largest"))
-        .where(F.col("length") > F.col("largest.count"))
-    )
-    pairs = (F.col("length") - F.col("largest.count")) * F.col("length").cast("double")
-    totals = lists.agg(F.sum("length"), F.sum(pairs)).first()
-    still_open = workspace.store(
-        lookup(labelled, lists, "shingle", "inner")
-        .withColumn("outside", F.col("component") != F.col("largest.component"))
-        .drop("largest")
-    )
-    workspace.release(labelled, lists)
-    return _OpenLists(still_open, *[int(total or 0) for total in totals])
-
-
-def _all_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join the outsiders of each list to all of it. A long list is cut into tiles for that."""
-    tiles = F.ceil(F.col("length") / _POSTINGS_PER_TILE)
-    outsiders = postings.where("outside").select(
-        "shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *_ENTRY
-    )
-    listed = postings.select(
-        "shingle",
-        F.pmod(F.xxhash64("node"), tiles).alias("tile"),
-        F.struct(*_ENTRY, "outside").alias("other"),
-    )
-    once = ~F.col("other.outside") | (F.col("node") < F.col("other.node"))
-    met = outsiders.join(listed, ["shingle", "tile"]).where(once)
-    return _with_enough_matches(met, threshold, directed=False).select("node", "partner")
-
-
-def _with_enough_matches(met: DataFrame, threshold: Fraction, directed: bool = True) -> DataFrame:
-    """Count the meetings of postings with `other` ones, and keep the pairs that have enough.
-
-    If a pair links, its first m common shingles leave room behind them for the rest of the overlap
-    that the two sizes need. So meetings later in either set need not be counted.
-    """
-    above, below = threshold.numerator, threshold.numerator + threshold.denominator
-    overlap = F.expr(f"(({above} * (size + other.size)) + {below - 1}) div {below}")
-    needed = F.least("matches", "other.matches")
-    possible = (
-        (F.col("component") != F.col("other.component"))
-        & (overlap <= F.least("size", "other.size"))
-        & (F.col("place") < F.col("size") - overlap + needed)
-        & (F.col("other.place") < F.col("other.size") - overlap + needed)
-    )
-    ends = [F.col("node"), F.col("other.node")]
-    node, partner = ends if directed else (F.least(*ends), F.greatest(*ends))
-    return (
-        met.where(possible)
-        .groupBy(node.alias("node"), partner.alias("partner"))
-        .agg(F.count("*").alias("common"), F.min(needed).alias("needed"))
-        .where(F.col("common") >= F.col("needed"))
-    )
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-
-    @F.arrow_udf("long")
-    def common_shingles(these: pa.Array, those: pa.Array) -> pa.Array:
-        counts = []
-        for pair in zip(these, those):
-            sets = [np.frombuffer(packed.as_py(), np.int64) for packed in pair]
-            counts.append(len(np.intersect1d(*sets, assume_unique=True)))
-        return pa.array(counts, pa.int64())
-
-    sets = texts.select("node", "size", "shared")
-    with_own = lookup(pairs, sets, "node", "inner")
-    partners = sets.toDF("partner", "partner_size", "partner_shared")
-    common = common_shingles("shared", "partner_shared")
-    sizes = F.col("size") + F.col("partner_size")
-    similar = common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    return lookup(with_own, partners, "partner", "inner", pairs).where(similar)["node", "partner"]

@@ -9,12 +9,14 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
+def fit_svm(
+    features: np.ndarray, positive: np.ndarray, cost: float, start: np.ndarray | None = None
+) -> np.ndarray:
     """A support vector machine with squared hinge loss, solved in the primal (Chapelle, 2007)."""
     signed = np.column_stack([features, np.ones(len(features))])
     signed[~positive] *= -1
     ridge = np.eye(signed.shape[1]) / (2 * cost)
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(signed.shape[1]) if start is None else start.copy()
 
     def loss(at: np.ndarray) -> float:
         return at @ ridge @ at + np.square(np.maximum(0, 1 - signed @ at)).sum()

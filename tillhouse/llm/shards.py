@@ -4,31 +4,35 @@ The corpus is stored as shards of bounded size. In an exchange every shard sends
 records to buckets, packed as one compressed row per bucket. Spark groups them, each bucket answers
 record by record, and Spark brings the answers back. A record needs no address, since its place in
 the message tells where it is from, and a hot key costs one record per shard however often it occurs.
+
+With very many buckets such messages would be tiny and countless. They then pass through relays,
+which each merge those of some shards and split them by finer ranges of buckets, and the answers
+retrace that way. So messages keep their size, at one more shuffle per 256-fold growth.
 """
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import bytes_of, offsets_of, run_heads, slices_within, texts_of
+from tillhouse.llm.arrays import bytes_of, run_heads, slices_within
+from tillhouse.llm.packing import Columns, pack, pack_parts, unpack, unpack_joined
 from tillhouse.sources.scratch import Workspace
 
 # A task needs up to about a hundred times this much memory. Larger shards make fuller messages.
 SHARD_BYTES = 2 << 20
 
-Columns = Sequence[np.ndarray | pa.Array]
-
 _MESSAGE = "shard long, bucket long, payload binary"
+_ADDRESS = ("shard", "bucket")
+_FAN_OUT_BITS = 8
 _ROW_OVERHEAD_BYTES = 48
 # Payloads are large and already compressed, so Parquet should cut small row groups and no more.
 _PACKED_ROWS = {
@@ -76,11 +80,12 @@ class Shards:
             for ids, digests, data in (batch.columns for batch in batches):
                 sizes = np.diff(bytes_of(data)[1]) + _ROW_OVERHEAD_BYTES
                 for part in slices_within(sizes, shard_bytes):
-                    payload = _pack([ids[part].to_numpy(), digests[part], data[part]])
+                    payload = pack([ids[part].to_numpy(), digests[part], data[part]])
                     yield pa.record_batch({"payload": [payload]})
 
         rows = texts.mapInArrow(packed, "payload binary")
-        numbered = rows.withColumn("shard", F.monotonically_increasing_id())
+        # The hash of a long is one to one, and spreads the shards evenly over its leading bits.
+        numbered = rows.withColumn("shard", F.xxhash64(F.monotonically_increasing_id()))
         table = space.store(numbered, **_PACKED_ROWS)
         return cls(table, table.count(), shard_bytes, space)
 
@@ -91,7 +96,7 @@ class Shards:
     def advance(self, work: Callable[..., Columns], *answers: DataFrame) -> Self:
         """Replace each shard by what `work` makes of it. The old shards and the answers go."""
         rows = self._visit(
-            lambda shard, *held: ([_pack(work(*held))], [shard]),
+            lambda shard, *held: ([pack(work(*held))], [shard]),
             "payload binary, shard long",
             answers,
         )
@@ -101,6 +106,7 @@ class Shards:
 
     def exchange(
         self,
+        bucket_count: int,
         ask: Callable[..., tuple[np.ndarray, Columns]],
         answer: Callable[..., np.ndarray],
         *earlier_answers: DataFrame,
@@ -110,25 +116,30 @@ class Shards:
         `ask` gives the ascending buckets of a shard's records, and their columns. `answer` gets a
         bucket's number and the columns of all its records, and gives an integer for each record.
         """
+        hops = _hops(self.count, bucket_count)
+        relayed = len(hops) > 1
 
         def send(shard: int, *held: Columns) -> Sequence:
             buckets, records = ask(*held)
-            cuts = [*np.flatnonzero(run_heads(buckets)).tolist(), len(buckets)]
-            payloads = [_pack([c[a:b] for c in records]) for a, b in zip(cuts, cuts[1:])]
-            return [shard] * len(payloads), buckets[cuts[:-1]].astype(np.int64), payloads
+            buckets = buckets.astype(np.int64)
+            address = [np.full(len(buckets), shard), buckets] if relayed else []
+            destinations, payloads = _cut_by(buckets >> hops[0][1], [*address, *records])
+            return [shard] * len(payloads), destinations, payloads
 
         def reply(messages: pa.Table) -> pa.Table:
-            parts = [_unpack(payload.as_py()) for payload in messages["payload"]]
-            cuts = np.cumsum([len(part[0]) for part in parts])[:-1]
-            columns = [_joined(column) for column in zip(*parts)]
-            del parts
-            values = answer(messages["bucket"][0].as_py(), *columns)
-            payloads = pa.array([_pack([part]) for part in np.split(values, cuts)])
+            columns, cuts = unpack_joined(messages["payload"].to_pylist())
+            senders, records = (columns[:1], columns[2:]) if relayed else ([], columns)
+            values = answer(messages["bucket"][0].as_py(), *records)
+            payloads = pa.array(pack_parts([*senders, values], cuts))
             return messages.drop_columns("payload").append_column("payload", payloads)
 
         messages = self._visit(send, _MESSAGE, earlier_answers)
-        replies = messages.groupBy("bucket").applyInArrow(reply, _MESSAGE)
-        return self.workspace.store(replies, **_PACKED_ROWS)
+        for hop, following in pairwise(hops):
+            messages = _relay(messages, hop, following, refined=1)
+        messages = messages.groupBy("bucket").applyInArrow(reply, _MESSAGE)
+        for hop, following in pairwise(reversed(hops)):
+            messages = _relay(messages, hop, following, refined=0)
+        return self.workspace.store(messages, **_PACKED_ROWS)
 
     def _visit(
         self, work: Callable[..., Sequence], schema: str, answers: Sequence[DataFrame]
@@ -137,7 +148,7 @@ class Shards:
         arrow_schema, exchanges = to_arrow_schema(struct), len(answers)
 
         def visit(shard: dict, *answered: np.ndarray) -> pa.Table:
-            columns = work(shard["shard"], _unpack(shard["payload"]), *answered)
+            columns = work(shard["shard"], *unpack([shard["payload"]]), *answered)
             return pa.table(list(columns), schema=arrow_schema)
 
         def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +158,9 @@ class Shards:
 
         def with_answers(shard: pa.Table, replies: pa.Table) -> pa.Table:
             parts = [[np.empty(0, np.int64)] for _ in range(exchanges)]
-            for reply in replies.sort_by("bucket").to_pylist():
-                parts[reply["exchange"]] += _unpack(reply["payload"])
+            ordered = replies.sort_by("bucket").select(["exchange", "payload"]).to_pydict()
+            for number, columns in zip(ordered["exchange"], unpack(ordered["payload"])):
+                parts[number] += columns
             return visit(shard.to_pylist()[0], *map(np.concatenate, parts))
 
         if not answers:
@@ -171,8 +183,8 @@ class KeyCensus:
 
     def __init__(self, shards: Shards):
         self._bits = min(63, max(32, (shards.count * shards.shard_bytes).bit_length() + 10))
-        buckets = max(1, ceil(shards.count / self._SHARDS_PER_BUCKET))
-        self._bucket_width = np.uint64(-(-(1 << self._bits) // buckets))
+        self._buckets = max(1, ceil(shards.count / self._SHARDS_PER_BUCKET))
+        self._bucket_width = np.uint64(-(-(1 << self._bits) // self._buckets))
 
     def take(
         self, shards: Shards, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -192,7 +204,7 @@ class KeyCensus:
             totals = np.minimum(np.bincount(groups, counts), np.iinfo(np.int32).max)
             return totals.astype(np.int32)[groups]
 
-        return shards.exchange(ask, answer)
+        return shards.exchange(self._buckets, ask, answer)
 
     def counts(self, keys: np.ndarray, answers: np.ndarray) -> np.ndarray:
         """The count of each of a shard's keys, from that shard's answers."""
@@ -208,34 +220,36 @@ class KeyCensus:
         return order, short, np.flatnonzero(run_heads(short))
 
 
-def _joined(parts: Columns) -> np.ndarray | pa.Array:
-    return pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
+def _hops(shards: int, buckets: int) -> list[tuple[int, int]]:
+    """For each leg of the way, the trailing bits of shard and bucket that its messages ignore."""
+    bucket_bits = (buckets - 1).bit_length()
+    legs = max(1, ceil(bucket_bits / _FAN_OUT_BITS))
+    step, spare = ceil(bucket_bits / legs), 64 - shards.bit_length()
+    return [(leg and min(63, spare + leg * step), (legs - 1 - leg) * step) for leg in range(legs)]
 
 
-def _pack(columns: Columns) -> bytes:
-    return pickle.dumps([_squeezed(column) for column in columns])
+def _relay(
+    messages: DataFrame, hop: tuple[int, int], following: tuple[int, int], refined: int
+) -> DataFrame:
+    """Merge messages by one part of their address, and split them by the `refined` other part.
 
+    The records of a shard keep their order, by which it recognizes its answers.
+    """
+    merged = _ADDRESS[1 - refined]
+    coarser = F.shiftright(merged, following[1 - refined] - hop[1 - refined])
 
-def _unpack(payload: bytes) -> list[np.ndarray | pa.Array]:
-    return [_restored(*squeezed) for squeezed in pickle.loads(payload)]
-
+    def regroup(group: pa.Table) -> pa.Table:
+        columns, _ = unpack_joined(group.sort_by("arrived_as")["payload"].to_pylist())
+        finer = columns[refined] >> following[refined]
+        order = np.argsort(finer, kind="stable")
+        destinations, payloads = _cut_by(finer[order], [column.take(order) for column in columns])
+        shared = np.full(len(payloads), group[merged][0].as_py())
+        return pa.table({merged: shared, _ADDRESS[refined]: destinations, "payload": payloads})
 
-def _squeezed(column: np.ndarray | pa.Array) -> tuple:
-    """Integers compress well byte plane by byte plane, and ascending ones as differences."""
-    if isinstance(column, pa.Array):
-        data, offsets = bytes_of(column)
-        return "text", _squeezed(offsets), zstandard.compress(data.tobytes(), 1)
-    ascending = bool((column[1:] >= column[:-1]).all())
-    values = np.array(column)
-    if ascending:
-        values[1:] -= column[:-1]
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.str, ascending, zstandard.compress(planes.tobytes(), 1)
+    arrived = messages.withColumns({"arrived_as": F.col(merged), merged: coarser})
+    return arrived.groupBy(*_ADDRESS).applyInArrow(regroup, _MESSAGE)
 
 
-def _restored(kind: str, layout: bool | tuple, squeezed: bytes) -> np.ndarray | pa.Array:
-    data = np.frombuffer(zstandard.decompress(squeezed), np.uint8)
-    if kind == "text":
-        return texts_of(data, _restored(*layout))
-    values = data.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind)
-    return np.cumsum(values, dtype=kind) if layout else values
+def _cut_by(destinations: np.ndarray, columns: Columns) -> tuple[np.ndarray, list[bytes]]:
+    starts = np.flatnonzero(run_heads(destinations))
+    return destinations[starts], pack_parts(columns, [*starts.tolist(), len(destinations)])

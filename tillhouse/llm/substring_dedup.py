@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import Words, refine, sequence_hashes
-from tillhouse.llm.shards import SHARD_BYTES, Columns, KeyCensus, Shards
+from tillhouse.llm.packing import Columns
+from tillhouse.llm.shards import SHARD_BYTES, KeyCensus, Shards
 from tillhouse.llm.spans import SPANS_BY_TEXT, cut_spans, spans_by_text
 from tillhouse.sources.scratch import Workspace
 
@@ -159,8 +160,8 @@ class _SharedAnchors:
 
 
 def _repeated_spans(shards: Shards, cover: _Cover, crowd: int) -> DataFrame:
-    census = KeyCensus(shards)
-    settings = census, cover, crowd, shards.count // _SHARDS_PER_BUCKET + 1
+    census, buckets = KeyCensus(shards), shards.count // _SHARDS_PER_BUCKET + 1
+    settings = census, cover, crowd, buckets
 
     def anchor_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
@@ -199,7 +200,7 @@ def _repeated_spans(shards: Shards, cover: _Cover, crowd: int) -> DataFrame:
         return spans_by_text(*shard[:2], owners, starts, cover.window)
 
     counts = census.take(shards, anchor_keys)
-    verdicts = shards.exchange(surroundings, extend, counts)
+    verdicts = shards.exchange(buckets, surroundings, extend, counts)
     return shards.rows(spans, SPANS_BY_TEXT, counts, verdicts)
 
 

@@ -15,7 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
     bytes_of,
@@ -26,13 +28,18 @@ from tillhouse.llm.arrays import (
     ranges,
     run_heads,
 )
-from tillhouse.llm.shards import SHARD_BYTES, Columns, KeyCensus, Shards
+from tillhouse.llm.packing import Columns
+from tillhouse.llm.shards import SHARD_BYTES, KeyCensus, Shards
 from tillhouse.llm.spans import SPANS_BY_TEXT, covered_runs, cut_spans, spans_by_text
+from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.scratch import Workspace
 
 _BYTES_IN_FIRST_RANK = 7
 _SAMPLES_PER_RANGE = 32
+# Bounds the broadcast of the ranges' edges to 256 MB.
+_MOST_RANGES = 1 << 24
 _UNIQUE = 0
+_ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_bytes(
@@ -78,14 +85,14 @@ class _Passages(NamedTuple):
 
     def pairs(self, known: int, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions still in play, each with two ranks of `known` bytes that span `wanted`."""
-        ranks, offset = self.ranks, wanted - known
+        ranks, offset, in_play = self.ranks, wanted - known, _window_fits(self.sizes, wanted)
         if ranks.dtype == np.uint8:
-            leading = eight_bytes_at(ranks, ">")[: len(ranks)] >> np.uint64(64 - 8 * known)
-            ranks = leading.view(np.int64) + 1
-        in_play = (ranks != _UNIQUE) & _window_fits(self.sizes, wanted)
-        in_play[:-offset] &= ranks[offset:] != _UNIQUE
+            ranks = (eight_bytes_at(ranks, ">") >> np.uint64(64 - 8 * known)).view(np.int64)
+            positions, unshared = np.flatnonzero(in_play), (1 << 8 * offset) - 1
+            return positions, ranks[positions], ranks[offset:][positions] & unshared
+        in_play[:-offset] &= (ranks[:-offset] != _UNIQUE) & (ranks[offset:] != _UNIQUE)
         positions = np.flatnonzero(in_play)
-        return positions, ranks[positions], ranks[positions + offset]
+        return positions, ranks[positions], ranks[offset:][positions]
 
 
 class _SortedPairs:
@@ -94,10 +101,21 @@ class _SortedPairs:
     def __init__(self, passages: _Passages, known: int, wanted: int):
         positions, first, second = passages.pairs(known, wanted)
         order, self.heads, self.sizes = _sort_pairs(first, second)
-        self.positions = positions[order]
-        self.first, self.second = first[order[self.heads]], second[order[self.heads]]
-        self.ids = np.repeat(passages.ids[passages.owners], passages.sizes)[self.positions]
-        self.least_ids = np.minimum.reduceat(self.ids, self.heads)
+        self.positions, samples = positions[order], order[self.heads]
+        self.first, self.second = first[samples], second[samples]
+        self._passages = passages
+
+    def ids(self) -> np.ndarray:
+        """The id of each pair's text."""
+        passages = self._passages
+        return np.repeat(passages.ids[passages.owners], passages.sizes)[self.positions]
+
+    def reduced(self, ids: np.ndarray, reducer: np.ufunc) -> np.ndarray:
+        """The least or the greatest id in each run. Most runs are single, and cost nothing."""
+        reduced, several = ids[self.heads], np.flatnonzero(self.sizes > 1)
+        members = ids[ranges(self.heads[several], self.sizes[several])]
+        reduced[several] = reducer.reduceat(members, offsets_of(self.sizes[several])[:-1])
+        return reduced
 
     def ranges(self, bounds: np.ndarray) -> np.ndarray:
         """The range of the whole order in which each run lies."""
@@ -115,11 +133,12 @@ def _prefix_lengths(min_bytes: int) -> list[int]:
 
 def _reranked(shards: Shards, known: int, wanted: int) -> Shards:
     """One doubling. A new rank is the number of its range, followed by its place in that range."""
-    bounds = shards.table.sparkSession.sparkContext.broadcast(_range_bounds(shards, known, wanted))
+    bounds = _range_bounds(shards, known, wanted)
 
     def ask(shard: Columns) -> tuple[np.ndarray, Columns]:
         pairs = _SortedPairs(_Passages(*shard), known, wanted)
-        shared = np.maximum.reduceat(pairs.ids, pairs.heads) != pairs.least_ids
+        ids = pairs.ids()
+        shared = pairs.reduced(ids, np.minimum) != pairs.reduced(ids, np.maximum)
         return pairs.ranges(bounds.value), [pairs.first, pairs.second, shared.view(np.uint8)]
 
     def rank(number: int, first: np.ndarray, second: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -139,52 +158,58 @@ def _reranked(shards: Shards, known: int, wanted: int) -> Shards:
         ranks[pairs.positions] = np.repeat(new_ranks, pairs.sizes)
         return passages._replace(ranks=ranks)
 
-    return shards.advance(adopt, shards.exchange(ask, rank))
+    return shards.advance(adopt, shards.exchange(len(bounds.value) + 1, ask, rank))
 
 
 def _repeated_spans(shards: Shards, known: int, wanted: int) -> DataFrame:
     """The last doubling, in which each run of equal suffixes is settled by its least id."""
-    bounds = shards.table.sparkSession.sparkContext.broadcast(_range_bounds(shards, known, wanted))
+    bounds = _range_bounds(shards, known, wanted)
 
     def ask(shard: Columns) -> tuple[np.ndarray, Columns]:
         pairs = _SortedPairs(_Passages(*shard), known, wanted)
-        return pairs.ranges(bounds.value), [pairs.first, pairs.second, pairs.least_ids]
+        least_ids = pairs.reduced(pairs.ids(), np.minimum)
+        return pairs.ranges(bounds.value), [pairs.first, pairs.second, least_ids]
 
     def seen_earlier(_: int, first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.ndarray:
         order, heads, sizes = _sort_pairs(first, second)
-        answers = np.empty(len(order), np.uint8)
-        answers[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], heads), sizes)
+        answers, ids = np.empty(len(order), np.uint8), ids[order]
+        answers[order] = ids > np.repeat(np.minimum.reduceat(ids, heads), sizes)
         return answers
 
     def spans(shard: Columns, answers: np.ndarray) -> Columns:
         passages = _Passages(*shard)
         pairs = _SortedPairs(passages, known, wanted)
-        elsewhere = np.repeat(answers == 1, pairs.sizes)
-        here = pairs.ids > np.repeat(pairs.least_ids, pairs.sizes)
-        positions = np.sort(pairs.positions[elsewhere | here])
+        ids, repeated = pairs.ids(), np.zeros(len(passages.ranks), bool)
+        here = ids > np.repeat(pairs.reduced(ids, np.minimum), pairs.sizes)
+        repeated[pairs.positions] = here | np.repeat(answers == 1, pairs.sizes)
+        positions = np.flatnonzero(repeated)
         passage = owners_of(passages.sizes)[positions]
         starts = positions + (passages.starts - offsets_of(passages.sizes)[:-1])[passage]
         owners = passages.owners[passage]
         return spans_by_text(passages.ids, passages.digests, owners, starts, wanted)
 
-    return shards.rows(spans, SPANS_BY_TEXT, shards.exchange(ask, seen_earlier))
+    answers = shards.exchange(len(bounds.value) + 1, ask, seen_earlier)
+    return shards.rows(spans, SPANS_BY_TEXT, answers)
 
 
-def _range_bounds(shards: Shards, known: int, wanted: int) -> np.ndarray:
-    """Pairs that cut the order into ranges which a task can sort, from a sample drawn by hash."""
+def _range_bounds(shards: Shards, known: int, wanted: int) -> Broadcast:
+    """Pairs that cut the order into ranges which a task can sort, from a seeded sample."""
     pairs_per_range = shards.shard_bytes // 2
-    sampled_below = np.uint64((2**64 - 1) // max(1, pairs_per_range // _SAMPLES_PER_RANGE))
+    share = min(1.0, _SAMPLES_PER_RANGE / pairs_per_range)
 
     def sample(shard: Columns) -> Columns:
         _, first, second = _Passages(*shard).pairs(known, wanted)
-        # A shard draws its own sample, or else all would add the same hot pairs.
-        salt = mix(shard[0][:1])
-        drawn = mix(mix(first) + second.view(np.uint64) + salt) <= sampled_below
+        chance = np.random.default_rng(mix(shard[0][:1]))
+        drawn = chance.choice(len(first), chance.binomial(len(first), share))
         return np.unique(np.stack([first[drawn], second[drawn]]), axis=1)
 
-    drawn = shards.rows(sample, "first long, second long").toArrow()
-    ordered = np.sort(_comparable(drawn["first"].to_numpy(), drawn["second"].to_numpy()))
-    return ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].copy()
+    drawn = shards.workspace.store(shards.rows(sample, "first long, second long"))
+    if drawn.count() > _MOST_RANGES * _SAMPLES_PER_RANGE:
+        raise ValueError("a corpus of this size needs larger shards")
+    numbered = number_rows(drawn, drawn.columns, "nth")
+    chosen = numbered.where(F.col("nth") % _SAMPLES_PER_RANGE == 0).drop("nth").toArrow()
+    bounds = np.sort(_comparable(*[column.to_numpy() for column in chosen.columns]))
+    return drawn.sparkSession.sparkContext.broadcast(bounds)
 
 
 def _comparable(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -194,12 +219,10 @@ def _comparable(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the pairs, and the start and size of each run of equal ones in that order."""
-    by_second = np.argsort(second)
-    keys = np.unique(first, return_inverse=True)[1][by_second] << 32
-    keys |= np.arange(len(keys))
-    keys.sort()
-    order = by_second[keys & 0xFFFFFFFF]
-    heads = np.flatnonzero(run_heads(keys >> 32, second[order]))
+    # NumPy sorts 16-bit digits by radix, several times faster than it sorts whole numbers.
+    digits = [ranks.view(np.uint16)[n::4].copy() for ranks in (second, first) for n in range(4)]
+    order = np.lexsort([digit for digit in digits if (digit != digit[:1]).any()] or digits[:1])
+    heads = np.flatnonzero(run_heads(first[order], second[order]))
     return order, heads, np.diff(heads, append=len(order))
 
 
@@ -224,14 +247,12 @@ def _without_unique_windows(shards: Shards, length: int) -> Shards:
 def _minimizer_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with one minimizer: its key, its text, its first window and size."""
     data, offsets = bytes_of(texts)
-    word = min(8, length)
-    gram = word * max(1, 2 * length // (3 * word))
-    words = mix(eight_bytes_at(data) << np.uint64(64 - 8 * word))
-    least = np.zeros(len(data), np.uint64)
-    for step, factor in zip(range(0, gram, word), mix(np.arange(gram)) | np.uint64(1)):
-        later = words[step : len(data)]
-        least[: len(later)] += later * factor
-    del words
+    gram = min(8, length)
+    least = eight_bytes_at(data)[: len(data)] * np.uint64((_ODD_FACTOR << 64 - 8 * gram) % 2**64)
+    least ^= least >> np.uint64(32)
+    while 3 * gram <= length:
+        least[:-gram] += least[gram:] * np.uint64(pow(_ODD_FACTOR, gram + 1, 2**64))
+        gram *= 2
     spanned, grams_per_window = 1, length - gram + 1
     while spanned < grams_per_window:
         step = min(spanned, grams_per_window - spanned)

@@ -1,8 +1,8 @@
 """Scoring toxicity with a support vector machine over a subsequence string kernel.
 
-The kernel between two sentences is the sum of `string_kernel` over their pairs of words. Nyström's
-method replaces it by the similarities to a few landmark words, on which a linear machine is fitted.
-A sentence's margin is then a sum over its words, so scoring evaluates each distinct word once.
+The kernel between two sentences is the sum of `string_kernel` over their pairs of distinct words.
+Nyström's method replaces it by the similarities to a few landmark words, on which a linear machine
+is fitted. A sentence's margin is then a sum over its words, so a task evaluates each word once.
 
 The machine learns from labelled sentences. Where a label is for a longer text, all sentences of a
 clean one are clean, and the worst sentence of a toxic one is toxic (Andrews et al., "Support Vector
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -96,24 +97,23 @@ def fit_toxicity(
 
     sums = sentences.sums(blame / (texts_with + 1))
     unused = np.flatnonzero(~toxic[sentences.owners])
-    clean = unused[:: len(unused) // _CLEAN_SENTENCES_PER_PASS + 1]
+    ordinary = unused[:: len(unused) // _CLEAN_SENTENCES_PER_PASS + 1]
+    unused = np.setdiff1d(unused, ordinary, assume_unique=True)
+    clean, machine = [sentences.kernel_rows(kernel, ordinary)], None
     for _ in range(_PASSES):
-        unused = np.setdiff1d(unused, clean)
-        clean = np.append(clean, unused[np.argsort(-sums[unused])[:_CLEAN_SENTENCES_PER_PASS]])
+        hardest, unused = np.split(unused[np.argsort(-sums[unused])], [_CLEAN_SENTENCES_PER_PASS])
+        clean.append(sentences.kernel_rows(kernel, hardest))
         witnesses = np.lexsort((-sums, sentences.owners))[sentences.firsts[toxic]]
-        disguised = _Sentences(sentences.with_inserted_letters(witnesses))
-        rows = [
-            sentences.kernel_rows(kernel, clean),
-            sentences.kernel_rows(kernel, witnesses),
-            disguised.kernel_rows(kernel, disguised.firsts),
-        ]
-        features = np.concatenate(rows) @ basis
-        positive = np.arange(len(features)) >= len(clean)
-        coefficients = basis @ fit_svm(features, positive, _MISTAKE_COST)[:-1]
+        altered = _Sentences(sentences.with_inserted_letters(witnesses))
+        disguised = altered.kernel_rows(kernel, altered.firsts)
+        features = np.vstack([*clean, sentences.kernel_rows(kernel, witnesses), disguised]) @ basis
+        positive = np.arange(len(features)) >= sum(map(len, clean))
+        machine = fit_svm(features, positive, _MISTAKE_COST, start=machine)
+        coefficients = basis @ machine[:-1]
         sums = sentences.sums(kernel.weighted_sums(sentences.vocabulary, coefficients))
 
-    worst = np.append(np.maximum.reduceat(sums, sentences.firsts), rows[-1] @ coefficients)
-    outcomes = np.append(toxic, np.ones(len(rows[-1])))
+    worst = np.append(np.maximum.reduceat(sums, sentences.firsts), disguised @ coefficients)
+    outcomes = np.append(toxic, np.ones(len(disguised)))
     slope, intercept = fit_logistic(worst[:, None], outcomes, ridge=0.1)
     return ToxicityModel(kernel, coefficients, float(slope), float(intercept))
 
@@ -128,7 +128,7 @@ def drop_toxic(
 
 
 class _Sentences:
-    """Texts as sentences of words. Every text has a sentence, if only of the empty word.
+    """Texts as sentences of distinct words. Every text has one, if only of the empty word.
 
     A word is the letters and digits between white space, in lower case, so punctuation within it
     hides nothing. A run of single characters is one word that has been spelt out.
@@ -147,16 +147,18 @@ class _Sentences:
 
         bare = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
         bare = bare.dictionary_encode()
-        self.vocabulary, self.codes = bare.dictionary, bare.indices.to_numpy()[token_codes]
+        self.vocabulary, codes = bare.dictionary, bare.indices.to_numpy()[token_codes]
 
         closing = pc.match_substring_regex(tokens.dictionary, r"[.!?。] $")
         opening = run_heads(owners)
         opening[1:] |= closing.to_numpy(zero_copy_only=False)[token_codes[:-1]]
         lengths = np.diff(np.flatnonzero(opening), append=len(opening))
         places = ranges(np.zeros_like(lengths), lengths)
-        self.starts = np.flatnonzero(places % _LONGEST_SENTENCE_WORDS == 0)
-        self.sizes = np.diff(self.starts, append=len(places))
-        self.owners = owners[self.starts]
+        sentence_of = np.cumsum(places % _LONGEST_SENTENCE_WORDS == 0)
+        distinct = ~pd.Index(sentence_of << 32 | codes).duplicated()
+        self.codes, self.starts = codes[distinct], np.flatnonzero(run_heads(sentence_of[distinct]))
+        self.sizes = np.diff(self.starts, append=len(self.codes))
+        self.owners = owners[distinct][self.starts]
         self.firsts = np.flatnonzero(run_heads(self.owners))
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
@@ -165,7 +167,7 @@ class _Sentences:
 
     def kernel_rows(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
         """The kernel between the chosen sentences and the landmarks."""
-        parts = []
+        parts = [np.empty((0, len(kernel.landmarks)), np.float32)]
         for part in slices_within(self.sizes[chosen], 16_384):
             sizes = self.sizes[chosen[part]]
             codes = self.codes[ranges(self.starts[chosen[part]], sizes)]
