@@ -159,8 +159,8 @@ class Shards:
         def with_answers(shard: pa.Table, replies: pa.Table) -> pa.Table:
             parts = [[np.empty(0, np.int64)] for _ in range(exchanges)]
             ordered = replies.sort_by("bucket").select(["exchange", "payload"]).to_pydict()
-            for number, columns in zip(ordered["exchange"], unpack(ordered["payload"])):
-                parts[number] += columns
+            for number, (*_senders, values) in zip(ordered["exchange"], unpack(ordered["payload"])):
+                parts[number].append(values)
             return visit(shard.to_pylist()[0], *map(np.concatenate, parts))
 
         if not answers:
