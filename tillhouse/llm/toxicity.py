@@ -28,7 +28,7 @@ from tillhouse.llm.string_kernel import LandmarkKernel
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import briefly_materialized
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_SENTENCE_WORDS = 32
 _SPELT_OUT_LETTERS = 4
@@ -135,30 +135,15 @@ class _Sentences:
     """
 
     def __init__(self, texts: pa.Array):
-        stop, nothing = pa.scalar(" .", texts.type), pa.scalar("", texts.type)
-        ended = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), stop, nothing)
-        words = Words(ended)
-        single = words.sizes() == 1
-        heads = run_heads(single, words.owners)
-        runs = np.diff(np.flatnonzero(heads), append=len(heads))
-        starts = np.flatnonzero(heads | ~single | np.repeat(runs < _SPELT_OUT_LETTERS, runs))
-        tokens = words.cut_at(starts).cast(pa.large_string()).dictionary_encode()
-        owners, token_codes = words.owners[starts], tokens.indices.to_numpy()
-
-        bare = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
-        bare = bare.dictionary_encode()
-        self.vocabulary, codes = bare.dictionary, bare.indices.to_numpy()[token_codes]
-
-        closing = pc.match_substring_regex(tokens.dictionary, r"[.!?。] $")
-        opening = run_heads(owners)
-        opening[1:] |= closing.to_numpy(zero_copy_only=False)[token_codes[:-1]]
-        lengths = np.diff(np.flatnonzero(opening), append=len(opening))
-        places = ranges(np.zeros_like(lengths), lengths)
-        sentence_of = np.cumsum(places % _LONGEST_SENTENCE_WORDS == 0)
-        distinct = ~pd.Index(sentence_of << 32 | codes).duplicated()
-        self.codes, self.starts = codes[distinct], np.flatnonzero(run_heads(sentence_of[distinct]))
-        self.sizes = np.diff(self.starts, append=len(self.codes))
-        self.owners = owners[distinct][self.starts]
+        parts = list(text_slices(texts, _SLICE_BYTES))
+        vocabularies, codes, sizes, owners = zip(*[_split_sentences(texts[part]) for part in parts])
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        renumbered = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+        self.vocabulary = merged.dictionary
+        self.codes = np.concatenate([new[old] for new, old in zip(renumbered, codes)])
+        self.sizes = np.concatenate(sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.owners = np.concatenate([own + part.start for own, part in zip(owners, parts)])
         self.firsts = np.flatnonzero(run_heads(self.owners))
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
@@ -193,6 +178,34 @@ class _Sentences:
         return pa.array(texts)
 
 
+def _split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, their codes sentence by sentence, and each sentence's size and text."""
+    stop, nothing = pa.scalar(" .", texts.type), pa.scalar("", texts.type)
+    ended = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), stop, nothing)
+    words = Words(ended)
+    single = words.sizes() == 1
+    heads = run_heads(single, words.owners)
+    runs = np.diff(np.flatnonzero(heads), append=len(heads))
+    starts = np.flatnonzero(heads | ~single | np.repeat(runs < _SPELT_OUT_LETTERS, runs))
+    tokens = words.cut_at(starts).cast(pa.large_string()).dictionary_encode()
+    owners, token_codes = words.owners[starts], tokens.indices.to_numpy()
+
+    bare = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
+    bare = bare.dictionary_encode()
+    codes = bare.indices.to_numpy()[token_codes]
+
+    closing = pc.match_substring_regex(tokens.dictionary, r"[.!?。] $")
+    opening = run_heads(owners)
+    opening[1:] |= closing.to_numpy(zero_copy_only=False)[token_codes[:-1]]
+    lengths = np.diff(np.flatnonzero(opening), append=len(opening))
+    places = ranges(np.zeros_like(lengths), lengths)
+    sentence_of = np.cumsum(places % _LONGEST_SENTENCE_WORDS == 0)
+    distinct = np.flatnonzero(~pd.Index(sentence_of << 32 | codes).duplicated())
+    firsts = np.flatnonzero(run_heads(sentence_of[distinct]))
+    sizes = np.diff(firsts, append=len(distinct))
+    return bare.dictionary, codes[distinct], sizes, owners[distinct[firsts]]
+
+
 def _sample(
     docs: DataFrame,
     labels: DataFrame,
