@@ -61,7 +61,9 @@ class Calendar:
         return max((self.last_day - self.first_day).days + 1, 0)
 
     def covers(self, day: Column) -> Column:
-        return day.between(self.first_day, self.last_day)
+        # A date before the year 1000, as an empty calendar has, reaches the JVM only as text.
+        bounds = [F.lit(end.isoformat()).cast("date") for end in (self.first_day, self.last_day)]
+        return day.between(*bounds)
 
     def key(self, day: Column) -> Column:
         """The day's date key, null outside the calendar. It is computed, so no join is needed."""
