@@ -6,13 +6,14 @@ is fitted. A sentence's margin is then a sum over its words, so a task evaluates
 
 The machine learns from labelled sentences. Where a label is for a longer text, all sentences of a
 clean one are clean, and the worst sentence of a toxic one is toxic (Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning", 2002). A text is as toxic as its worst sentence, so length
-neither hides an insult nor adds up to one.
+Machines for Multiple-Instance Learning", 2002). A text is judged by its two worst sentences, not by
+a sum or a mean, and by how many it has, since the worst of many looks worse by chance.
 """
 
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ _REMEMBERED_WORDS = 1_000_000
 _LONGEST_SENTENCE_WORDS = 32
 _SPELT_OUT_LETTERS = 4
 _PASSES = 4
+_FOLDS = 8
 _CLEAN_SENTENCES_PER_PASS = 3000
 _BLAME_PASSES = 12
 _MISTAKE_COST = 2.0
@@ -40,12 +42,11 @@ _MISTAKE_COST = 2.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine, with the line that turns its margins into log odds."""
+    """A fitted machine, with the weights and the intercept that turn its evidence into log odds."""
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
-    slope: float
-    intercept: float
+    calibration: np.ndarray
 
     def score(self, text_column: str = "text") -> Column:
         """How likely each whole text is toxic, from 0 to 1. Null and empty score as no words."""
@@ -61,9 +62,8 @@ class ToxicityModel:
                     new = words.filter(pc.invert(pc.is_in(words, known)))
                     known = pa.concat_arrays([known, new])
                     weights = np.append(weights, self.kernel.weighted_sums(new, self.coefficients))
-                    sums = sentences.sums(weights[pc.index_in(words, known).to_numpy()])
-                    worst = np.maximum.reduceat(sums, sentences.firsts)
-                    yield pa.array(sigmoid(self.slope * worst + self.intercept))
+                    evidence = sentences.evidence(weights[pc.index_in(words, known).to_numpy()])
+                    yield pa.array(sigmoid(evidence @ self.calibration[:-1] + self.calibration[-1]))
 
         # Marked like this, the function is not run a second time for a filter on its result.
         return F.arrow_udf(scored, "double").asNondeterministic()(valid_text(text_column))
@@ -88,34 +88,15 @@ def fit_toxicity(
     sample = _sample(docs, labels, id_column, text_column, label_column, sample_rows, sample_bytes)
     toxic = sample["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
-        return ToxicityModel(LandmarkKernel([]), np.empty(0), 0.0, 0.0)
+        return ToxicityModel(LandmarkKernel([]), np.empty(0), np.zeros(4))
 
     sentences = _Sentences(sample["text"].combine_chunks())
     blame, texts_with, clean_texts_with = _blame(sentences, toxic)
     kernel = _choose_landmarks(sentences.vocabulary, blame, clean_texts_with, landmarks)
     basis = kernel.nystrom_basis().astype(np.float32)
-
-    sums = sentences.sums(blame / (texts_with + 1))
-    unused = np.flatnonzero(~toxic[sentences.owners])
-    ordinary = unused[:: len(unused) // _CLEAN_SENTENCES_PER_PASS + 1]
-    unused = np.setdiff1d(unused, ordinary, assume_unique=True)
-    clean, machine = [sentences.kernel_rows(kernel, ordinary)], None
-    for _ in range(_PASSES):
-        hardest, unused = np.split(unused[np.argsort(-sums[unused])], [_CLEAN_SENTENCES_PER_PASS])
-        clean.append(sentences.kernel_rows(kernel, hardest))
-        witnesses = np.lexsort((-sums, sentences.owners))[sentences.firsts[toxic]]
-        altered = _Sentences(sentences.with_inserted_letters(witnesses))
-        disguised = altered.kernel_rows(kernel, altered.firsts)
-        features = np.vstack([*clean, sentences.kernel_rows(kernel, witnesses), disguised]) @ basis
-        positive = np.arange(len(features)) >= sum(map(len, clean))
-        machine = fit_svm(features, positive, _MISTAKE_COST, start=machine)
-        coefficients = basis @ machine[:-1]
-        sums = sentences.sums(kernel.weighted_sums(sentences.vocabulary, coefficients))
-
-    worst = np.append(np.maximum.reduceat(sums, sentences.firsts), disguised @ coefficients)
-    outcomes = np.append(toxic, np.ones(len(disguised)))
-    slope, intercept = fit_logistic(worst[:, None], outcomes, ridge=0.1)
-    return ToxicityModel(kernel, coefficients, float(slope), float(intercept))
+    examples, machine = _trained(sentences, toxic, kernel, basis, blame / (texts_with + 1))
+    calibration = _calibration(sentences, toxic, kernel, basis, examples, machine)
+    return ToxicityModel(kernel, basis @ machine[:-1], calibration)
 
 
 def drop_toxic(
@@ -150,6 +131,16 @@ class _Sentences:
         """For each sentence, the sum of the values of its words."""
         return np.add.reduceat(word_values[self.codes], self.starts)
 
+    def evidence(self, word_weights: np.ndarray) -> np.ndarray:
+        """Per text, its two greatest margins and the log of their number. Repeats count once."""
+        margins = self.sums(word_weights)
+        margins = margins[np.lexsort((-margins, self.owners))]
+        distinct = run_heads(self.owners, margins)
+        margins, firsts = margins[distinct], np.flatnonzero(run_heads(self.owners[distinct]))
+        counts = np.diff(firsts, append=len(margins))
+        second = np.where(counts > 1, margins.take(firsts + 1, mode="clip"), 0)
+        return np.column_stack([margins[firsts], second, np.log(counts)])
+
     def kernel_rows(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
         """The kernel between the chosen sentences and the landmarks."""
         parts = [np.empty((0, len(kernel.landmarks)), np.float32)]
@@ -274,3 +265,76 @@ def _choose_landmarks(
     confusable = np.argsort(-likeness * np.log1p(clean_texts_with[clean]), kind="stable")
     chosen = np.append(suspects, clean[confusable[: count // 3]])
     return LandmarkKernel(vocabulary.take(chosen).to_pylist())
+
+
+class _Examples(NamedTuple):
+    """Labelled sentences and their texts. Last come the disguised ones, one for each toxic text."""
+
+    features: np.ndarray
+    positive: np.ndarray
+    owners: np.ndarray
+
+
+def _trained(
+    sentences: _Sentences,
+    toxic: np.ndarray,
+    kernel: LandmarkKernel,
+    basis: np.ndarray,
+    suspicion: np.ndarray,
+) -> tuple[_Examples, np.ndarray]:
+    """Fit in passes, each on the worst sentences of toxic texts and on more of the hardest clean.
+
+    Until there is a machine, sentences are ranked by the `suspicion` of their words.
+    """
+    unused = np.flatnonzero(~toxic[sentences.owners])
+    used = unused[:: len(unused) // _CLEAN_SENTENCES_PER_PASS + 1]
+    unused = np.setdiff1d(unused, used, assume_unique=True)
+    clean, machine = [sentences.kernel_rows(kernel, used)], None
+    for _ in range(_PASSES):
+        if machine is not None:
+            suspicion = kernel.weighted_sums(sentences.vocabulary, basis @ machine[:-1])
+        sums = sentences.sums(suspicion)
+        hardest, unused = np.split(unused[np.argsort(-sums[unused])], [_CLEAN_SENTENCES_PER_PASS])
+        used = np.append(used, hardest)
+        clean.append(sentences.kernel_rows(kernel, hardest))
+        witnesses = np.lexsort((-sums, sentences.owners))[sentences.firsts[toxic]]
+        altered = _Sentences(sentences.with_inserted_letters(witnesses))
+        disguised = altered.kernel_rows(kernel, altered.firsts)
+        features = np.vstack([*clean, sentences.kernel_rows(kernel, witnesses), disguised]) @ basis
+        owners = sentences.owners[np.concatenate([used, witnesses, witnesses])]
+        machine = fit_svm(features, toxic[owners], _MISTAKE_COST, start=machine)
+    return _Examples(features, toxic[owners], owners), machine
+
+
+def _calibration(
+    sentences: _Sentences,
+    toxic: np.ndarray,
+    kernel: LandmarkKernel,
+    basis: np.ndarray,
+    examples: _Examples,
+    machine: np.ndarray,
+) -> np.ndarray:
+    """Weights for a text's evidence, learned from machines that did not see that text.
+
+    On its own examples a machine is too sure, even of a wrong label (Platt, 1999). Each toxic text
+    counts a second time, with its worst sentence in disguise.
+    """
+    fold_of = np.argsort(np.argsort(toxic, kind="stable")) % _FOLDS
+    others = [fold_of[examples.owners] != fold for fold in range(_FOLDS)]
+    machines = [
+        fit_svm(examples.features[rows], examples.positive[rows], _MISTAKE_COST, start=machine)
+        for rows in others
+    ]
+    by_fold = np.array(machines)[:, :-1]
+    weights = kernel.weighted_sums(sentences.vocabulary, basis @ by_fold.T)
+    evidence = np.array([*map(sentences.evidence, weights.T)])[fold_of, np.arange(len(toxic))]
+
+    disguised = evidence[toxic]
+    disguised[:, 0] = (examples.features[-len(disguised) :] * by_fold[fold_of[toxic]]).sum(axis=1)
+    disguised[:, 1] = disguised[:, :2].min(axis=1)
+    # Uncentred, the length would take over part of the intercept and so hide insults in long texts.
+    centre = np.array([0, 0, evidence[:, 2].mean()])
+    outcomes = np.append(toxic, np.ones(len(disguised)))
+    calibration = fit_logistic(np.vstack([evidence, disguised]) - centre, outcomes, ridge=0.1)
+    calibration[-1] -= centre @ calibration[:-1]
+    return calibration
