@@ -45,13 +45,13 @@ def scratch_target(spark: SparkSession, label: str) -> Target:
     return Target(spark, scratch_path(spark, label))
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write the rows to a working table and read them from there.
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Write the rows to a working table, with the given Parquet options, and read them from there.
 
     This cuts the lineage and fixes the rows for all later uses. Unlike a checkpoint, the table is
     read column by column and has a true size, from which later joins are planned.
     """
-    return _stored(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"), partition_by, **options)
 
 
 @contextmanager
