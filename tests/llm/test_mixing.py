@@ -2,19 +2,17 @@
 
 from collections import Counter
 from fractions import Fraction
+from math import ceil, floor
 
-from hypothesis import given
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import bag
 from tests.llm.corpus import with_clashing_columns
-from tillhouse.llm.mixing import (
-    LONGEST_PERIOD,
-    mix_sources,
-    pfair_slots,
-    tempered_blocks,
-    whole_shares,
-)
+from tillhouse.llm import pfair
+from tillhouse.llm.mixing import mix_sources, tempered_blocks, whole_shares
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -31,19 +29,60 @@ def assert_within_one_block(order, weights):
         assert all(abs(served[name] - weight * elapsed) < 1 for name, weight in weights.items())
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=7))
-def test_every_prefix_of_a_period_is_within_one_block_of_the_weights(shares):
-    by_slot = sorted((slot, n) for n, own in enumerate(pfair_slots(shares)) for slot in own)
-    assert [slot for slot, _ in by_slot] == list(range(sum(shares)))
+def slot_by_slot(shares, slots):
+    weights, served = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares)
+    for slot in range(slots):
+        heads = [
+            (ceil((served[n] + 1) / weight), n, served[n], floor(served[n] / weight))
+            for n, weight in enumerate(weights)
+        ]
+        deadline, source, block, release = min(head for head in heads if head[-1] <= slot)
+        served[source] += 1
+        yield slot, min(deadline, 2**63 - 1), source, block, release
+
+
+def assert_fair_schedule(spark, shares, slots, stretch_slots):
+    schedule = sorted(pfair.pfair_schedule(spark, shares, slots, stretch_slots).collect())
+    assert schedule == list(slot_by_slot(shares, slots))
     weights = {n: Fraction(share, sum(shares)) for n, share in enumerate(shares)}
-    assert_within_one_block([n for _, n in by_slot], weights)
+    assert_within_one_block([row.source for row in schedule], weights)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=7), st.integers(0, 50), st.integers(1, 8))
+def test_stretches_give_the_sequential_order_within_one_block(spark, shares, extra, stretches):
+    slots = sum(shares) + extra
+    assert_fair_schedule(spark, shares, slots, ceil(slots / stretches))
+
+
+@pytest.mark.parametrize("shares", [[900, 70, 3, 1, 1, 2], [1] * 90, [10**30 + 7, 3 * 10**29, 1]])
+def test_blocks_may_straddle_many_stretches(spark, shares):
+    assert_fair_schedule(spark, shares, slots=600, stretch_slots=25)
 
 
-def test_weights_are_exact_where_a_period_allows():
+def test_stretches_lengthen_to_bound_the_straddling_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "MOST_STRADDLING", 12)
+    assert pfair.pfair_schedule(spark, [17, 5, 2], 500, 1).rdd.getNumPartitions() == 4
+    assert_fair_schedule(spark, [17, 5, 2], slots=500, stretch_slots=1)
+
+
+def test_weights_are_never_rounded():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_shares([Fraction(1, 3), 2]) == [1, 6]
-    rounded = whole_shares([1e-9, 1, 3])
-    assert rounded[0] == 1 and sum(rounded) <= LONGEST_PERIOD
+    assert whole_shares([1e-9, 1, 3]) == [1, 10**9, 3 * 10**9]
+
+
+def test_a_long_stream_takes_exactly_its_blocks_of_each_source(spark):
+    blocks = {"web": 200_003, "code": 50_001, "rare": 6}
+    name = F.when(F.col("id") < 6, "rare").when(F.col("id") < 60_000, "code").otherwise("web")
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), name.alias("source"))
+    stream = mix_sources(docs, blocks, 1, sum(blocks.values()), shuffle_by=["doc_id"])
+    assert dict(stream.groupBy("source").count().collect()) == blocks
+
+
+def test_a_crowd_of_repeated_rows_gets_a_place_each(spark, as_if_large):
+    docs = spark.createDataFrame([(1, "same", "a")] * 500, SCHEMA)
+    assert [row.position for row in mix_sources(docs, {"a": 1}).collect()] == list(range(500))
 
 
 def test_the_stream_meets_its_weights_until_a_source_runs_out(spark, as_if_large):

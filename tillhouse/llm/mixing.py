@@ -1,15 +1,10 @@
-"""Interleaving sources to target weights, by proportionate-fair scheduling.
+"""Interleaving sources to target weights, in the proportionate-fair order of `pfair`.
 
-After Baruah et al., "Proportionate Progress" (1996). Block j, from 0, of a source with weight w is
-released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the released
-block with the earliest deadline, which meets all deadlines. So after any number of slots each source
-is less than one block from its share, and a training run may stop anywhere.
-
-With weights as fractions of a common period the schedule repeats. One period is worked out from the
-weights alone; Spark numbers each source's rows and looks their slots up in it.
+After any number of slots each source is less than one block from its share, so a training run may
+stop anywhere. Only the rows' keys are numbered and joined to the schedule; the rows themselves wait
+in a working table until their places are known.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -20,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import by_position, named, without
+from tillhouse.llm.pfair import pfair_schedule
 from tillhouse.operators.ordered import number_rows
-from tillhouse.sources.scratch import freeing_shuffles
+from tillhouse.sources.scratch import freeing_shuffles, materialize
 
 SCHEDULE_COLUMNS = ("position", "slot", "block", "release", "deadline", "epoch", "target_weight")
-# Bounds the schedule, and with it the number of sources and everything that is broadcast.
-LONGEST_PERIOD = 100_000
+# Bounds the table of sources, which is broadcast.
+MOST_SOURCES = 100_000
 
 Weights = Mapping[str | None, float | Fraction]
 
+_SOURCE_TYPES = {"name": pa.string(), "target_weight": pa.float64()}
+
 
 def mix_sources(
     docs: DataFrame,
@@ -46,8 +44,7 @@ def mix_sources(
     Each source is shuffled by a hash of `seed` and `shuffle_by`, read up to `epochs` times, and cut
     into blocks of `block_rows` rows; its last block may be short. The stream ends when a source has
     no block for its slot. If a number of `slots` is given, it ends there instead, and a source that
-    has run out leaves its slots empty. Weights are relative, and are rounded only if they have no
-    common denominator up to `LONGEST_PERIOD`.
+    has run out leaves its slots empty. Weights are relative, and are never rounded.
 
     Null is a source like any other. A source without a positive weight is left out, and one without
     rows gives up its weight. Repeated rows and null or long texts are rows like any other. Columns
@@ -55,63 +52,63 @@ def mix_sources(
     """
     if block_rows < 1 or epochs < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("blocks and epochs must be positive, and no weight may be negative")
+    _check_source_count(len(weights))
     spark = docs.sparkSession
     added = SCHEDULE_COLUMNS if with_schedule else ()
     columns = without(docs.columns, added)
     carried = by_position(columns)
-    rows = docs.select(
+
+    def per_source(**values: Sequence) -> DataFrame:
+        kinds = [(name, _SOURCE_TYPES.get(name, pa.int64())) for name in values]
+        return F.broadcast(spark.createDataFrame(pa.table(values, pa.schema(kinds))))
+
+    wanted = [name for name, weight in weights.items() if weight > 0]
+    known = per_source(name=wanted, origin=range(len(wanted)))
+    keyed = docs.select(
         *carried.values(),
         named(source_column).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), *map(named, shuffle_by)).alias("draw"),
     )
+    keyed = keyed.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    # The stored number tells repeated rows apart, so that any crowd of them spreads over tasks.
+    rows = materialize(keyed.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
 
-    def small_table(**values: Sequence) -> DataFrame:
-        kinds = [(name, pa.string() if name == "name" else pa.int64()) for name in values]
-        return F.broadcast(spark.createDataFrame(pa.table(values, pa.schema(kinds))))
-
-    def of_sources(names: list) -> DataFrame:
-        known = small_table(name=names, index=range(len(names)))
-        return rows.join(known, F.col("source").eqNullSafe(F.col("name")))
-
-    wanted = [name for name, weight in weights.items() if weight > 0]
-    sizes = dict(of_sources(wanted).groupBy("name").count().collect())
-    names = [name for name in wanted if name in sizes]
-    sizes = [sizes[name] for name in names]
+    counted = dict(sorted(rows.groupBy("origin").count().collect()))
+    names, sizes = [wanted[origin] for origin in counted], list(counted.values())
     shares = whole_shares([weights[name] for name in names])
-    period, turns = sum(shares) or 1, pfair_slots(shares)
-    if slots is None:
-        lacking = [divmod(ceil(n * epochs / block_rows), s) for n, s in zip(sizes, shares)]
-        slots = min((laps * period + own[n] for (laps, n), own in zip(lacking, turns)), default=0)
+    total, blocks = sum(shares), [-(-size * epochs // block_rows) for size in sizes]
+    # The deadline of each source's first missing block.
+    dry = [-(-(count + 1) * total // share) for count, share in zip(blocks, shares)]
+    horizon = min(dry, default=0) if slots is None else min(slots, max(dry, default=0))
+    needed = [-(-horizon * share // total) * block_rows for share in shares]
+    sources = per_source(
+        origin=list(counted),
+        source=range(len(names)),
+        first=list(accumulate(sizes, initial=0))[:-1],
+        size=sizes,
+        blocks=blocks,
+        last_epoch=[min(epochs - 1, count // size) for count, size in zip(needed, sizes)],
+        target_weight=[share / total for share in shares],
+    )
 
+    schedule = materialize(pfair_schedule(spark, shares, horizon))
+    if slots is None:
+        missing = schedule.join(sources, "source").where(F.col("block") >= F.col("blocks"))
+        schedule = schedule.where(F.col("slot") < (missing.agg(F.min("slot")).first()[0] or 0))
     with freeing_shuffles(spark):
-        indexed = of_sources(names).drop("source", "name")
-        numbered = number_rows(indexed, ["index", "draw"], "number", start=0)
-    firsts = list(accumulate(sizes, initial=0))[:-1]
-    sources = small_table(index=range(len(names)), first=firsts, size=sizes, share=shares)
-    schedule = small_table(
-        index=[index for index, own in enumerate(turns) for _ in own],
-        turn=[turn for own in turns for turn in range(len(own))],
-        slot_in_period=[slot for own in turns for slot in own],
-    )
-    last_epoch = F.expr(f"least({epochs - 1}, (share * {slots // period + 1} * {block_rows}) div size)")
-    placed = (
-        numbered.join(sources, "index")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("nth", F.expr("epoch * size + number - first"))
-        .withColumn("block", F.expr(f"nth div {block_rows}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(schedule, ["index", "turn"])
-        .withColumn("slot", F.expr(f"block div share * {period} + slot_in_period"))
-        .where(F.col("slot") < slots)
-        .withColumns(
-            {
-                "position": F.expr(f"slot * {block_rows} + nth % {block_rows}"),
-                "release": F.expr(f"block * {period} div share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-                "target_weight": F.col("share") / period,
-            }
+        keys = rows.select("origin", "draw", "row")
+        numbered = number_rows(keys, keys.columns, "number", start=0)
+        places = materialize(
+            numbered.join(sources, "origin")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
+            .withColumn("nth", F.expr("epoch * size + number - first"))
+            .withColumn("block", F.expr(f"nth div {block_rows}"))
+            .join(schedule.hint("merge"), ["source", "block"])
+            .withColumn("position", F.expr(f"slot * {block_rows} + nth % {block_rows}"))
+            .select("row", *(added or ["position"]))
         )
-    )
+    # The schedule and the places grow with the corpus, and pack too well to go by their file sizes.
+    placed = rows.select("row", *carried).join(places.hint("merge"), "row")
     return placed.orderBy("position").select(*carried, *added).toDF(*columns, *added)
 
 
@@ -124,9 +121,8 @@ def tempered_blocks(
     times the mean, so no source needs repeating. The weights' sum is the stream's `slots`.
     """
     sources = docs.groupBy(named(source_column).cast("string")).count()
-    sizes = dict(sources.limit(LONGEST_PERIOD + 1).collect())
-    if len(sizes) > LONGEST_PERIOD:
-        raise ValueError(f"a schedule has room for {LONGEST_PERIOD} sources; group them first")
+    sizes = dict(sources.limit(MOST_SOURCES + 1).collect())
+    _check_source_count(len(sizes))
     mean = sum(sizes.values()) / max(len(sizes), 1)
     return {
         name: ceil(min(sizes[name], mean * (sizes[name] / mean) ** exponent) / block_rows)
@@ -135,29 +131,14 @@ def tempered_blocks(
 
 
 def whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
-    """Positive weights as numbers of slots per period; each gets at least one."""
-    if len(weights) > LONGEST_PERIOD:
-        raise ValueError(f"a schedule has room for {LONGEST_PERIOD} sources; group them first")
+    """The least whole numbers in the ratio of positive weights. A float counts as it is written."""
     exact = [Fraction(str(weight)) for weight in weights]
     scale = lcm(*[weight.denominator for weight in exact])
     shares = [int(weight * scale) for weight in exact]
-    common, total = gcd(*shares), sum(shares)
-    if total <= LONGEST_PERIOD * common:
-        return [share // common for share in shares]
-    return [max(1, round(share * (LONGEST_PERIOD - len(shares)) / total)) for share in shares]
-
-
-def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
-    """Each source's slots in one period, by earliest deadline and then by the order of sources."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
+    common = gcd(*shares)
+    return [share // common for share in shares]
+
+
+def _check_source_count(count: int) -> None:
+    if count > MOST_SOURCES:
+        raise ValueError(f"a mixture has room for {MOST_SOURCES} sources; group them first")
