@@ -23,7 +23,26 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Not yet.</p><p>{SECOND}</p>"
 STORY_TEXT = f"Flood\n\n{FIRST}\n\nNot yet.\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 NOTICE = "We use cookies to improve your experience. By continuing you accept them."
+LESSER_STORY = STORY.replace("h1>", "h2>")
+COMMENT = f"<b>Ann</b><p>{CHATTER}</p><p>{CHATTER}</p>"
+TEASER = f'<h2><a href="/next">Drought</a></h2><p>{CHATTER}</p>'
+
+
+def many(tag, content):
+    return f"<{tag}>{content}</{tag}>" * 9
+
+
 LAYOUTS = {
+    "long thread": f"<div>{LINKS}</div><div>{STORY}</div><div>{many('div', COMMENT)}</div>",
+    "thread under a lesser headline": f"<div>{LESSER_STORY}</div><ol>{many('li', COMMENT)}</ol>",
+    "announced thread": f"<div>{STORY}<h3>9 Comments</h3>{many('p', CHATTER)}</div>",
+    "nested articles": f"<article>{STORY}<section>{many('article', COMMENT)}</section></article>",
+    "sibling articles": f"<main><article>{STORY}</article>{many('article', CHATTER)}</main>",
+    "teasers": f"<div>{many('div', TEASER)}</div><div>{STORY}</div>",
+    "qualified names": f"""<div class="with-sidebar"><article class="post category-social">{STORY}
+        </article></div><footer>{many("p", CHATTER)}</footer>""",
+    "lesser headline in a form": f"""<form><nav>{LINKS}</nav><article><header><h2>Flood</h2>
+        </header><p>{FIRST}<p>Not yet.<p>{SECOND}</article></form>""",
     "semantic": f"""<header><h1>The Gazette</h1><nav>{LINKS}</nav></header><main><article>{STORY}
         <footer>Filed under weather.</footer></article><section id="comments"><h2>Comments</h2>
         <article><div class="content"><p>{CHATTER}</p></div></article></section></main>
@@ -69,6 +88,13 @@ def test_only_the_story_is_left(layout, trained_weights):
     assert main_text(html) == main_text(html, trained_weights) == STORY_TEXT
 
 
+def test_sections_and_glossaries_of_a_story_are_no_thread():
+    terms, sections = many("div", f"<b>Levee</b><p>{SECOND}"), many("div", f"<h2>Day</h2><p>{FIRST}")
+    html = f"<article>{STORY}{terms}<h2>Comments from the mayor</h2>{sections}</article>"
+    blocks = [STORY_TEXT, *["Levee", SECOND] * 9, "Comments from the mayor", *["Day", FIRST] * 9]
+    assert main_text(html) == "\n\n".join(blocks)
+
+
 def test_inline_markup_references_lists_and_hidden_text(trained_weights):
     html = f"""<article><h2>Fish &amp; chips&#33;</h2><p>Un<b>believ</b>able  <a href=x>value</a>,
         &lt;honestly&gt;<span hidden>no</span><!-- no --><i style="display: none">no</i></p>

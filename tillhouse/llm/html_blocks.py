@@ -29,6 +29,8 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as "has-sidebar" and "category-social" do not say what their element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 # Marked sections and endless numeric references, on which the standard parser gives up.
 _UNREADABLE = re.compile(r"<!\[(?!CDATA\[)|&#\d{100,};?")
 
@@ -56,13 +58,13 @@ class Block:
     distance: int
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks in page order, with references decoded and white space collapsed."""
+def read_blocks(html: str) -> tuple[list[Block], list[Element], str]:
+    """The blocks in page order, the elements and the title. Texts are decoded and single-spaced."""
     reader = _Reader()
     reader.feed(_UNREADABLE.sub(lambda found: "<! " if found[0] == "<![" else "�", html))
     reader.close()
     reader.end_block()
-    return reader.blocks, reader.elements
+    return reader.blocks, reader.elements, " ".join("".join(reader.title).split())
 
 
 class _Reader(HTMLParser):
@@ -70,6 +72,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("", frozenset(), 0, 0, 0, False, False)]
+        self.title: list[str] = []
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -91,7 +94,7 @@ class _Reader(HTMLParser):
         hidden = parent.hidden or tag in _NOT_PROSE
         if given and tag not in ("html", "body"):
             labels = " ".join(given.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-            names = frozenset(part.lower() for part in _NAME_PARTS.findall(labels))
+            names = frozenset(map(str.lower, _NAME_PARTS.findall(_QUALIFIER.sub("", labels))))
             hidden |= "hidden" in given or given.get("aria-hidden") == "true"
             hidden |= bool(_HIDING_STYLE.search(given.get("style") or ""))
         block = number if tag in _BLOCKS else parent.block
@@ -114,6 +117,8 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             self._link_length += len(data.strip()) if element.linked else 0
             self._after_break &= data.isspace()
+        elif element.tag == "title":
+            self.title.append(data)
 
     def end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())

@@ -19,33 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import named, valid_text, without
-from tillhouse.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from tillhouse.llm.html_blocks import HEADINGS, Block, read_blocks
+from tillhouse.llm.html_layout import Layout
 from tillhouse.llm.linear import fit_logistic
 from tillhouse.llm.min_cut import source_side
 
 # Weights for length, share of links, a sentence's end, a heading and a paragraph; then the intercept.
 UNTRAINED_WEIGHTS = (0.6, -3.0, 1.0, 1.5, 1.0, -3.0)
 
-# Tags, and words in class names, ids and roles, that mark the frame of a page and its article.
-_FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FRAME_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related replies reply respond"
-    " search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
-)
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_CONTAINERS = frozenset("article body div main section td".split())
-
 _MOST_FROM_LOOKS = 3.0
 _IN_FRAME, _IN_ARTICLE, _IN_CORE, _MOSTLY_LINKS = -20.0, 1.5, 3.0, -3.0
 _NEIGHBOUR_TIE, _SIBLING_TIE = 2.0, 0.5
 _CAPACITY_PER_LOG_ODD = 100
 _BLOCKS_PER_SAMPLED_PAGE = 50
-_SHORTEST_STORY = 80
 
 
 def extract_main_text(
@@ -101,24 +87,19 @@ def main_text(html: str, weights: Sequence[float] = UNTRAINED_WEIGHTS) -> str:
 
 
 class _Page:
-    """A page's blocks, and for each element whether it is in the frame, an article or the core."""
+    """A page's blocks, with their odds of being content and the ties between them."""
 
     def __init__(self, html: str):
-        self.blocks, self._elements = read_blocks(html)
-        self._in_frame, self._in_article = self._marked_regions()
-        self._has_article = any(self._is_marked_content(block) for block in self.blocks)
-        core = self._core()
-        self._in_core = [core == 0]
-        for number, element in enumerate(self._elements[1:], 1):
-            self._in_core.append(number == core or self._in_core[element.parent])
+        self.blocks, self._elements, title = read_blocks(html)
+        self._layout = Layout(self.blocks, self._elements, title)
 
     def log_odds(self, block: Block, weights: Sequence[float]) -> float:
         looks = sum(w * x for w, x in zip(weights, [*self._looks(block), 1.0]))
         odds = max(-_MOST_FROM_LOOKS, min(_MOST_FROM_LOOKS, looks))
-        odds += _IN_FRAME * self._in_frame[block.element]
-        odds += _IN_CORE if self._in_core[block.element] else -_IN_CORE
-        if self._has_article:
-            odds += _IN_ARTICLE if self._in_article[block.element] else -_IN_ARTICLE
+        odds += _IN_FRAME * self._layout.in_frame[block.element]
+        odds += _IN_CORE if self._layout.in_core[block.element] else -_IN_CORE
+        if self._layout.has_article:
+            odds += _IN_ARTICLE if self._layout.in_article[block.element] else -_IN_ARTICLE
         is_heading = self._elements[block.element].tag in HEADINGS
         return odds + _MOSTLY_LINKS * (block.link_share > 0.7 and not is_heading)
 
@@ -136,77 +117,17 @@ class _Page:
     def examples(self) -> list[list[float]]:
         """The looks and label of blocks that the markup labels, evenly from all over the page."""
         labelled = [
-            [*self._looks(block), float(self._is_marked_content(block))]
+            [*self._looks(block), float(self._layout.is_marked_content(block))]
             for block in self.blocks
-            if self._in_frame[block.element] or self._in_article[block.element]
+            if self._layout.in_frame[block.element] or self._layout.in_article[block.element]
         ]
         return labelled[:: len(labelled) // _BLOCKS_PER_SAMPLED_PAGE + 1]
 
     def _is_marked_content(self, block: Block) -> bool:
-        return self._in_article[block.element] and not self._in_frame[block.element]
+        return self._layout.in_article[block.element] and not self._layout.in_frame[block.element]
 
     def _looks(self, block: Block) -> list[float]:
         tag = self._elements[block.element].tag
         ends_sentence = block.text.rstrip("\"'”’»)").endswith((".", "!", "?", "。"))
         flags = ends_sentence, tag in HEADINGS, tag in ("p", "blockquote", "pre")
         return [log1p(len(block.text)), block.link_share, *map(float, flags)]
-
-    def _marked_regions(self) -> tuple[list[bool], list[bool]]:
-        """What the markup says. A mark on a wrapper of the headline and most text says nothing."""
-        elements = self._elements
-        lengths = [0] * len(elements)
-        for block in self.blocks:
-            lengths[block.element] += len(block.text)
-        lengths = _subtree_sums(elements, lengths)
-        headlines = _subtree_sums(elements, [element.tag in ("h1", "main") for element in elements])
-
-        in_frame, in_article = [False], [False]
-        for number, element in enumerate(elements[1:], 1):
-            marks = (element.names & _FRAME_NAMES) | ({element.tag} & _FRAME_TAGS)
-            heads_article = marks == {"header"} and in_article[element.parent] and headlines[number]
-            wraps_page = headlines[number] and 2 * lengths[number] > lengths[0]
-            frames = bool(marks) and not heads_article and not wraps_page
-            opens = element.tag in _ARTICLE_TAGS or bool(element.names & _ARTICLE_NAMES)
-            in_frame.append(in_frame[element.parent] or frames)
-            in_article.append(in_article[element.parent] or opens)
-        return in_frame, in_article
-
-    def _core(self) -> int:
-        """The element around the prose: whose children hold most of it, or the article around that.
-
-        Prose counts for more next to a headline, or else a long comment could outweigh the story.
-        """
-        elements = self._elements
-        prose, lengths, headlines = [0.0] * len(elements), [0] * len(elements), []
-        for block in self.blocks:
-            outside = self._has_article and not self._in_article[block.element]
-            if not self._in_frame[block.element] and not outside:
-                element = elements[block.element]
-                holds_blocks = element.tag in _CONTAINERS
-                holder = block.element if holds_blocks else element.parent
-                length = len(block.text) * (1 - block.link_share)
-                prose[holder] += length
-                prose[elements[holder].parent] += length * (0.9 if holds_blocks else 0.6)
-                if element.tag == "h1":
-                    headlines.append(block.element)
-                else:
-                    lengths[holder] += round(length)
-
-        lengths, story_of = _subtree_sums(elements, lengths), [0]
-        for number, element in enumerate(elements[1:], 1):
-            has_story = lengths[number] >= _SHORTEST_STORY
-            story_of.append(number if has_story else story_of[element.parent])
-        headed = {story_of[headline] for headline in headlines}
-        core = max(range(len(elements)), key=lambda n: prose[n] * (2 if n in headed else 1))
-
-        around = core
-        while around and elements[around].tag != "article":
-            around = elements[around].parent
-        return around or core
-
-
-def _subtree_sums(elements: list[Element], values: Sequence[int]) -> list[int]:
-    sums = list(values)
-    for number in range(len(elements) - 1, 0, -1):
-        sums[elements[number].parent] += sums[number]
-    return sums
