@@ -12,6 +12,7 @@ from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans import incremental
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.feed import near_lines_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -64,3 +65,12 @@ def test_a_wide_basket_costs_in_proportion_to_its_width(spark, work):
         return work(mine).shuffled
 
     assert shuffled(4000) < 2.2 * shuffled(2000)
+
+
+def test_one_old_line_in_a_batch_does_not_reread_the_history(spark, work):
+    stored = materialize(spark.range(0, 20_000, numPartitions=20).toDF("line_no"))
+    batch = spark.range(19_990, 20_050).union(spark.range(3, 4)).toDF("line_no")
+    near = stored.where(near_lines_of(batch))
+    assert set(bag(near)) == {(line,) for line in (3, *range(19_990, 20_000))}
+    assert work(near.collect).read <= 2000
+    assert stored.where(near_lines_of(batch.limit(0))).isEmpty()

@@ -1,6 +1,9 @@
 """Validating and typing raw sale rows as they arrive."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +20,7 @@ from tillhouse.sources.target import Draft, Snapshot, Target
 from tillhouse.streaming.sink import publish_batches
 
 _APPENDS_PER_COMPACTION = 16
+_STRETCHES = 32
 
 
 def ingest_feed(
@@ -49,6 +53,22 @@ def line_outcomes(ingested: Snapshot) -> DataFrame:
     )
 
 
+def near_lines_of(batch: DataFrame) -> Column:
+    """A few ranges of `line_no` that cover the batch, by which a Parquet scan can skip row groups.
+
+    An old line that is delivered again gets a range of its own, instead of widening the batch's
+    range over all that was stored since.
+    """
+    ends = F.min("line_no"), F.max("line_no")
+    first, last = batch.agg(*ends).first()
+    if first is None:
+        return F.lit(False)
+    share = (F.col("line_no").cast("double") - first) / float(last - first + 1)
+    stretches = batch.dropna(subset="line_no").groupBy(F.floor(share * _STRETCHES)).agg(*ends)
+    ranges = [F.col("line_no").between(low, high) for _, low, high in stretches.collect()]
+    return reduce(operator.or_, ranges)
+
+
 def _compact_when_due(draft: Draft) -> None:
     """Merge every 16 appends into one, every 16 of those again, and so on, to keep files few."""
     appends = draft.notes["appends"] = draft.notes.get("appends", 0) + 1
@@ -61,10 +81,9 @@ def _compact_when_due(draft: Draft) -> None:
 def _unseen(lines: DataFrame, batch: DataFrame, stored: Snapshot) -> DataFrame:
     """Drop the lines that are stored already.
 
-    Only the batch's stretch of line numbers is read, and only the possible matches are shuffled.
+    Only the batch's stretches of line numbers are read, and only the possible matches are shuffled.
     """
     if SALES not in stored:
         return lines
-    first, last = batch.agg(F.min("line_no"), F.max("line_no")).first()
-    seen = line_outcomes(stored).where(F.col("line_no").between(first, last))
+    seen = line_outcomes(stored).where(near_lines_of(batch))
     return lines.join(possible_matches(seen, batch, ["line_no"]), "line_no", "left_anti")
