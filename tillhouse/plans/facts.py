@@ -16,6 +16,7 @@ from tillhouse.functions.dates import Calendar, date_key_within, day_of, is_midn
 from tillhouse.functions.money import EXACT, checked_sum, exact_amount, line_value, to_cents
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import latest_rows, lookup, sum_by_attributes, union_all
+from tillhouse.operators.tasks import in_bounded_tasks
 
 _COLUMN_TYPES = {field.name: field.data_type.simpleString() for field in FACT.fields}
 _COLUMN_TYPES |= {"exact_amount": EXACT, "moment": "timestamp_ntz"}
@@ -82,8 +83,7 @@ def all_grains(
     """The five grains stacked, with `exact_amount` and `moment`."""
     return union_all(
         _undated_grains(sales, products, employees),
-        store_day_grain(sales, employees, calendar),
-        last_purchase_grain(sales, calendar),
+        _dated_grains(sales, store_day_grain(sales, employees, calendar), calendar),
     )
 
 
@@ -116,8 +116,7 @@ def fact_sales_untagged(
     )
     stacked = union_all(
         _undated_grains(sales, products, employees),
-        _as_grain("store_day", per_store, calendar),
-        last_purchase_grain(sales, calendar),
+        _dated_grains(sales, _as_grain("store_day", per_store, calendar), calendar),
     )
     dated = stacked.withColumn("date_key", F.when(is_midnight("moment"), F.col("date_key")))
     return dated.select(*FACT.columns).drop("grain")
@@ -131,6 +130,16 @@ def _undated_grains(sales: DataFrame, products: DataFrame, employees: DataFrame)
     )
 
 
+def _dated_grains(sales: DataFrame, store_days: DataFrame, calendar: Calendar | None) -> DataFrame:
+    """The two largest grains, each finished in its own stage and handed on in bounded tasks.
+
+    A union shares out its tasks by compressed bytes, and these grains have the most rows in the
+    fewest bytes. Stacked directly, a few tasks would both build them and sort them for writing.
+    """
+    lines, grains = sales.count(), (store_days, last_purchase_grain(sales, calendar))
+    return union_all(*[in_bounded_tasks(rows, lines, F.xxhash64(*FACT.columns)) for rows in grains])
+
+
 def _as_grain(grain: str, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Bring rows into the common layout: tag them, derive amount and date key, pad with nulls."""
     values = {name: F.col(name) for name in rows.columns} | {"grain": F.lit(grain)}
