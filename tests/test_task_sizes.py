@@ -47,3 +47,8 @@ def test_a_mergeable_fact_is_written_in_bounded_tasks(chain, target):
     assert_written_in_bounded_tasks(incremental.merged_fact(started))
     merged = incremental.merged_fact(incremental.merge_sales(sales, "again", *parents, target))
     assert bag(merged) == bag(facts.fact_sales(sales.union(sales), *parents))
+
+
+def test_a_mergeable_warehouse_is_written_in_bounded_tasks(chain, target):
+    started = incremental.start_warehouse(chain, target)
+    assert_written_in_bounded_tasks(incremental.merged_fact(started))
