@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import bag
+from tests.work_done import work_of
 from tillhouse.operators import tasks
 from tillhouse.plans import facts, incremental
+from tillhouse.plans.changes import fact_changes
 
 STORES, DAYS, ROWS_PER_TASK = 20, 50, 100
 # Rows are dealt by a hash, so the shares are only about equal.
@@ -52,3 +54,26 @@ def test_a_mergeable_fact_is_written_in_bounded_tasks(chain, target):
 def test_a_mergeable_warehouse_is_written_in_bounded_tasks(chain, target):
     started = incremental.start_warehouse(chain, target)
     assert_written_in_bounded_tasks(incremental.merged_fact(started))
+
+
+def test_two_loads_are_compared_in_bounded_tasks(spark, tmp_path):
+    def load(raised: int) -> DataFrame:
+        # A thousand product totals, and a last purchase of thirty lines. One of each is raised.
+        row, is_line = F.col("id"), F.col("id") >= 1000
+        return spark.range(1030).select(
+            F.when(is_line, "last_purchase").otherwise("product").alias("grain"),
+            F.when(~is_line, row).alias("product_id"),
+            F.when(is_line, "7").alias("customer_id"),
+            *[F.lit(None).cast("int").alias(c) for c in ("store_id", "date_key", "employee_id")],
+            F.lit(1).alias("quantity"),
+            F.when(row % 1000 == 0, raised).otherwise(row % 10).cast("decimal").alias("amount"),
+        )
+
+    def compare() -> None:
+        changes = fact_changes(load(0), load(5))
+        assert bag(changes["grain", "change", "new_rows", "old_amount", "new_amount"]) == {
+            ("product", "update", 1, 0, 5): 1,
+            ("last_purchase", "update", 30, 135, 140): 1,
+        }
+
+    assert 0 < work_of(spark, tmp_path, compare).most_received < MOST_ROWS

@@ -13,6 +13,7 @@ class Work(NamedTuple):
     read: int
     shuffled: int
     shuffled_bytes: int
+    most_received: int
 
 
 def work_of(spark: SparkSession, scratch: Path, job: Callable[[], object]) -> Work:
@@ -44,4 +45,5 @@ def work_of(spark: SparkSession, scratch: Path, job: Callable[[], object]) -> Wo
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
     )

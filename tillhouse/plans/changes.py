@@ -7,11 +7,13 @@ from tillhouse.functions.money import checked_cast, to_cents
 from tillhouse.model.warehouse import FACT
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.merge import current_tables
+from tillhouse.operators.tasks import in_bounded_tasks
 from tillhouse.sources.target import Snapshot, Target
 
 FACT_CHANGES = "fact_changes"
 _ENTRY = ("grain", "product_id", "store_id", "date_key", "customer_id", "employee_id")
 _SIDES = ("old", "new")
+_MEASURES = ("quantity", "amount")
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -21,26 +23,19 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     of quantity and amount occurs more or less often than before, even where the sums agree. Both
     loads are counted together instead of joined, so an entry may have any number of rows.
     """
-
-    def total(side: str, measure: str) -> Column:
-        rows = F.nullif(F.col(side), F.lit(0)).cast("decimal(19,0)")
-        return F.sum(rows * F.col(measure))
-
     change = (
         F.when(F.sum("old") == 0, "insert")
         .when(F.sum("new") == 0, "delete")
-        .when(F.bool_or(F.col("old") != F.col("new")), "update")
+        .when(F.bool_or("differs"), "update")
     )
     return (
-        union_all(old.withColumn("old", F.lit(1)), new.withColumn("new", F.lit(1)))
-        .groupBy(*_ENTRY, "quantity", "amount")
-        .agg(*[F.count(side).alias(side) for side in _SIDES])
+        _compared_parts(old, new)
         .groupBy(*_ENTRY)
         .agg(
             change.alias("change"),
             *[F.sum(side).alias(f"{side}_rows") for side in _SIDES],
-            *[checked_cast(total(s, "quantity"), "bigint").alias(f"{s}_quantity") for s in _SIDES],
-            *[to_cents(total(side, "amount")).alias(f"{side}_amount") for side in _SIDES],
+            *[checked_cast(F.sum(c), "bigint").alias(c) for c in ("old_quantity", "new_quantity")],
+            *[to_cents(F.sum(c)).alias(c) for c in ("old_amount", "new_amount")],
         )
         .where(F.isnotnull("change"))
     )
@@ -50,3 +45,30 @@ def publish_fact_changes(old: Snapshot, new: Snapshot, output: Target) -> DataFr
     """Store the `fact_changes` between any two published loads, and return them as stored."""
     facts = [current_tables(load)[FACT.name] for load in (old, new)]
     return output.store(FACT_CHANGES, fact_changes(*facts))
+
+
+def _compared_parts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both loads' rows and sums for each part of the entries that may have changed.
+
+    A last purchase can have any number of lines, so it is split into parts by their values. Any
+    other entry is a single part, and goes no further if it is unchanged.
+    """
+
+    def total(side: str, measure: str) -> Column:
+        rows = F.nullif(F.col(side), F.lit(0)).cast("decimal(19,0)")
+        return F.sum(rows * F.col(measure)).alias(f"{side}_{measure}")
+
+    part = F.when(F.col("grain") == "last_purchase", F.hash(*_MEASURES))
+    both = union_all(old.withColumn("old", F.lit(1)), new.withColumn("new", F.lit(1)))
+    return (
+        in_bounded_tasks(both.withColumn("part", part), both.count(), *_ENTRY, "part")
+        .groupBy(*_ENTRY, "part", *_MEASURES)
+        .agg(*[F.count(side).alias(side) for side in _SIDES])
+        .groupBy(*_ENTRY, "part")
+        .agg(
+            F.bool_or(F.col("old") != F.col("new")).alias("differs"),
+            *[total(side, measure) for side in _SIDES for measure in _MEASURES],
+            *[F.sum(side).alias(side) for side in _SIDES],
+        )
+        .where(F.col("differs") | F.isnotnull("part"))
+    )
