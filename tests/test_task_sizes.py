@@ -77,3 +77,16 @@ def test_two_loads_are_compared_in_bounded_tasks(spark, tmp_path):
         }
 
     assert 0 < work_of(spark, tmp_path, compare).most_received < MOST_ROWS
+
+
+def test_the_fact_is_written_in_bounded_tasks(chain, target):
+    fact = facts.fact_sales(*fact_inputs(chain))
+    assert_written_in_bounded_tasks(target.store("fact_sales", fact, "grain"))
+
+
+@pytest.mark.parametrize("build", [facts.fact_sales, facts.fact_sales_untagged])
+def test_the_size_of_the_tasks_does_not_change_the_fact(chain, monkeypatch, build):
+    dealt = build(*fact_inputs(chain))
+    assert max(bag(dealt.select(F.spark_partition_id())).values()) < MOST_ROWS
+    monkeypatch.undo()
+    assert bag(dealt) == bag(build(*fact_inputs(chain)))
