@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.comparison import bag
 from tests.work_done import work_of
 from tillhouse.operators import tasks
-from tillhouse.plans import facts, incremental
+from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.changes import fact_changes
+from tillhouse.plans.warehouse_load import load_warehouse
 
 STORES, DAYS, ROWS_PER_TASK = 20, 50, 100
 # Rows are dealt by a hash, so the shares are only about equal.
@@ -90,3 +91,10 @@ def test_the_size_of_the_tasks_does_not_change_the_fact(chain, monkeypatch, buil
     assert max(bag(dealt.select(F.spark_partition_id())).values()) < MOST_ROWS
     monkeypatch.undo()
     assert bag(dealt) == bag(build(*fact_inputs(chain)))
+
+
+def test_the_reports_see_every_row_of_an_unchecked_load_in_bounded_tasks(chain, target):
+    warehouse = load_warehouse(chain, target, apply_rules=False)
+    assert_written_in_bounded_tasks(warehouse["fact_sales"])
+    visits = reports.all_reports(warehouse)["report_store_visits"]
+    assert bag(visits.select("visits")) == {(1,): STORES * DAYS}
