@@ -98,3 +98,10 @@ def test_the_reports_see_every_row_of_an_unchecked_load_in_bounded_tasks(chain,
     assert_written_in_bounded_tasks(warehouse["fact_sales"])
     visits = reports.all_reports(warehouse)["report_store_visits"]
     assert bag(visits.select("visits")) == {(1,): STORES * DAYS}
+
+
+def test_a_checked_load_is_written_in_bounded_tasks(chain, target):
+    store_days = load_warehouse(chain, target)["fact_sales"].where("grain = 'store_day'")
+    per_file = bag(store_days.select(F.input_file_name()))
+    # A store's days stay together, which makes the shares coarser.
+    assert per_file.total() == STORES * DAYS and max(per_file.values()) <= ROWS_PER_TASK + 4 * DAYS
