@@ -105,3 +105,14 @@ def test_a_checked_load_is_written_in_bounded_tasks(chain, target):
     per_file = bag(store_days.select(F.input_file_name()))
     # A store's days stay together, which makes the shares coarser.
     assert per_file.total() == STORES * DAYS and max(per_file.values()) <= ROWS_PER_TASK + 4 * DAYS
+
+
+def test_a_restarted_load_keeps_a_fact_written_in_bounded_tasks(chain, target):
+    def stop_after_fact(table: str) -> None:
+        if table == "fact_sales":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_warehouse(chain, target, apply_rules=False, load_id="a", on_written=stop_after_fact)
+    restarted = load_warehouse(chain, target, apply_rules=False, load_id="a")
+    assert_written_in_bounded_tasks(restarted["fact_sales"])
