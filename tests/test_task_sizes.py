@@ -11,7 +11,7 @@ from tests.work_done import work_of
 from tillhouse.operators import tasks
 from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.changes import fact_changes
-from tillhouse.plans.warehouse_load import load_warehouse
+from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 
 STORES, DAYS, ROWS_PER_TASK = 20, 50, 100
 # Rows are dealt by a hash, so the shares are only about equal.
@@ -116,3 +116,8 @@ def test_a_restarted_load_keeps_a_fact_written_in_bounded_tasks(chain, target):
         load_warehouse(chain, target, apply_rules=False, load_id="a", on_written=stop_after_fact)
     restarted = load_warehouse(chain, target, apply_rules=False, load_id="a")
     assert_written_in_bounded_tasks(restarted["fact_sales"])
+
+
+def test_a_strict_load_is_written_in_bounded_tasks(chain, target):
+    assert load_warehouse_strictly(chain, target).published
+    assert_written_in_bounded_tasks(target.published()["fact_sales"])
