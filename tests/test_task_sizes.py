@@ -121,3 +121,10 @@ def test_a_restarted_load_keeps_a_fact_written_in_bounded_tasks(chain, target):
 def test_a_strict_load_is_written_in_bounded_tasks(chain, target):
     assert load_warehouse_strictly(chain, target).published
     assert_written_in_bounded_tasks(target.published()["fact_sales"])
+
+
+def test_rejected_rows_are_written_in_bounded_tasks(chain, target):
+    loaded = load_warehouse(chain | {"stores": chain["stores"].limit(0)}, target)
+    rejected = loaded["fact_sales_quarantine"].where("grain = 'store_day'")
+    assert bag(rejected.select(F.explode("reasons"))) == {("parent:store_id",): STORES * DAYS}
+    assert max(bag(rejected.select(F.input_file_name())).values()) <= ROWS_PER_TASK + 4 * DAYS
