@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag
 from tests.work_done import work_of
 from tillhouse.catalog import QUERIES
+from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans import incremental
 from tillhouse.sources.extracts import Extracts, read_extracts
@@ -16,6 +17,8 @@ from tillhouse.streaming.feed import near_lines_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+BUYERS, SHORT_HISTORY, LONG_HISTORY = 500, 30_000, 3_000_000
+
 
 @pytest.fixture
 def work(spark, tmp_path):
@@ -51,6 +54,28 @@ def test_shuffled_rows_per_sale_line(spark, sample_folder, work, name, rows_per_
     assert 0 < shuffled < rows_per_line * lines
 
 
+def test_a_longer_history_takes_no_more_memory_to_find_the_latest_rows(spark, work):
+    def memory(lines: int) -> int:
+        rows = spark.range(0, lines, numPartitions=1).withColumn("key", F.col("id") % BUYERS)
+
+        def find() -> None:
+            latest = joins.latest_rows(rows, ["key"], "id")
+            assert bag(latest) == {(n, n % BUYERS): 1 for n in range(lines - BUYERS, lines)}
+
+        return work(find).most_memory
+
+    assert 0 < memory(LONG_HISTORY) < 1.2 * memory(SHORT_HISTORY)
+
+
+def test_older_rows_that_pass_a_full_bitmap_are_not_taken_for_the_latest(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    history = [(key, at) for key in (None, *range(300)) for at in (None, 1, 2, 3, 3)]
+    hot, undated = [(-1, n % 4) for n in range(1000)], [(-2, None)]
+    rows = spark.createDataFrame(history + hot + undated, "key int, at int")
+    expected = {(key, 3): 2 for key in range(300)} | {(-1, 3): 250}
+    assert bag(joins.latest_rows(rows, ["key"], "at")) == expected
+
+
 def test_a_wide_basket_costs_in_proportion_to_its_width(spark, work):
     def shuffled(width: int) -> int:
         # Each item and its neighbour share two small baskets, and the one wide basket.

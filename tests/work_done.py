@@ -14,6 +14,7 @@ class Work(NamedTuple):
     shuffled: int
     shuffled_bytes: int
     most_received: int
+    most_memory: int
 
 
 def work_of(spark: SparkSession, scratch: Path, job: Callable[[], object]) -> Work:
@@ -46,4 +47,5 @@ def work_of(spark: SparkSession, scratch: Path, job: Callable[[], object]) -> Wo
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
+        max((task["Peak Execution Memory"] for task in tasks), default=0),
     )

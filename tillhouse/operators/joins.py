@@ -146,9 +146,11 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
 def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """Every row at its key's greatest `moment`, ties included.
 
-    Spark applies the ranking in each task first, so only a task's own latest rows are shuffled.
-    Those of a hot key could still be many. So its maximum is broadcast and its rows are filtered in
-    place; what remains of them all ties, and may be ranked in any groups.
+    Ranking sorts all rows that a task scans, so those of a large table are first sifted in place
+    by a bitmap of each key's maximum. The ranking drops the few that pass by chance.
+
+    The latest rows of a hot key could still be many. So its maximum is broadcast and its rows are
+    filtered exactly; what remains of them all ties, and may be ranked in any groups.
     """
     complete, groups = rows.dropna(subset=[*keys, moment]), list(keys)
     if not fits_broadcast(rows):
@@ -156,8 +158,10 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
         hot = F.broadcast(hot_keys(rows, key_hash))
         of_hot_keys = rows.join(hot, key_hash == F.col("_key_hash"), "left_semi")
         maxima = of_hot_keys.groupBy(*keys).agg(F.max(moment).alias("_latest"))
+        all_maxima = complete.groupBy(*keys).agg(F.max(moment).alias(moment))
         complete = (
-            complete.join(F.broadcast(maxima), groups, "left")
+            possible_matches(complete, all_maxima, [*keys, moment])
+            .join(F.broadcast(maxima), groups, "left")
             .where(F.isnull("_latest") | (F.col(moment) == F.col("_latest")))
             .withColumn("_salt", F.when(F.isnotnull("_latest"), F.xxhash64(*rows.columns)))
         )
