@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag
 from tests.work_done import work_of
 from tillhouse.operators import tasks
+from tillhouse.operators.merge import MergedTable
 from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.changes import fact_changes
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
@@ -57,6 +58,22 @@ def test_a_mergeable_warehouse_is_written_in_bounded_tasks(chain, target):
     assert_written_in_bounded_tasks(incremental.merged_fact(started))
 
 
+def test_the_keys_of_a_batch_are_spread_however_wide_its_rows(spark, setting, target, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    keys, cores = 20_000, min(spark.sparkContext.defaultParallelism, 8)
+    note = F.concat(*[F.sha2(F.concat("key", F.lit(letter)), 512) for letter in "abcd"])
+    batch = spark.range(keys).toDF("key").withColumn("note", note)
+    notes = MergedTable("notes", ["key"], lambda rows: rows.distinct())
+    draft = target.draft()
+    notes.replace(draft, batch.where("key < 1000"))
+    notes.merge(draft, batch.where("key < 10"))
+
+    merging = work_of(spark, tmp_path, lambda: notes.merge(draft, batch))
+    assert 0 < merging.most_received < 3 * keys / cores
+    assert bag(notes.read(draft)) == bag(batch)
+
+
 def test_two_loads_are_compared_in_bounded_tasks(spark, tmp_path):
     def load(raised: int) -> DataFrame:
         # A thousand product totals, and a last purchase of thirty lines. One of each is raised.
