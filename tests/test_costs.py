@@ -1,5 +1,6 @@
 """Bounds on the rows that jobs read and shuffle, with tables treated as too large to broadcast."""
 
+from collections.abc import Callable
 from functools import partial
 
 import pytest
@@ -10,7 +11,8 @@ from tests.work_done import work_of
 from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.plans import incremental
+from tillhouse.plans import incremental, reports
+from tillhouse.plans.warehouse_load import load_warehouse
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.feed import near_lines_of
@@ -99,3 +101,29 @@ def test_one_old_line_in_a_batch_does_not_reread_the_history(spark, work):
     assert set(bag(near)) == {(line,) for line in (3, *range(19_990, 20_000))}
     assert work(near.collect).read <= 2000
     assert stored.where(near_lines_of(batch.limit(0))).isEmpty()
+
+
+@pytest.fixture
+def memory_growth(spark, source, work):
+    """By what factor a job's largest task grows when the buyers' histories get much longer."""
+
+    def memory(job: Callable[[dict], None], lines: int) -> int:
+        tables = source(customers=[{"customer_id": n} for n in range(BUYERS)])
+        sale = tables["retail_sales"]
+        line = {name: F.lit(value) for name, value in sale.first().asDict().items()} | {
+            "sale_id": F.col("id"),
+            "customer_id": F.col("id") % BUYERS,
+            "sold_at": F.expr("timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01')"),
+        }
+        sales = spark.range(0, lines, numPartitions=1).withColumns(line).to(sale.schema)
+        return work(lambda: job(tables | {"retail_sales": sales})).most_memory
+
+    return lambda job: memory(job, LONG_HISTORY) / memory(job, SHORT_HISTORY)
+
+
+def test_a_longer_history_takes_no_more_memory_to_report_on(memory_growth, target):
+    def report(tables: dict) -> None:
+        warehouse = load_warehouse(tables, target, apply_rules=False)
+        assert reports.all_reports(warehouse)["report_last_purchase"].count() == BUYERS
+
+    assert memory_growth(report) < 1.2
