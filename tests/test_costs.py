@@ -127,3 +127,17 @@ def test_a_longer_history_takes_no_more_memory_to_report_on(memory_growth, targe
         assert reports.all_reports(warehouse)["report_last_purchase"].count() == BUYERS
 
     assert memory_growth(report) < 1.2
+
+
+def test_a_longer_history_takes_no_more_memory_to_restart_a_load(memory_growth, target):
+    def stop_after_fact(table: str) -> None:
+        if table == "fact_sales":
+            raise InterruptedError
+
+    def restart(tables: dict) -> None:
+        load = partial(load_warehouse, tables, target, apply_rules=False, load_id="a")
+        with pytest.raises(InterruptedError):
+            load(on_written=stop_after_fact)
+        assert load()["fact_sales"].where("grain = 'last_purchase'").count() == BUYERS
+
+    assert memory_growth(restart) < 1.2
