@@ -12,7 +12,7 @@ from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans import incremental, reports
-from tillhouse.plans.warehouse_load import load_warehouse
+from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.feed import near_lines_of
@@ -141,3 +141,10 @@ def test_a_longer_history_takes_no_more_memory_to_restart_a_load(memory_growth,
         assert load()["fact_sales"].where("grain = 'last_purchase'").count() == BUYERS
 
     assert memory_growth(restart) < 1.2
+
+
+def test_a_longer_history_takes_no_more_memory_to_load_strictly(memory_growth, target):
+    def load(tables: dict) -> None:
+        assert load_warehouse_strictly(tables, target).published
+
+    assert memory_growth(load) < 1.2
