@@ -12,6 +12,7 @@ from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.plans import incremental, reports
+from tillhouse.plans.load_totals import rejection_reasons
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import materialize
@@ -148,3 +149,14 @@ def test_a_longer_history_takes_no_more_memory_to_load_strictly(memory_growth, t
         assert load_warehouse_strictly(tables, target).published
 
     assert memory_growth(load) < 1.2
+
+
+def test_a_longer_history_takes_no_more_memory_to_reject_rows(memory_growth, target):
+    def reject(tables: dict) -> None:
+        strangers = {name: tables[name].limit(0) for name in ("customers", "legacy_customers")}
+        reasons = rejection_reasons(load_warehouse(tables | strangers, target))
+        assert bag(reasons["section", "reason", "rejected_rows"]) == {
+            (grain, "parent:customer_id", BUYERS): 1 for grain in ("customer", "last_purchase")
+        }
+
+    assert memory_growth(reject) < 1.2
