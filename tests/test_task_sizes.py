@@ -17,6 +17,8 @@ from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strict
 STORES, DAYS, ROWS_PER_TASK = 20, 50, 100
 # Rows are dealt by a hash, so the shares are only about equal.
 MOST_ROWS = 1.5 * ROWS_PER_TASK
+# A join keeps the days of a store or seller together, and its task gets the other side's rows too.
+MOST_JOINED_ROWS = ROWS_PER_TASK + 4 * DAYS + STORES
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +26,11 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(tasks, "ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def no_broadcast(setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def chain(source):
     """Stores that each sell one line a day. Their tax ids are made up for the test."""
@@ -145,3 +152,20 @@ def test_rejected_rows_are_written_in_bounded_tasks(chain, target):
     rejected = loaded["fact_sales_quarantine"].where("grain = 'store_day'")
     assert bag(rejected.select(F.explode("reasons"))) == {("parent:store_id",): STORES * DAYS}
     assert max(bag(rejected.select(F.input_file_name())).values()) <= ROWS_PER_TASK + 4 * DAYS
+
+
+@pytest.mark.parametrize("sellers", [STORES, 1])
+def test_store_days_are_counted_in_bounded_tasks(spark, no_broadcast, tmp_path, sellers):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(DAYS)]
+    lines = [(n % sellers, day) for n in range(STORES) for day in days]
+    lines += [(None, days[0]), (-1, days[0]), (0, None), (-2, days[0])]
+    sales = spark.createDataFrame(lines, "employee_id long, sold_at date")
+    staff = [*[(n, n + 100) for n in range(STORES)], (-2, None), (-2, None), (None, 100)]
+    employees = spark.createDataFrame(staff, "employee_id long, store_id long")
+    expected = {(n + 100, day, STORES // sellers): 1 for n in range(sellers) for day in days}
+
+    def count() -> None:
+        visits = facts.store_day_visits(sales, employees)
+        assert bag(visits) == expected | {(100, None, 1): 1, (None, days[0], 2): 1}
+
+    assert 0 < work_of(spark, tmp_path, count).most_received <= MOST_JOINED_ROWS

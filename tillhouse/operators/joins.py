@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.operators.tasks import in_bounded_tasks
 
 _PIECES_PER_PARTITION = 4
 _MOST_PIECES = 10_000
@@ -101,19 +102,30 @@ def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def sum_by_attributes(
-    rows: DataFrame, table: DataFrame, key: str, sums: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    sums: Sequence[str],
+    how: str = "inner",
+    fine_grained: bool = False,
 ) -> DataFrame:
     """Replace `key` by its attributes in `table`, and add up `sums` per the remaining columns.
 
     With a table that can be broadcast this takes a single shuffle. Otherwise the rows are summed
     per key before the join, so their other columns should have few values, as days do.
+
+    Sums that are `fine_grained` stay nearly as many as the rows, and gain little from being added
+    up before a shuffle. Without a broadcast, the join and both sums then run in bounded tasks.
     """
+    is_broadcast = fits_broadcast(table)
+    row_count = rows.count() if fine_grained and not is_broadcast else 0
 
     def summed(frame: DataFrame) -> DataFrame:
         groups = [column for column in frame.columns if column not in sums]
-        return frame.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in sums])
+        dealt = in_bounded_tasks(frame, row_count, *groups)
+        return dealt.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in sums])
 
-    per_key = rows if fits_broadcast(table) else summed(rows)
+    per_key = rows if is_broadcast else in_bounded_tasks(summed(rows), row_count, key)
     return summed(per_key.join(table, key, how).drop(key))
 
 

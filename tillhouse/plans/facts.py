@@ -36,7 +36,8 @@ def store_day_visits(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """The number of lines, as `visits`, per `store_id` and `sale_date`."""
     lines = sales.select("employee_id", day_of("sold_at").alias("sale_date"))
     lines = lines.withColumn("visits", F.lit(1))
-    counts = sum_by_attributes(lines, workplaces(employees), "employee_id", ["visits"])
+    stores = workplaces(employees)
+    counts = sum_by_attributes(lines, stores, "employee_id", ["visits"], fine_grained=True)
     return counts.select("store_id", "sale_date", "visits")
 
 
