@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import bag
 from tests.work_done import work_of
+from tillhouse.model.warehouse import FACT
 from tillhouse.operators import tasks
 from tillhouse.operators.merge import MergedTable
 from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.changes import fact_changes
+from tillhouse.plans.load_rules import check_table
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 
 STORES, DAYS, ROWS_PER_TASK = 20, 50, 100
@@ -169,3 +171,32 @@ def test_store_days_are_counted_in_bounded_tasks(spark, no_broadcast, tmp_path,
         assert bag(visits) == expected | {(100, None, 1): 1, (None, days[0], 2): 1}
 
     assert 0 < work_of(spark, tmp_path, count).most_received <= MOST_JOINED_ROWS
+
+
+@pytest.fixture
+def last_purchases(spark):
+    """A thousand lines in one task: five each of a hundred buyers, and the rest of buyer 100."""
+    lines = spark.range(0, 1000, numPartitions=1).select(
+        F.lit("last_purchase").alias("grain"),
+        F.least(F.floor(F.col("id") / 5), F.lit(100)).cast("string").alias("customer_id"),
+        F.col("id").cast("decimal(18,2)").alias("amount"),
+    )
+    return lines.to(FACT.schema)
+
+
+@pytest.fixture
+def known_keys(spark):
+    """The dimensions' keys, which run from 10 to 100."""
+    keys = spark.range(10, 101)
+    parents = {f"dim_{name}": keys.toDF(f"{name}_id") for name in ("product", "store", "employee")}
+    return parents | {"dim_customer": keys.select(F.col("id").cast("string").alias("customer_id"))}
+
+
+def test_last_purchases_meet_their_customers_in_bounded_tasks(
+    spark, last_purchases, known_keys, no_broadcast, tmp_path
+):
+    def check() -> None:
+        reasons = check_table(last_purchases, FACT, known_keys).select(F.explode_outer("reasons"))
+        assert bag(reasons) == {("parent:customer_id",): 50, (None,): 950}
+
+    assert 0 < work_of(spark, tmp_path, check).most_received <= MOST_JOINED_ROWS
