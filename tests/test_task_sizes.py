@@ -200,3 +200,18 @@ def test_last_purchases_meet_their_customers_in_bounded_tasks(
         assert bag(reasons) == {("parent:customer_id",): 50, (None,): 950}
 
     assert 0 < work_of(spark, tmp_path, check).most_received <= MOST_JOINED_ROWS
+
+
+def test_store_days_meet_their_addresses_in_bounded_tasks(spark, no_broadcast, tmp_path):
+    days = [(n, date(2024, 1, 1) + timedelta(n)) for n in range(DAYS)]
+    counts = [("store_day", n, key, n + 1) for n in range(STORES) for key, _ in days]
+    addresses = {n: f"street {n}" for n in range(1, STORES)}
+    fact = spark.createDataFrame(counts, "grain string, store_id long, date_key int, quantity long")
+    stores = spark.createDataFrame(list(addresses.items()), "store_id long, address string")
+    dates = spark.createDataFrame(days, "date_key int, calendar_date date")
+    expected = {(addresses.get(n), n + 1, day): 1 for n in range(STORES) for _, day in days}
+
+    def report() -> None:
+        assert bag(reports.store_visits(fact, stores, dates)) == expected
+
+    assert 0 < work_of(spark, tmp_path, report).most_received <= MOST_JOINED_ROWS

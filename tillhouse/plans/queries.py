@@ -119,10 +119,10 @@ def report_employee_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_store_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines served per store address and day."""
-    tables = read_extracts(spark, folder, "retail_sales", "employees")
-    fact = facts.store_day_grain(*tables, REPORTING_YEARS)
+    sales, employees = read_extracts(spark, folder, "retail_sales", "employees")
+    fact = facts.store_day_grain(sales, employees, REPORTING_YEARS)
     dates = dimensions.dim_date(spark, REPORTING_YEARS)
-    return reports.store_visits(fact, dim_store(spark, folder), dates)
+    return reports.store_visits(fact, dim_store(spark, folder), dates, most_rows=sales.count())
 
 
 def report_last_purchase(spark: SparkSession, folder: str) -> DataFrame:

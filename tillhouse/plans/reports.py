@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_since
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.constraints import names_that_hold
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import fits_broadcast, lookup, union_all
 from tillhouse.operators.merge import current_tables
+from tillhouse.operators.tasks import in_bounded_tasks
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.target import Snapshot, Target
 
@@ -86,12 +87,21 @@ def employee_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     )
 
 
-def store_visits(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Sale lines served per store address and day. Stores that share an address stay apart."""
+def store_visits(
+    fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame, most_rows: int | None = None
+) -> DataFrame:
+    """Sale lines served per store address and day. Stores that share an address stay apart.
+
+    Addresses too many to broadcast are joined in bounded tasks. For that the store days are
+    counted, unless `most_rows` gives a limit on their number.
+    """
     counts = rows_for("visits", fact).select("store_id", "date_key", "quantity")
+    addresses = dim_store.select("store_id", "address")
+    row_count = 0 if fits_broadcast(addresses) else most_rows or counts.count()
+    dated = lookup(counts, dim_date, "date_key", row_count=row_count)
     return (
-        lookup(counts, dim_date, "date_key")
-        .join(dim_store, "store_id", "left")
+        in_bounded_tasks(dated, row_count, "store_id")
+        .join(addresses, "store_id", "left")
         .select("address", F.col("quantity").alias("visits"), "calendar_date")
     )
 
