@@ -215,3 +215,13 @@ def test_store_days_meet_their_addresses_in_bounded_tasks(spark, no_broadcast, t
         assert bag(reports.store_visits(fact, stores, dates)) == expected
 
     assert 0 < work_of(spark, tmp_path, report).most_received <= MOST_JOINED_ROWS
+
+
+def test_last_purchases_are_parted_from_the_rejected_in_bounded_tasks(
+    last_purchases, known_keys, target
+):
+    draft, checked = target.draft(), check_table(last_purchases, FACT, known_keys)
+    draft.replace_with_quarantine(FACT.name, checked, "reasons", "grain")
+    for name, rows in [("fact_sales", 950), ("fact_sales_quarantine", 50)]:
+        per_file = bag(draft[name].select(F.input_file_name()))
+        assert per_file.total() == rows and max(per_file.values()) < MOST_ROWS
