@@ -11,11 +11,13 @@ from tests.work_done import work_of
 from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
+from tillhouse.operators.merge import current_tables
 from tillhouse.plans import incremental, reports
 from tillhouse.plans.load_totals import rejection_reasons
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 from tillhouse.sources.extracts import Extracts, read_extracts
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.target import Target
 from tillhouse.streaming.feed import near_lines_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -42,6 +44,31 @@ def test_a_small_batch_and_a_read_leave_the_stored_fact_where_it_is(
     assert reading.shuffled < stored / 20
 
 
+def test_a_batch_is_picked_from_its_source_once(spark, sample_folder, target, work):
+    sales, *parents = read_extracts(spark, sample_folder, "retail_sales", "products", "employees")
+    share = F.pmod(F.xxhash64("sale_id"), F.lit(1000))
+    incremental.start_fact(sales.where(share == 0), *parents, target)
+    merge = partial(incremental.merge_sales, sales.where(share == 1), "a", *parents, target)
+    assert sales.count() <= work(merge).read < 2 * sales.count()
+    assert work(merge).read == 0
+
+
+def test_each_report_compares_only_its_own_grain_of_a_merged_fact(
+    spark, source, target, work, tmp_path
+):
+    tables = source(retail_sales=[{"customer_id": n} for n in range(BUYERS)])
+    batch, *parents = (tables[name] for name in ("retail_sales", "products", "employees"))
+    incremental.start_warehouse(source(), target)
+    merged = incremental.merge_sales(batch, "a", *parents, target)
+    changed, output = merged["fact_sales_recent"].count(), Target(spark, tmp_path / "reports")
+
+    reporting = work(lambda: reports.publish_reports(target, output))
+    # A key is shuffled twice, and last purchases are looked at twice to join their dates.
+    assert 0 < reporting.shuffled < 5 * changed
+    for name, rows in reports.all_reports(current_tables(merged)).items():
+        assert bag(output.published()[name]) == bag(rows)
+
+
 @pytest.mark.parametrize(
     ("name", "rows_per_line"),
     [

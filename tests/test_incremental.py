@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, bag
 from tillhouse.expected import expected_sql
 from tillhouse.functions.dates import REPORTING_YEARS
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.merge import MergedTable, current_tables
 from tillhouse.plans import history, incremental, reports
 from tillhouse.plans.warehouse_load import build_warehouse, load_warehouse
 from tillhouse.sources.extracts import read_extracts
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.target import Target
 
 
@@ -43,6 +45,25 @@ def test_reports_after_merging_across_new_year_equal_a_full_load(spark, source,
     assert stored["report_last_purchase"].count() == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reports_after_merging_nulls_repeats_and_nothing_equal_a_full_load(
+    spark, source, target, tmp_path
+):
+    tables = source(retail_sales=[{}, {}, {"customer_id": 2, "sold_at": "2024-06-01"}])
+    sound, *parents = (tables[name] for name in ("retail_sales", "products", "employees"))
+    holes = [sound.withColumn(c, F.lit(None).cast(kind)) for c, kind in sound.dtypes]
+    odd = materialize(union_all(sound, *holes))
+    incremental.start_warehouse(tables | {"retail_sales": odd}, target)
+    incremental.merge_sales(odd.limit(0), "empty", *parents, target)
+    incremental.merge_sales(odd, "odd", *parents, target)
+
+    as_of = date(2025, 1, 15)
+    stored = reports.publish_reports(target, Target(spark, str(tmp_path / "reports")), as_of)
+    warehouse = build_warehouse(spark, tables | {"retail_sales": odd.union(odd)})
+    for name, rows in reports.all_reports(warehouse, as_of).items():
+        assert bag(stored[name]) == bag(rows)
+
+
 def test_starting_a_fact_keeps_the_dimensions_of_a_warehouse(source, target):
     loaded = load_warehouse(source(), target, apply_rules=False)
     tables = source(retail_sales=[{"quantity": 5}])

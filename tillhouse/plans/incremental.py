warehouse_merge_reports: read each batch and each grain once

Symptom: Merging a batch scanned its whole source eleven times, and every report read, shuffled and broadcast the changed keys of all five grains.
Evidence: On 5 million lines, a batch of 17,000 cost 55 million rows read, and each report scanned all 514,000 recent rows twice for keys; the run hit the 1,500 MB limit of Spark's driver during the last reports.
Fix: Narrow the rows before the steps that repeat over them: merge_sales stores the batch once, and each report picks its grain from both parts of the fact before they are compared; recent rows are written grouped by grain.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1507 -> 1241 s, shuffle 3.86 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 6.63 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 259 -> 243 MB; at 6 GB of input CPU 7602 -> 5499 s, shuffle 32.55 -> 28.85 GB, spill 0.00 -> 0.00 GB, read 58.16 -> 40.79 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 765 -> 738 MB; with hot keys, at 1 GB of input CPU 1620 -> 1322 s, shuffle 3.67 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 226 -> 218 MB.

@@ -15,10 +15,12 @@ from tillhouse.plans.dimensions import calendar_spanning, dim_date
 from tillhouse.plans.facts import all_grains
 from tillhouse.plans.warehouse_load import build_dimensions
 from tillhouse.session import run_side_by_side
+from tillhouse.sources.scratch import briefly_materialized
 from tillhouse.sources.target import Draft, Snapshot, Target, quarantine_name
 
 CUSTOMERS = "customers"
 _FACT_IDS = ["grain", "product_id", "store_id", "customer_id", "employee_id"]
+_LINE_COLUMNS = ["customer_id", "product_id", "employee_id", "sold_at", "quantity", "unit_price"]
 
 
 def start_warehouse(
@@ -57,17 +59,21 @@ def merge_sales(
 
     The result equals a full build as long as the products and employees are the same; earlier
     lines are not looked at again, so they do not follow an employee to another store.
+
+    The batch is read once, into a working table: it may be a few lines picked or parsed from a
+    large source, and every grain takes its own pass over them.
     """
 
     def merge(draft: Draft) -> None:
         if "calendar" not in draft.notes:
             raise ValueError(f"{target.folder.path} holds no fact made by start_fact")
         calendar = stored = Calendar(*map(date.fromisoformat, draft.notes["calendar"]))
-        if not draft.notes.get("calendar_is_fixed"):
-            calendar = stored.extended_to(calendar_spanning(batch))
-        if calendar != stored:
-            _write_calendar(draft, calendar)
-        _mergeable_fact().merge(draft, all_grains(batch, products, employees, calendar))
+        with briefly_materialized(batch.select(*_LINE_COLUMNS)) as lines:
+            if not draft.notes.get("calendar_is_fixed"):
+                calendar = stored.extended_to(calendar_spanning(lines))
+            if calendar != stored:
+                _write_calendar(draft, calendar)
+            _mergeable_fact().merge(draft, all_grains(lines, products, employees, calendar))
 
     return publish_once(target, batch_id, merge)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from tillhouse.functions.dates import days_since
 from tillhouse.functions.money import to_cents
 from tillhouse.operators.constraints import names_that_hold
 from tillhouse.operators.joins import fits_broadcast, lookup, union_all
-from tillhouse.operators.merge import current_tables
+from tillhouse.operators.merge import current_table, current_tables
 from tillhouse.operators.tasks import in_bounded_tasks
 from tillhouse.session import run_side_by_side
 from tillhouse.sources.target import Snapshot, Target
@@ -121,18 +121,23 @@ def last_purchase(fact: DataFrame, dim_date: DataFrame, as_of: date | None = Non
 
 
 def all_reports(
-    warehouse: Mapping[str, DataFrame], as_of: date | None = None
+    warehouse: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    facts: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The five reports by name, over a published load or any other set of warehouse tables."""
-    fact, stores, dates = warehouse["fact_sales"], warehouse["dim_store"], warehouse["dim_date"]
+    """The five reports by name, over a published load or any other set of warehouse tables.
+
+    `facts` holds the `rows_for` each report, if they can be read more cheaply than the whole fact.
+    """
+    facts = facts or dict.fromkeys(_GRAIN_OF_REPORT, warehouse["fact_sales"])
+    stores, dates = warehouse["dim_store"], warehouse["dim_date"]
+    hierarchy = [warehouse[name] for name in ("dim_product", "dim_category", "dim_type")]
     return {
-        "report_sales_by_category": sales_by_category(
-            fact, warehouse["dim_product"], warehouse["dim_category"], warehouse["dim_type"]
-        ),
-        "report_customer_totals": customer_totals(fact),
-        "report_employee_sales": employee_sales(fact, stores),
-        "report_store_visits": store_visits(fact, stores, dates),
-        "report_last_purchase": last_purchase(fact, dates, as_of),
+        "report_sales_by_category": sales_by_category(facts["category"], *hierarchy),
+        "report_customer_totals": customer_totals(facts["customer"]),
+        "report_employee_sales": employee_sales(facts["employee"], stores),
+        "report_store_visits": store_visits(facts["visits"], stores, dates),
+        "report_last_purchase": last_purchase(facts["last_purchase"], dates, as_of),
     }
 
 
@@ -143,7 +148,11 @@ def publish_reports(warehouse: Target, output: Target, as_of: date | None = None
     """
     load = warehouse.published()
     as_of = as_of or date.today()
-    reports = all_reports(current_tables(load), as_of)
+    facts = {
+        report: current_table(load, "fact_sales", partial(rows_for, report))
+        for report in _GRAIN_OF_REPORT
+    }
+    reports = all_reports(current_tables(load), as_of, facts)
     draft = output.draft()
     run_side_by_side(output.spark, lambda name: draft.replace(name, reports[name]), reports)
     draft.notes.update(as_of=as_of.isoformat(), warehouse_version=load.version)
