@@ -12,7 +12,7 @@ from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.merge import current_tables
-from tillhouse.plans import incremental, reports
+from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.load_totals import rejection_reasons
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
 from tillhouse.sources.extracts import Extracts, read_extracts
@@ -84,6 +84,26 @@ def test_shuffled_rows_per_sale_line(spark, sample_folder, work, name, rows_per_
     assert 0 < shuffled < rows_per_line * lines
 
 
+def test_the_fact_counts_the_lines_and_finds_their_maxima_once(spark, sample_folder, work):
+    sales, *parents = read_extracts(spark, sample_folder, "retail_sales", "products", "employees")
+    # Five grains, the count, the search for hot customers and the customers' latest times.
+    building = work(lambda: facts.fact_sales(sales, *parents).collect())
+    assert building.read // sales.count() == 8
+
+
+def test_hot_keys_with_nulls_and_repeats_take_no_extra_pass_to_the_latest_rows(spark, work):
+    hot = [(key, n % 3 or None) for key in (None, "", "walk-in") for n in range(300)]
+    others = [*[("undated", None)] * 300, ("rare", 1), ("rare", 5), ("rare", 5)]
+    rows = materialize(spark.createDataFrame(hot + others, "key string, at int"))
+
+    def find() -> None:
+        expected = {("", 2): 100, ("walk-in", 2): 100, ("rare", 5): 2}
+        assert bag(joins.latest_rows(rows, ["key"], "at")) == expected
+
+    assert 0 < work(find).read <= 3 * rows.count()
+    assert joins.latest_rows(materialize(rows.limit(0)), ["key"], "at").isEmpty()
+
+
 def test_a_longer_history_takes_no_more_memory_to_find_the_latest_rows(spark, work):
     def memory(lines: int) -> int:
         rows = spark.range(0, lines, numPartitions=1).withColumn("key", F.col("id") % BUYERS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ def sum_by_attributes(
     sums: Sequence[str],
     how: str = "inner",
     fine_grained: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Replace `key` by its attributes in `table`, and add up `sums` per the remaining columns.
 
@@ -118,9 +120,13 @@ def sum_by_attributes(
 
     Sums that are `fine_grained` stay nearly as many as the rows, and gain little from being added
     up before a shuffle. Without a broadcast, the join and both sums then run in bounded tasks.
+    For that the rows are counted, unless their `row_count` is given.
     """
     is_broadcast = fits_broadcast(table)
-    row_count = rows.count() if fine_grained and not is_broadcast else 0
+    if is_broadcast or not fine_grained:
+        row_count = 0
+    elif row_count is None:
+        row_count = rows.count()
 
     def summed(frame: DataFrame) -> DataFrame:
         groups = [column for column in frame.columns if column not in sums]
@@ -170,12 +176,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     if not fits_broadcast(rows):
         key_hash = hash_of_keys(rows, keys)
         hot = F.broadcast(hot_keys(rows, key_hash))
-        of_hot_keys = rows.join(hot, key_hash == F.col("_key_hash"), "left_semi")
-        maxima = of_hot_keys.groupBy(*keys).agg(F.max(moment).alias("_latest"))
-        all_maxima = complete.groupBy(*keys).agg(F.max(moment).alias(moment))
+        # Spark scans once for both uses of the maxima only if their plans agree, so the null
+        # filter that the join to the hot ones implies is stated for both.
+        keyed = complete.where(reduce(and_, map(F.isnotnull, keys)))
+        maxima = keyed.groupBy(*keys).agg(F.max(moment).alias(moment))
+        of_hot_keys = maxima.join(hot, key_hash == F.col("_key_hash"))
+        hot_maxima = of_hot_keys.select(*keys, F.col(moment).alias("_latest"))
         complete = (
-            possible_matches(complete, all_maxima, [*keys, moment])
-            .join(F.broadcast(maxima), groups, "left")
+            possible_matches(complete, maxima, [*keys, moment])
+            .join(F.broadcast(hot_maxima), groups, "left")
             .where(F.isnull("_latest") | (F.col(moment) == F.col("_latest")))
             .withColumn("_salt", F.when(F.isnotnull("_latest"), F.xxhash64(*rows.columns)))
         )

@@ -32,12 +32,19 @@ def workplaces(employees: DataFrame) -> DataFrame:
     return employees.select("employee_id", "store_id")
 
 
-def store_day_visits(sales: DataFrame, employees: DataFrame) -> DataFrame:
-    """The number of lines, as `visits`, per `store_id` and `sale_date`."""
+def store_day_visits(
+    sales: DataFrame, employees: DataFrame, line_count: int | None = None
+) -> DataFrame:
+    """The number of lines, as `visits`, per `store_id` and `sale_date`.
+
+    A caller that has the `line_count` of the sales can spare a pass over them by giving it.
+    """
     lines = sales.select("employee_id", day_of("sold_at").alias("sale_date"))
     lines = lines.withColumn("visits", F.lit(1))
     stores = workplaces(employees)
-    counts = sum_by_attributes(lines, stores, "employee_id", ["visits"], fine_grained=True)
+    counts = sum_by_attributes(
+        lines, stores, "employee_id", ["visits"], fine_grained=True, row_count=line_count
+    )
     return counts.select("store_id", "sale_date", "visits")
 
 
@@ -59,10 +66,13 @@ def employee_store_grain(sales: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def store_day_grain(
-    sales: DataFrame, employees: DataFrame, calendar: Calendar | None = None
+    sales: DataFrame,
+    employees: DataFrame,
+    calendar: Calendar | None = None,
+    line_count: int | None = None,
 ) -> DataFrame:
     """The number of lines per store and day. Days outside the calendar stay separate rows."""
-    counts = store_day_visits(sales, employees).toDF("store_id", "moment", "quantity")
+    counts = store_day_visits(sales, employees, line_count).toDF("store_id", "moment", "quantity")
     return _as_grain("store_day", counts, calendar)
 
 
@@ -82,9 +92,11 @@ def all_grains(
     calendar: Calendar | None = None,
 ) -> DataFrame:
     """The five grains stacked, with `exact_amount` and `moment`."""
+    line_count = sales.count()
+    store_days = store_day_grain(sales, employees, calendar, line_count)
     return union_all(
         _undated_grains(sales, products, employees),
-        _dated_grains(sales, store_day_grain(sales, employees, calendar), calendar),
+        _dated_grains(sales, store_days, calendar, line_count),
     )
 
 
@@ -117,7 +129,7 @@ def fact_sales_untagged(
     )
     stacked = union_all(
         _undated_grains(sales, products, employees),
-        _dated_grains(sales, _as_grain("store_day", per_store, calendar), calendar),
+        _dated_grains(sales, _as_grain("store_day", per_store, calendar), calendar, sales.count()),
     )
     dated = stacked.withColumn("date_key", F.when(is_midnight("moment"), F.col("date_key")))
     return dated.select(*FACT.columns).drop("grain")
@@ -131,14 +143,16 @@ def _undated_grains(sales: DataFrame, products: DataFrame, employees: DataFrame)
     )
 
 
-def _dated_grains(sales: DataFrame, store_days: DataFrame, calendar: Calendar | None) -> DataFrame:
+def _dated_grains(
+    sales: DataFrame, store_days: DataFrame, calendar: Calendar | None, line_count: int
+) -> DataFrame:
     """The two largest grains, each finished in its own stage and handed on in bounded tasks.
 
     A union shares out its tasks by compressed bytes, and these grains have the most rows in the
     fewest bytes. Stacked directly, a few tasks would both build them and sort them for writing.
     """
-    lines, grains = sales.count(), (store_days, last_purchase_grain(sales, calendar))
-    return union_all(*[in_bounded_tasks(rows, lines, F.xxhash64(*FACT.columns)) for rows in grains])
+    grains, content = (store_days, last_purchase_grain(sales, calendar)), F.xxhash64(*FACT.columns)
+    return union_all(*[in_bounded_tasks(rows, line_count, content) for rows in grains])
 
 
 def _as_grain(grain: str, rows: DataFrame, calendar: Calendar | None = None) -> DataFrame:
