@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import bag
@@ -11,7 +12,7 @@ from tests.work_done import work_of
 from tillhouse.catalog import QUERIES
 from tillhouse.operators import joins
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.merge import current_tables
+from tillhouse.operators.merge import MergedTable, current_tables
 from tillhouse.plans import facts, incremental, reports
 from tillhouse.plans.load_totals import rejection_reasons
 from tillhouse.plans.warehouse_load import load_warehouse, load_warehouse_strictly
@@ -44,6 +45,26 @@ def test_a_small_batch_and_a_read_leave_the_stored_fact_where_it_is(
     assert reading.shuffled < stored / 20
 
 
+def test_a_pass_of_a_fold_reads_just_the_current_rows_and_joins_nothing(spark, target, work):
+    passes = []
+
+    def fold(rows: DataFrame) -> DataFrame:
+        passes.append(work(rows.collect))
+        return rows
+
+    def lines(*keys: int | None) -> DataFrame:
+        return spark.createDataFrame([(key,) for key in keys], "key long")
+
+    kept, draft = MergedTable("kept", ["key"], fold), target.draft()
+    kept.replace(draft, lines(None, *range(5000)))
+    for batch in [(None, 1, 1, 2), (None, 1, 3, -1), ()]:
+        kept.merge(draft, lines(*batch))
+
+    assert [(done.read, done.shuffled) for done in passes] == [(7, 0), (10, 0), (0, 0)]
+    expected = dict.fromkeys(range(-1, 5000), 1) | {None: 3, 1: 4, 2: 2, 3: 2}
+    assert bag(kept.read(draft)) == {(key,): rows for key, rows in expected.items()}
+
+
 def test_a_batch_is_picked_from_its_source_once(spark, sample_folder, target, work):
     sales, *parents = read_extracts(spark, sample_folder, "retail_sales", "products", "employees")
     share = F.pmod(F.xxhash64("sale_id"), F.lit(1000))
