@@ -83,6 +83,16 @@ def test_the_keys_of_a_batch_are_spread_however_wide_its_rows(spark, setting, ta
     assert bag(notes.read(draft)) == bag(batch)
 
 
+def test_the_recent_rows_of_one_partition_are_spread_over_files(spark, as_if_large, target):
+    rows = spark.range(0, 1000, numPartitions=1).toDF("key").withColumn("kind", F.lit("only"))
+    kinds = MergedTable("kinds", ["key"], lambda rows: rows.distinct(), partition_by="kind")
+    draft = target.draft()
+    kinds.replace(draft, rows)
+    kinds.merge(draft, rows)
+    per_file = bag(draft[kinds.recent].select(F.input_file_name()))
+    assert per_file.total() == 1000 and max(per_file.values()) < 250
+
+
 def test_two_loads_are_compared_in_bounded_tasks(spark, tmp_path):
     def load(raised: int) -> DataFrame:
         # A thousand product totals, and a last purchase of thirty lines. One of each is raised.
